@@ -56,14 +56,17 @@ def _encoder_stages(categorical: tuple[str, ...]):
     return idx + [ohe]
 
 
-def churn_pipeline(seed: int = 7) -> Pipeline:
-    """Indexing, one-hot encoding and a regularised logistic regression."""
+def churn_encoder() -> Pipeline:
+    """Indexing, one-hot encoding and assembly of the churn features."""
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["age", "age_missing"], outputCol="features"
     )
-    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, elasticNetParam=0.0,
-                            maxIter=100)
-    return Pipeline(stages=_encoder_stages(CATEGORICAL) + [assembler, lr])
+    return Pipeline(stages=_encoder_stages(CATEGORICAL) + [assembler])
+
+
+def churn_learner() -> LogisticRegression:
+    """A lightly regularised logistic regression."""
+    return LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50)
 
 
 @dataclass
@@ -77,38 +80,40 @@ class ChurnResult:
 def churn_model(
     raw: DataFrame,
     labels: DataFrame,
-    folds: int = 5,
+    folds: int = 3,
     seed: int = 7,
     model_path: str | None = None,
 ) -> ChurnResult:
     """Train on the churn labels, report a cross-fitted AUC and score everyone.
 
-    Each labelled subscription is scored by a model trained on the other
-    folds (folds from a seeded hash of the uid), and the area under the
-    ROC curve of those scores is reported. The final model is trained on
-    every usable label, saved with its feature list, and scores every
-    current subscription.
+    The feature encoding uses no labels, so it is fitted once on every
+    current subscription. Each labelled subscription is then scored by a
+    regression trained on the other folds (folds from a seeded hash of
+    the uid), and the area under the ROC curve of those scores is
+    reported. The final regression uses every usable label; the encoder
+    and regression are saved together with the feature list.
     """
-    feats = feature_frame(raw).cache()
+    feats = feature_frame(raw)
+    encoder = churn_encoder().fit(feats)
+    encoded = encoder.transform(feats).select("uid", "features").cache()
     lab = labels.select(subscription_key(F.lower("uid")).alias("uid"), F.col("churned").cast("double").alias("label"))
-    train = feats.join(lab, "uid").withColumn(
+    train = encoded.join(lab, "uid").withColumn(
         "_fold", F.pmod(F.xxhash64(F.col("uid"), F.lit(seed)), F.lit(folds))
     ).cache()
     labelled = train.count()
     auc = None
     if labelled > 0 and folds >= 2:
-        scored = []
+        scored = None
         for k in range(folds):
-            m = churn_pipeline(seed).fit(train.where(F.col("_fold") != k))
-            scored.append(m.transform(train.where(F.col("_fold") == k)).select("label", "probability"))
-        allscored = scored[0]
-        for s in scored[1:]:
-            allscored = allscored.unionByName(s)
+            m = churn_learner().fit(train.where(F.col("_fold") != k))
+            part = m.transform(train.where(F.col("_fold") == k)).select("label", "probability")
+            scored = part if scored is None else scored.unionByName(part)
         evaluator = BinaryClassificationEvaluator(
             labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC"
         )
-        auc = float(evaluator.evaluate(allscored))
-    model: PipelineModel = churn_pipeline(seed).fit(train)
+        auc = float(evaluator.evaluate(scored))
+    final = churn_learner().fit(train)
+    model = PipelineModel(stages=[*encoder.stages, final])
     if model_path:
         model.write().overwrite().save(f"{model_path}/pipeline")
         meta = {"categorical": list(CATEGORICAL), "numeric": ["age", "age_missing"], "folds": folds,
@@ -116,9 +121,7 @@ def churn_model(
         feats.sparkSession.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(f"{model_path}/features")
-    scores = model.transform(feats).select(
-        "uid", vector_to_array("probability")[1].alias("churn_probability")
-    )
+    scores = final.transform(encoded).select("uid", vector_to_array("probability")[1].alias("churn_probability"))
     return ChurnResult(scores=scores, cross_fitted_auc=auc, labelled=labelled, model_path=model_path)
 
 
