@@ -107,6 +107,9 @@ def stream_append_ingest(
         s.createDataFrame([(epoch, "append_ingest")], BATCH_LEDGER_DDL).write.insertInto(ledger)
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(ingest), checkpoint, once)
+    # The stream writes through its own session; refresh this session's view of the tables.
+    for name in (raw_name, summary_name, ledger):
+        spark.catalog.refreshTable(name)
     return cumulative_totals(spark, summary_name).drop("batches")
 
 
@@ -160,46 +163,97 @@ def stream_hourly_window_counts(
 
 RETRY_WINDOW_MICROS = 10 * 60 * 1_000_000
 
+DEDUP_STATE = "us array<long>, part array<int>, off array<long>, kept array<boolean>, seq long, anchor long"
+DEDUP_OUT = "partition int, offset long, timestamp timestamp, kept boolean, seq long"
+
 
 def _dedup_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a message unless the same bytes were seen at most 10 minutes earlier."""
+    """Decide retries for one message value, whatever order copies arrive in.
+
+    State keeps the value's recent messages and their decisions. Each
+    arrival re-sorts them by (timestamp, partition, offset): a message is
+    kept when the previous copy is more than ten minutes older. New
+    messages, and old ones whose decision changed, are emitted with a
+    rising sequence number; readers take each message's latest decision.
+    Messages older than the watermark minus ten minutes can no longer
+    change any decision and are dropped from state; the newest of them
+    stays as the anchor the oldest kept message is compared with.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    last = state.get[0] if state.exists else None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["_us", "partition", "offset"])
-    keep = []
-    for us in rows["_us"].tolist():
-        keep.append(last is None or us - last > RETRY_WINDOW_MICROS)
-        last = us if last is None else max(last, us)
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last // 1000) + RETRY_WINDOW_MICROS // 1000 + 1)
-    kept = rows[keep]
-    yield kept[["partition", "offset", "timestamp"]]
+    if state.exists:
+        us, part, off, kept, seq, anchor = state.get
+        old = pd.DataFrame({"_us": list(us), "partition": list(part), "offset": list(off), "_kept": list(kept)})
+    else:
+        old, seq, anchor = pd.DataFrame({"_us": [], "partition": [], "offset": [], "_kept": []}), 0, None
+    new = pd.concat(list(batches), ignore_index=True)[["_us", "partition", "offset"]]
+    new["_kept"] = None
+    rows = pd.concat([old.astype({"_kept": object}), new], ignore_index=True)
+    rows = rows.drop_duplicates(["partition", "offset"], keep="first")
+    rows = rows.sort_values(["_us", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    times = [int(x) for x in rows["_us"]]
+    previous = [anchor] + times[:-1]
+    decided = [p is None or t - p > RETRY_WINDOW_MICROS for p, t in zip(previous, times)]
+    changed = [prev is None or bool(prev) != d for prev, d in zip(rows["_kept"].tolist(), decided)]
+    rows["_kept"] = decided
+    seq += 1
+    out = rows[changed]
+    wm = state.getCurrentWatermarkMs() * 1000
+    horizon = wm - RETRY_WINDOW_MICROS
+    recent = rows["_us"].astype("int64") >= horizon if wm > 0 else rows["_us"].astype("int64") >= 0
+    keep_state, dropped = rows[recent], rows[~recent]
+    if len(dropped):
+        anchor = int(dropped["_us"].max())
+    state.update((
+        [int(x) for x in keep_state["_us"]], [int(x) for x in keep_state["partition"]],
+        [int(x) for x in keep_state["offset"]], [bool(x) for x in keep_state["_kept"]], int(seq), anchor,
+    ))
+    expiry = int(rows["_us"].max()) // 1000 + RETRY_WINDOW_MICROS // 1000 + 1
+    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame({
+        "partition": out["partition"].astype("int32"),
+        "offset": out["offset"].astype("int64"),
+        "timestamp": pd.to_datetime(out["_us"].astype("int64"), unit="us"),
+        "kept": out["_kept"].astype(bool),
+        "seq": int(seq),
+    })
 
 
 def stream_dedup_messages(
     spark: SparkSession, topic_path: str, sink: str, checkpoint: str, watermark: str = "1 day", once: bool = True
 ):
-    """Drop producer retries: identical bytes within ten minutes of an earlier copy."""
+    """Drop producer retries: identical bytes within ten minutes of an earlier copy.
+
+    The stream writes decision records to an exactly-once file sink; the
+    result takes each message's latest decision and keeps the kept ones.
+    """
     msgs = topic_stream(spark, topic_path)
     msgs = msgs.where(~is_empty_text(message_text("value"))).select(
         "partition", "offset", as_utc_instant("timestamp").alias("timestamp"), "value",
         F.unix_micros(as_utc_instant("timestamp")).alias("_us"),
     )
-    kept = (
+    decisions = (
         msgs.withWatermark("timestamp", watermark)
         .groupBy("value")
         .applyInPandasWithState(
             _dedup_state,
-            outputStructType="partition int, offset long, timestamp timestamp",
-            stateStructType="last long",
+            outputStructType=DEDUP_OUT,
+            stateStructType=DEDUP_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    _run(kept.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
-    return spark.read.schema("partition int, offset long, timestamp timestamp").parquet(sink)
+    _run(decisions.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
+    return latest_decisions(spark.read.schema(DEDUP_OUT).parquet(sink))
+
+
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Kept messages: each message's decision with the highest sequence."""
+    last = decisions.groupBy("partition", "offset").agg(
+        F.max_by(F.struct("kept", "timestamp"), "seq").alias("_d")
+    )
+    return last.where(F.col("_d.kept")).select("partition", "offset", F.col("_d.timestamp").alias("timestamp"))
 
 
 def classify_messages(df: DataFrame) -> DataFrame:
