@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -69,6 +68,34 @@ def churn_learner() -> LogisticRegression:
     return LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50)
 
 
+# Score bins of the AUC histogram: at most this many rows reach the driver.
+AUC_BINS = 10_000
+
+
+def roc_auc(scored: DataFrame, bins: int = AUC_BINS) -> float | None:
+    """Area under the ROC curve of (label, score) rows.
+
+    Scores are binned into a histogram of positives and negatives with a
+    distributed aggregation; the area follows from the rank-sum formula
+    over the bins, counting pairs in one bin as half-ordered.
+    """
+    hist = (
+        scored.groupBy(F.round(F.col("score") * bins).cast("long").alias("b"))
+        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+        .orderBy("b")
+        .collect()
+    )
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    if total_pos == 0 or total_neg == 0:
+        return None
+    below, area = 0.0, 0.0
+    for r in hist:
+        area += r["pos"] * (below + r["neg"] / 2.0)
+        below += r["neg"]
+    return float(area / (total_pos * total_neg))
+
+
 @dataclass
 class ChurnResult:
     scores: DataFrame
@@ -108,10 +135,7 @@ def churn_model(
             m = churn_learner().fit(train.where(F.col("_fold") != k))
             part = m.transform(train.where(F.col("_fold") == k)).select("label", "probability")
             scored = part if scored is None else scored.unionByName(part)
-        evaluator = BinaryClassificationEvaluator(
-            labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC"
-        )
-        auc = float(evaluator.evaluate(scored))
+        auc = roc_auc(scored.select("label", vector_to_array("probability")[1].alias("score")))
     final = churn_learner().fit(train)
     model = PipelineModel(stages=[*encoder.stages, final])
     if model_path:

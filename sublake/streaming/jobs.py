@@ -32,7 +32,7 @@ from sublake.plans.upsert import StateLayout, StateTable
 from sublake.schemas import RAW_FIELDS, TOPIC_SCHEMA
 from sublake.sources import fs
 from sublake.sources.catalog import append_table, create_table
-from sublake.sources.landing import land_batch, landed_folder_counts
+from sublake.sources.landing import land_batch
 from sublake.sources.sink import encode_messages, read_published
 from sublake.sources.snapshot import Run, SnapshotTable
 
@@ -70,12 +70,23 @@ def _run(writer, checkpoint: str, once: bool = True):
 
 
 def stream_hour_landing(spark: SparkSession, topic_path: str, root: str, checkpoint: str, once: bool = True):
-    """Land the topic into hour folders; each epoch writes its own files."""
+    """Land the topic into hour folders; each epoch writes its own files.
+
+    Each epoch also records its (folder, lines) counts under
+    ``_landing/stream_counts/epoch=N``, overwritten on replay, so the
+    totals come from that small table instead of re-reading every file.
+    """
+    counts_path = f"{root.rstrip('/')}/_landing/stream_counts"
+
     def land(df: DataFrame, epoch: int) -> None:
-        land_batch(df.sparkSession, df, root, f"s{epoch:06d}")
+        counts = land_batch(df.sparkSession, df, root, f"s{epoch:06d}")
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch}")
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(land), checkpoint, once)
-    return landed_folder_counts(spark, root)
+    if not fs.exists(spark, counts_path):
+        return spark.createDataFrame([], "folder string, lines bigint")
+    counts = spark.read.parquet(counts_path)
+    return counts.groupBy("folder").agg(F.sum("lines").cast("long").alias("lines"))
 
 
 BATCH_LEDGER_DDL = "epoch BIGINT, query STRING"
@@ -163,59 +174,66 @@ def stream_hourly_window_counts(
 
 RETRY_WINDOW_MICROS = 10 * 60 * 1_000_000
 
-DEDUP_STATE = "us array<long>, part array<int>, off array<long>, kept array<boolean>, seq long, anchor long"
+DEDUP_BUCKETS = 64
+DEDUP_STATE = (
+    "vh array<string>, us array<long>, part array<int>, off array<long>, kept array<boolean>, seq long, "
+    "anchor_vh array<string>, anchor_us array<long>"
+)
 DEDUP_OUT = "partition int, offset long, timestamp timestamp, kept boolean, seq long"
 
 
 def _dedup_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide retries for one message value, whatever order copies arrive in.
-
-    State keeps the value's recent messages and their decisions. Each
-    arrival re-sorts them by (timestamp, partition, offset): a message is
-    kept when the previous copy is more than ten minutes older. New
-    messages, and old ones whose decision changed, are emitted with a
-    rising sequence number; readers take each message's latest decision.
-    Messages older than the watermark minus ten minutes can no longer
-    change any decision and are dropped from state; the newest of them
-    stays as the anchor the oldest kept message is compared with.
+    """Decide retries for one hash bucket of message values.
+
+    State keeps each value's recent messages and their decisions. Each
+    arrival re-sorts a value's messages by (timestamp, partition, offset):
+    a message is kept when the previous copy is more than ten minutes
+    older, so copies may arrive in any order. New messages, and earlier
+    ones whose decision changed, are emitted with a rising sequence
+    number; readers take each message's latest decision. Messages older
+    than the watermark minus ten minutes can no longer change a decision
+    and leave the state; the newest of them per value stays as an anchor
+    until it is too old to matter.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     if state.exists:
-        us, part, off, kept, seq, anchor = state.get
-        old = pd.DataFrame({"_us": list(us), "partition": list(part), "offset": list(off), "_kept": list(kept)})
+        vh, us, part, off, kept, seq, anchor_vh, anchor_us = state.get
+        old = pd.DataFrame({"_vh": list(vh), "_us": list(us), "partition": list(part), "offset": list(off),
+                            "_kept": list(kept)})
+        anchors = dict(zip(anchor_vh, anchor_us))
     else:
-        old, seq, anchor = pd.DataFrame({"_us": [], "partition": [], "offset": [], "_kept": []}), 0, None
-    new = pd.concat(list(batches), ignore_index=True)[["_us", "partition", "offset"]]
+        old, seq, anchors = pd.DataFrame(columns=["_vh", "_us", "partition", "offset", "_kept"]), 0, {}
+    new = pd.concat(list(batches), ignore_index=True)[["_vh", "_us", "partition", "offset"]]
     new["_kept"] = None
-    rows = pd.concat([old.astype({"_kept": object}), new], ignore_index=True)
+    rows = pd.concat([old.astype(object), new.astype(object)], ignore_index=True)
     rows = rows.drop_duplicates(["partition", "offset"], keep="first")
-    rows = rows.sort_values(["_us", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    times = [int(x) for x in rows["_us"]]
-    previous = [anchor] + times[:-1]
-    decided = [p is None or t - p > RETRY_WINDOW_MICROS for p, t in zip(previous, times)]
-    changed = [prev is None or bool(prev) != d for prev, d in zip(rows["_kept"].tolist(), decided)]
+    rows["_us"] = rows["_us"].astype("int64")
+    rows = rows.sort_values(["_vh", "_us", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    prev = rows.groupby("_vh", sort=False)["_us"].shift(1)
+    first = prev.isna()
+    prev[first] = rows.loc[first, "_vh"].map(anchors)
+    decided = (prev.isna() | (rows["_us"] - prev > RETRY_WINDOW_MICROS)).tolist()
+    changed = [k is None or bool(k) != d for k, d in zip(rows["_kept"].tolist(), decided)]
     rows["_kept"] = decided
     seq += 1
-    out = rows[changed]
+    out = rows[changed].reset_index(drop=True)
     wm = state.getCurrentWatermarkMs() * 1000
-    horizon = wm - RETRY_WINDOW_MICROS
-    recent = rows["_us"].astype("int64") >= horizon if wm > 0 else rows["_us"].astype("int64") >= 0
-    keep_state, dropped = rows[recent], rows[~recent]
-    if len(dropped):
-        anchor = int(dropped["_us"].max())
+    if wm > 0:
+        horizon = wm - RETRY_WINDOW_MICROS
+        dropped = rows[rows["_us"] < horizon]
+        rows = rows[rows["_us"] >= horizon]
+        for v, u in dropped.groupby("_vh")["_us"].max().items():
+            anchors[v] = max(int(u), anchors.get(v, int(u)))
+        anchors = {v: u for v, u in anchors.items() if u >= horizon - RETRY_WINDOW_MICROS}
     state.update((
-        [int(x) for x in keep_state["_us"]], [int(x) for x in keep_state["partition"]],
-        [int(x) for x in keep_state["offset"]], [bool(x) for x in keep_state["_kept"]], int(seq), anchor,
+        rows["_vh"].tolist(), [int(x) for x in rows["_us"]], [int(x) for x in rows["partition"]],
+        [int(x) for x in rows["offset"]], [bool(x) for x in rows["_kept"]], int(seq),
+        list(anchors), [int(x) for x in anchors.values()],
     ))
-    expiry = int(rows["_us"].max()) // 1000 + RETRY_WINDOW_MICROS // 1000 + 1
-    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame({
         "partition": out["partition"].astype("int32"),
         "offset": out["offset"].astype("int64"),
         "timestamp": pd.to_datetime(out["_us"].astype("int64"), unit="us"),
-        "kept": out["_kept"].astype(bool),
+        "kept": pd.Series(out["_kept"].tolist(), dtype=bool),
         "seq": int(seq),
     })
 
@@ -225,23 +243,27 @@ def stream_dedup_messages(
 ):
     """Drop producer retries: identical bytes within ten minutes of an earlier copy.
 
-    The stream writes decision records to an exactly-once file sink; the
-    result takes each message's latest decision and keeps the kept ones.
+    Values are grouped into hash buckets, each with its own state, and
+    identified within a bucket by their SHA-256 digest. The stream writes
+    decision records to an exactly-once file sink; the result takes each
+    message's latest decision and keeps the kept ones.
     """
     msgs = topic_stream(spark, topic_path)
     msgs = msgs.where(~is_empty_text(message_text("value"))).select(
-        "partition", "offset", as_utc_instant("timestamp").alias("timestamp"), "value",
+        "partition", "offset", as_utc_instant("timestamp").alias("timestamp"),
+        F.sha2(F.col("value"), 256).alias("_vh"),
+        F.pmod(F.xxhash64("value"), F.lit(DEDUP_BUCKETS)).alias("_bucket"),
         F.unix_micros(as_utc_instant("timestamp")).alias("_us"),
     )
     decisions = (
         msgs.withWatermark("timestamp", watermark)
-        .groupBy("value")
+        .groupBy("_bucket")
         .applyInPandasWithState(
             _dedup_state,
             outputStructType=DEDUP_OUT,
             stateStructType=DEDUP_STATE,
             outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
     _run(decisions.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
