@@ -210,19 +210,18 @@ def stationary_distribution(matrix: DataFrame) -> DataFrame:
     chain must be irreducible or the job fails.
     """
     spark = matrix.sparkSession
-    froms = [r[0] for r in matrix.select("from_status").distinct().limit(MAX_STATUSES + 1).collect()]
-    if len(froms) > MAX_STATUSES:
+    rows = matrix.select("from_status", "to_status", "transitions").limit(MAX_STATUSES * MAX_STATUSES + 1).collect()
+    states = sorted({r["from_status"] for r in rows})
+    if len(rows) > MAX_STATUSES * MAX_STATUSES or len(states) > MAX_STATUSES:
         raise ValueError(f"more than {MAX_STATUSES} statuses; the chain is too large to solve here")
-    states = sorted(froms)
     index = {s: i for i, s in enumerate(states)}
     n = len(states)
     if n == 0:
         raise ValueError("no transitions observed")
     p = np.zeros((n, n))
-    for f, t, c in matrix.where(F.col("to_status").isin(states)).select(
-        "from_status", "to_status", "transitions"
-    ).collect():
-        p[index[f], index[t]] += c
+    for f, t, c in rows:
+        if t in index:
+            p[index[f], index[t]] += c
     sums = p.sum(axis=1, keepdims=True)
     if (sums == 0).any():
         raise ValueError("a status has no transitions into observed statuses; chain not irreducible")

@@ -120,7 +120,8 @@ def churn_model(
     reported. The final regression uses every usable label; the encoder
     and regression are saved together with the feature list.
     """
-    feats = feature_frame(raw)
+    # Cached: every indexer fit and the scoring pass reuse the current records.
+    feats = feature_frame(raw).cache()
     encoder = churn_encoder().fit(feats)
     encoded = encoder.transform(feats).select("uid", "features").cache()
     lab = labels.select(subscription_key(F.lower("uid")).alias("uid"), F.col("churned").cast("double").alias("label"))
@@ -154,12 +155,12 @@ SEGMENT_FEATURES = ("plan", "status", "payment_method", "payment_term", "gender"
 
 def subscriber_segments(raw: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """K-means segments of current subscriptions over plan, payment and age."""
-    feats = feature_frame(raw)
+    feats = feature_frame(raw).cache()
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in SEGMENT_FEATURES] + ["age", "age_missing"], outputCol="_raw"
     )
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True)
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30)
+    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20)
     model = Pipeline(stages=_encoder_stages(SEGMENT_FEATURES) + [assembler, scaler, km]).fit(feats)
     out = model.transform(feats)
     return out.select(

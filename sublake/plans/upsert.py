@@ -79,41 +79,42 @@ class StateTable:
         self.layout = layout
         self.table = SnapshotTable(spark, path, partition_by=("kind",))
 
-    def _version(self) -> DataFrame | None:
-        try:
-            return self.table.read()
-        except FileNotFoundError:
-            return None
+    def _version(self) -> tuple[DataFrame | None, dict | None]:
+        """The current version's data and its log row (one log read)."""
+        cur = self.table.current()
+        if cur is None:
+            return None, None
+        return self.table.read_logged(cur), cur
 
     def state(self) -> DataFrame:
-        v = self._version()
+        v, _ = self._version()
         cols = ["uid", *self.layout.fields, self.layout.count_name]
         if v is None:
             return self.spark.createDataFrame([], self.layout.ddl).select(*cols)
         return v.where(F.col("kind") == "state").select(*cols)
 
-    def merged_batches(self) -> DataFrame:
-        v = self._version()
-        if v is None:
-            return self.spark.createDataFrame([], "_batch string")
-        return v.where(F.col("kind") == "batch").select("_batch")
-
     def merge(self, rows: DataFrame) -> bool:
         """Merge prepared rows (with a ``_batch`` key) as one atomic commit.
 
         Rows of batches already merged are ignored. Returns False when
         nothing new was merged.
         """
-        done = self.merged_batches()
+        version, cur = self._version()
+        if version is None:
+            done = self.spark.createDataFrame([], "_batch string")
+        else:
+            done = version.where(F.col("kind") == "batch").select("_batch")
         new = rows.join(done, "_batch", "left_anti")
         new_batches = [r[0] for r in new.select("_batch").distinct().collect()]
         if not new_batches:
             return False
         incoming = reduce_records(new, self.layout)
-        current = self.state_with_order()
-        if current is not None:
-            both = current.unionByName(incoming)
-            merged = reduce_records(both, self.layout, counts=F.col(self.layout.count_name))
+        if version is not None:
+            order = [c for c in self.layout.order if c not in self.layout.fields]
+            current = version.where(F.col("kind") == "state").select(
+                "uid", *self.layout.fields, *order, self.layout.count_name
+            )
+            merged = reduce_records(current.unionByName(incoming), self.layout, counts=F.col(self.layout.count_name))
         else:
             merged = incoming
         ledger = done.unionByName(self.spark.createDataFrame([(b,) for b in new_batches], "_batch string"))
@@ -122,20 +123,15 @@ class StateTable:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields],
             "_batch", F.lit("batch").alias("kind"),
         )
-        version = state_part.unionByName(batch_part)
-        cur = self.table.current()
         run_id = (cur["run_id"] + 1) if cur else 1
-        self.table.overwrite(version, Run(run_id=run_id, as_of=datetime.now(timezone.utc)), operation="MERGE")
-        return True
-
-    def state_with_order(self) -> DataFrame | None:
-        v = self._version()
-        if v is None:
-            return None
-        order = [c for c in self.layout.order if c not in self.layout.fields]
-        return v.where(F.col("kind") == "state").select(
-            "uid", *self.layout.fields, *order, self.layout.count_name
+        self.table.overwrite(
+            state_part.unionByName(batch_part),
+            Run(run_id=run_id, as_of=datetime.now(timezone.utc)),
+            operation="MERGE",
+            known_runs=set() if cur is None else None,
+            latest=cur,
         )
+        return True
 
 
 def subscription_state_table(spark: SparkSession, path: str) -> StateTable:

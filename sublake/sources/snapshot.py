@@ -70,14 +70,26 @@ class SnapshotTable:
     def _append_log(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def overwrite(self, df: DataFrame, run: Run, operation: str = "OVERWRITE") -> bool:
+    def overwrite(
+        self,
+        df: DataFrame,
+        run: Run,
+        operation: str = "OVERWRITE",
+        known_runs: set[int] | None = None,
+        latest: dict | None = None,
+    ) -> bool:
         """Replace the table's contents with ``df`` as run ``run.run_id``.
 
         Returns False, writing nothing, when that run is already logged.
-        The row count is observed during the write, so the data is not
-        scanned a second time.
+        A caller that has just read the latest log row may pass it as
+        ``latest``: a run_id above it cannot be logged yet. The row count
+        is observed during the write, so the data is not scanned twice.
         """
-        if run.run_id in self.logged_runs():
+        if latest is not None and run.run_id > latest["run_id"]:
+            logged: set[int] = set()
+        else:
+            logged = known_runs if known_runs is not None else self.logged_runs()
+        if run.run_id in logged:
             return False
         location = f"{self.path}/data/run-{run.run_id}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -133,6 +145,10 @@ class SnapshotTable:
         cur = self.current(as_of)
         if cur is None:
             raise FileNotFoundError(f"snapshot table {self.path} has no committed run")
+        return self.read_logged(cur)
+
+    def read_logged(self, cur: dict) -> DataFrame:
+        """The data of the run described by a log row."""
         schema = StructType.fromJson(json.loads(cur["schema_json"]))
         if not cur["num_rows"] or not fs.exists(self.spark, cur["location"]):
             return self.spark.createDataFrame([], schema)
