@@ -37,7 +37,7 @@ from sublake.sources.snapshot import Run
 from sublake.streaming import jobs as streams
 
 # Default parameters of the scheduled jobs.
-AS_OF = utc(2018, 12, 1, 12, 30)
+AS_OF = utc(2018, 12, 15, 7, 30)
 STAGE_TB = utc(2019, 3, 5, 6, 0, 0)
 STAGE_TS = utc(2019, 3, 5, 6, 1, 0)
 STAGE_TG = utc(2019, 3, 5, 6, 2, 0)
@@ -229,7 +229,7 @@ def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     out = fresh_dir(spark, "quarantine")
     quality.tag_quarantine(_raw(spark, root)).write.partitionBy("zone").parquet(out)
-    return spark.read.parquet(f"{out}/zone=quarantine")
+    return spark.read.parquet(f"{out}/zone=quarantine").select("landing_hour", "source_file", *RAW_FIELDS, "reasons")
 
 
 # Current state and histories

@@ -281,4 +281,6 @@ def test_preview_and_scan_hour(spark, data_dir):
     assert [r["id"] for r in got] == ids[:20]
     hour = jobs.scan_hour(spark, root)
     assert hour.columns == list(RAW_FIELDS)
-    assert hour.count() == (raw["landing_hour"] == "2018/12/01/10").sum()
+    from sublake.functions.times import hour_folder
+
+    assert hour.count() == (raw["landing_hour"] == hour_folder(jobs.AS_OF)).sum()
