@@ -65,7 +65,7 @@ def churn_encoder() -> Pipeline:
 
 def churn_learner() -> LogisticRegression:
     """A lightly regularised logistic regression."""
-    return LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50)
+    return LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=20)
 
 
 # Score bins of the AUC histogram: at most this many rows reach the driver.

@@ -19,7 +19,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 from pyspark.sql.types import StructType
 
 from sublake.operators.runlog import expired_runs
@@ -53,6 +52,10 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        # The run ids and the latest log row, read once and kept up to date by
+        # this writer's own commits (one writer per table is assumed).
+        self._ids: set[int] | None = None
+        self._latest: dict | None = None
 
     @property
     def log_path(self) -> str:
@@ -65,10 +68,18 @@ class SnapshotTable:
         return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
 
     def logged_runs(self) -> set[int]:
-        return {r[0] for r in self.log().select("run_id").distinct().collect()}
+        if self._ids is None:
+            self._ids = {r[0] for r in self.log().select("run_id").distinct().collect()}
+        return self._ids
 
     def _append_log(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self.log_path)
+        ids = self.logged_runs()
+        names = [f.split()[0] for f in LOG_DDL.split(", ")]
+        for row in rows:
+            ids.add(row[1])
+            if self._latest is not None and row[1] > self._latest["run_id"]:
+                self._latest = dict(zip(names, row))
 
     def overwrite(
         self,
@@ -83,7 +94,7 @@ class SnapshotTable:
         Returns False, writing nothing, when that run is already logged.
         A caller that has just read the latest log row may pass it as
         ``latest``: a run_id above it cannot be logged yet. The row count
-        is observed during the write, so the data is not scanned twice.
+        comes from the written files' metadata.
         """
         if latest is not None and run.run_id > latest["run_id"]:
             logged: set[int] = set()
@@ -92,18 +103,26 @@ class SnapshotTable:
         if run.run_id in logged:
             return False
         location = f"{self.path}/data/run-{run.run_id}-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite")
+        writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(location)
-        rows = int(obs.get.get("rows", 0))
+        rows = self._written_rows(location, df.schema)
         self._append_log(
             [(self.path, run.run_id, run.as_of, _now(), operation, rows, df.schema.json(), location)]
         )
         return True
 
+    def _written_rows(self, location: str, schema: StructType) -> int:
+        """Rows of a just-written run, counted from the Parquet footers.
+
+        A count over Parquet reads only row-group metadata, so this does not
+        scan the data again.
+        """
+        if not fs.exists(self.spark, location):
+            return 0
+        return self.spark.read.schema(schema).parquet(location).count()
+
     def overwrite_runs(self, df: DataFrame, runs: list[Run], operation: str = "OVERWRITE") -> list[int]:
         """Write several runs in one job; ``df`` carries a ``run_id`` column.
 
@@ -134,11 +153,16 @@ class SnapshotTable:
 
     def current(self, as_of: datetime | None = None) -> dict | None:
         """The log row of the run a reader sees (highest run_id), or None."""
+        if as_of is None and self._latest is not None:
+            return self._latest
         log = self.log()
         if as_of is not None:
             log = log.where(F.col("committed_at") <= F.lit(as_of).cast("timestamp"))
         rows = log.orderBy(F.col("run_id").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        latest = rows[0].asDict() if rows else None
+        if as_of is None:
+            self._latest = latest
+        return latest
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The latest run's data, with the schema it was logged with."""
