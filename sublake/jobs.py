@@ -19,8 +19,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sublake.functions.catalog import register_sla_function
-from sublake.functions.times import birth_date_value, created_at_value, updated_at_value, utc
+from sublake.functions.catalog import register_sla_function, sql_price_case, sql_tier_case
+from sublake.functions.times import birth_date_value, created_at_value, hour_folder, updated_at_value, utc
 from sublake.operators import approx, current, enrich, identity, models, quality, runlog, summaries, timeseries
 from sublake.operators import topic as topic_ops
 from sublake.plans.append import append_hour_batches, cumulative_totals, ensure_append_tables, run_append_pipeline
@@ -46,6 +46,15 @@ BACKFILL_FROM = "2018/11/03/20"
 BACKFILL_TO = "2018/11/04/03"
 CATALOG_SPLIT = datetime(2018, 12, 1, 0, 0)
 
+_FIELDS = ", ".join(RAW_FIELDS)
+_PRICE = sql_price_case("plan")
+_TIER = sql_tier_case("plan")
+_HOUR = hour_folder(AS_OF)
+
+
+def _ts(t: datetime) -> str:
+    return f"TIMESTAMP '{t.strftime('%Y-%m-%d %H:%M:%S')}'"
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -98,6 +107,16 @@ def enrich_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return enrich.stamp_stage(enrich.enrich_subscriptions(bronze), "silver", STAGE_TS)
 
 
+ENRICH_SUBSCRIPTIONS_SQL = f"""
+SELECT id AS SUBSCRIPTION_ID, uid AS SUBSCRIPTION_UID, plan AS SUBSCRIPTION_PLAN, {_TIER} AS SUBSCRIPTION_SLA,
+       {_PRICE} AS SUBSCRIPTION_PRICE, status AS SUBSCRIPTION_STATUS, payment_term AS SUBSCRIPTION_PAYMENT_TERM,
+       payment_method AS SUBSCRIPTION_PAYMENT_METHOD, subscription_term AS SUBSCRIPTION_TERM, user_name AS USER_NAME,
+       birth_date AS BIRTH_DATE, gender AS GENDER, address AS ADDRESS, state_UF AS STATE_UF, createdAt AS CREATEDAT,
+       updatedAt AS UPDATEDAT, {_ts(STAGE_TB)} AS BRONZE_EVENT_TIME, {_ts(STAGE_TS)} AS SILVER_EVENT_TIME
+FROM raw_subscriptions
+"""
+
+
 def flatten_address(spark: SparkSession, root: str) -> DataFrame:
     """uid and one-line address of every raw record."""
     return quality.flatten_addresses(_raw(spark, root))
@@ -143,6 +162,13 @@ def plan_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.plan_summary(_raw(spark, root), STAGE_TB, STAGE_TS, STAGE_TG)
 
 
+PLAN_SUMMARY_SQL = f"""
+SELECT plan AS PLAN, {_PRICE} AS PRICE, {_TIER} AS SLA, COUNT(plan) AS USER_AMOUNT,
+       {_ts(STAGE_TB)} AS BRONZE_EVENT_TIME, {_ts(STAGE_TS)} AS SILVER_EVENT_TIME, {_ts(STAGE_TG)} AS GOLD_EVENT_TIME
+FROM raw_subscriptions GROUP BY plan
+"""
+
+
 def plan_state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Records per plan and state with price and tier."""
     return summaries.plan_state_summary(_raw(spark, root))
@@ -364,6 +390,9 @@ def scan_hour(spark: SparkSession, root: str) -> DataFrame:
     return scan(TableRawZone(_raw(spark, root)), AS_OF)
 
 
+SCAN_HOUR_SQL = f"SELECT {_FIELDS} FROM raw_subscriptions WHERE landing_hour = '{_HOUR}'"
+
+
 def catalog_append(spark: SparkSession, root: str) -> DataFrame:
     """Two by-name appends (reversed column order) to a typed raw table."""
     raw = _raw(spark, root)
@@ -378,6 +407,9 @@ def catalog_append(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name).select(*RAW_FIELDS)
 
 
+CATALOG_APPEND_SQL = f"SELECT {_FIELDS} FROM raw_subscriptions"
+
+
 def append_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append one hour and its plan/state summary batch to catalog tables."""
     zone = TableRawZone(_raw(spark, root))
@@ -385,6 +417,12 @@ def append_ingest(spark: SparkSession, root: str) -> DataFrame:
     return result.summary.select("PLAN", "PRICE", "SLA", "STATE_UF", "USER_AMOUNT")
 
 
+APPEND_INGEST_SQL = f"""
+SELECT plan AS PLAN, {_PRICE} AS PRICE, {_TIER} AS SLA, state_UF AS STATE_UF, COUNT(plan) AS USER_AMOUNT
+FROM raw_subscriptions WHERE landing_hour = '{_HOUR}' GROUP BY plan, state_UF
+"""
+
+
 def cumulative_state_totals(spark: SparkSession, root: str) -> DataFrame:
     """One summary batch per landing hour appended, then totalled as readers must."""
     raw = _raw(spark, root)
@@ -394,6 +432,13 @@ def cumulative_state_totals(spark: SparkSession, root: str) -> DataFrame:
     return cumulative_totals(spark, summary_name)
 
 
+CUMULATIVE_STATE_TOTALS_SQL = f"""
+SELECT plan AS PLAN, {_PRICE} AS PRICE, {_TIER} AS SLA, state_UF AS STATE_UF, COUNT(plan) AS USER_AMOUNT,
+       COUNT(DISTINCT landing_hour) AS batches
+FROM raw_subscriptions GROUP BY plan, state_UF
+"""
+
+
 def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bronze, silver and gold refreshed from one hour; returns the new gold."""
     zone = TableRawZone(_raw(spark, root))
@@ -404,6 +449,14 @@ def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SNAPSHOT_REFRESH_SQL = f"""
+SELECT plan AS PLAN, {_PRICE} AS PRICE, {_TIER} AS SLA, COUNT(plan) AS USER_AMOUNT,
+       {_ts(STAGE_TB)} AS BRONZE_EVENT_TIME, {_ts(STAGE_TS)} AS SILVER_EVENT_TIME, {_ts(STAGE_TG)} AS GOLD_EVENT_TIME,
+       CAST({_ts(STAGE_TG)} AS DATE) AS DATE
+FROM raw_subscriptions WHERE landing_hour = '{_HOUR}' GROUP BY plan
+"""
+
+
 def hour_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Append and refresh every hour of a range; one row per hour."""
     zone = TableRawZone(_raw(spark, root))

@@ -43,6 +43,16 @@ def unknown_plan_report(raw: DataFrame) -> DataFrame:
     return g.select("plan", "rows", "subscriptions", near_plan("plan").alias("near_plan"))
 
 
+UNKNOWN_PLAN_REPORT_SQL = r"""
+SELECT plan, COUNT(*) AS rows, COUNT(DISTINCT uid) AS subscriptions,
+       CASE lower(trim(regexp_replace(plan, '[ \t\r\n\x{00A0}]+', ' ', 'g'), ' '))
+""" + "".join(f"         WHEN '{p.lower()}' THEN '{p}'\n" for p in PLAN_NAMES) + """       END AS near_plan
+FROM raw_subscriptions
+WHERE plan IS NOT NULL AND plan NOT IN (""" + ", ".join(f"'{p}'" for p in PLAN_NAMES) + """)
+GROUP BY plan
+"""
+
+
 def field_quality_profile(raw: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of each of the 14 raw fields.
 
@@ -77,6 +87,21 @@ def field_quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+FIELD_QUALITY_PROFILE_SQL = r"""
+WITH long AS (
+  SELECT field, value FROM (
+    SELECT address, birth_date, createdAt, gender, CAST(id AS VARCHAR) AS id, payment_method, payment_term,
+           plan, state_UF, status, subscription_term, uid, updatedAt, user_name FROM raw_subscriptions)
+  UNPIVOT INCLUDE NULLS (value FOR field IN (address, birth_date, createdAt, gender, id, payment_method,
+        payment_term, plan, state_UF, status, subscription_term, uid, updatedAt, user_name)))
+SELECT field, COUNT(*) AS rows, COUNT(*) - COUNT(value) AS nulls,
+       COUNT(CASE WHEN regexp_full_match(value, '[ \t\r\n\x{00A0}]*') THEN 1 END) AS blanks,
+       COUNT(DISTINCT value) AS distinct_values,
+       CAST(MIN(length(value)) AS INTEGER) AS min_length, CAST(MAX(length(value)) AS INTEGER) AS max_length
+FROM long GROUP BY field
+"""
+
+
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of two or more raw rows equal in all 17 columns (NULLs equal)."""
     cols = list(LANDING_FIELDS) + list(RAW_FIELDS)
@@ -188,6 +213,21 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
+LATE_ARRIVALS_SQL = """
+SELECT landing_hour, COUNT(*) AS rows,
+       COUNT(CASE WHEN h < landing_hour THEN 1 END) AS late_rows,
+       COUNT(CASE WHEN h > landing_hour THEN 1 END) AS early_rows,
+       MAX(CAST(floor((epoch_us(landed_at) - epoch_us(t)) / 1000000.0) AS BIGINT)) AS max_delay_s
+FROM (SELECT landing_hour, landed_at, t,
+             strftime(timezone('America/Sao_Paulo', timezone('UTC', t)), '%Y/%m/%d/%H') AS h
+      FROM (SELECT landing_hour, landed_at,
+                   CASE WHEN regexp_full_match(updatedAt, '[0-9]{13}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000)
+                        WHEN regexp_full_match(updatedAt, '[0-9]{10}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000000)
+                   END AS t
+            FROM raw_subscriptions))
+WHERE t IS NOT NULL GROUP BY landing_hour
+"""
+
 QUARANTINE_REASONS = ("unreadable", "missing_id", "bad_uid", "unknown_plan", "bad_state", "bad_updated_at")
 
 

@@ -101,6 +101,20 @@ def run_health_report(log: DataFrame) -> DataFrame:
     )
 
 
+RUN_HEALTH_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_log),
+r AS (SELECT *, LAG(committed_at) OVER (PARTITION BY table_path ORDER BY run_id) AS prev FROM d)
+SELECT r.table_path, COUNT(*) AS logged_runs, MAX(run_id) - MIN(run_id) + 1 - COUNT(*) AS missing_runs,
+       ANY_VALUE(n.log_rows) - COUNT(*) AS repeated_rows,
+       COUNT(CASE WHEN committed_at < prev THEN 1 END) AS backward_commits,
+       COUNT(CASE WHEN num_rows = 0 THEN 1 END) AS empty_runs,
+       COUNT(CASE WHEN num_rows IS NULL THEN 1 END) AS unknown_rows,
+       arg_max(committed_at, run_id) AS last_commit
+FROM r JOIN (SELECT table_path, COUNT(*) AS log_rows FROM run_log GROUP BY 1) n USING (table_path)
+GROUP BY r.table_path
+"""
+
+
 def schema_change_log(log: DataFrame) -> DataFrame:
     """Runs at which a table's schema changed: columns added, removed, retyped."""
     r = _runs(log).select(
@@ -158,3 +172,13 @@ def expired_runs(
     return r.where(F.col("superseded_at").isNotNull() & (F.col("superseded_at") < limit)).select(
         "table_path", "run_id", "superseded_at"
     )
+
+
+# Expired gold runs at 2018-12-26 00:00 UTC with a 168-hour window.
+GOLD_RETENTION_SQL = """
+SELECT table_path, run_id, nxt AS superseded_at FROM (
+  SELECT table_path, run_id, LEAD(committed_at) OVER (PARTITION BY table_path ORDER BY run_id) AS nxt
+  FROM (SELECT DISTINCT * FROM run_log)
+  WHERE table_path LIKE '%/gold/%' AND committed_at <= TIMESTAMP '2018-12-26 00:00:00')
+WHERE nxt IS NOT NULL AND nxt < TIMESTAMP '2018-12-26 00:00:00' - INTERVAL 168 HOUR
+"""

@@ -22,6 +22,17 @@ from sublake.operators.enrich import order_by_plan
 _PRICE = sql_price_case("plan")
 _TIER = sql_tier_case("plan")
 
+# updatedAt as an instant (13-digit milliseconds or 10-digit seconds), in DuckDB.
+SQL_EVENT_TIME = (
+    "CASE WHEN regexp_full_match(updatedAt, '[0-9]{13}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000) "
+    "WHEN regexp_full_match(updatedAt, '[0-9]{10}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000000) END"
+)
+
+
+def sql_sao_paulo_hour(ts: str) -> str:
+    """The São Paulo hour folder of a UTC timestamp expression, in DuckDB."""
+    return f"strftime(timezone('America/Sao_Paulo', timezone('UTC', {ts})), '%Y/%m/%d/%H')"
+
 
 def plan_summary(raw: DataFrame, tb: datetime, ts: datetime, tg: datetime) -> DataFrame:
     """Records per raw plan value with price and tier, stamped with stage times.
@@ -205,6 +216,12 @@ def hourly_plan_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_PLAN_COUNTS_SQL = f"""
+SELECT {sql_sao_paulo_hour("t")} AS event_hour, plan, COUNT(*) AS records
+FROM (SELECT {SQL_EVENT_TIME} AS t, plan FROM raw_subscriptions) WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def plan_mix_drift(raw: DataFrame) -> DataFrame:
     """Weekly plan shares and their change from the previous calendar week.
 
@@ -252,6 +269,17 @@ def daily_active_subscriptions(raw: DataFrame) -> DataFrame:
     )
 
 
+DAILY_ACTIVE_SUBSCRIPTIONS_SQL = f"""
+WITH r AS (
+  SELECT CAST(t AS DATE) AS day, {_TIER} AS sla, translate(uid, 'ABCDEF', 'abcdef') AS k
+  FROM (SELECT {SQL_EVENT_TIME} AS t, plan, uid FROM raw_subscriptions)
+  WHERE t IS NOT NULL AND uid IS NOT NULL)
+SELECT day, sla, COUNT(DISTINCT k) AS subscriptions FROM r GROUP BY 1, 2
+UNION ALL
+SELECT day, 'All' AS sla, COUNT(DISTINCT k) AS subscriptions FROM r GROUP BY 1
+"""
+
+
 def summary_reconciliation(raw: DataFrame, silver: DataFrame, plans: DataFrame, states: DataFrame) -> DataFrame:
     """Four invariant checks over a full load: expected, actual, passed.
 

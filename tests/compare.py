@@ -56,7 +56,13 @@ def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
 
 
 def assert_same(df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
+    from pyspark.sql.types import DateType
+
     cols = columns or df.columns
+    expected = expected.copy()
+    for f in df.schema.fields:
+        if f.name in cols and isinstance(f.dataType, DateType) and f.name in expected:
+            expected[f.name] = [None if pd.isna(v) else pd.Timestamp(v).date() for v in expected[f.name]]
     got = spark_rows(df, cols)
     exp = rows_of(expected, cols)
     assert len(got) == len(exp), f"row count {len(got)} != expected {len(exp)}"

@@ -34,6 +34,20 @@ CASES = {
     "snapshot_read_latest": (jobs.snapshot_read_latest, runlog.SNAPSHOT_READ_LATEST_SQL, None),
     "retry_duplicate_messages": (jobs.retry_duplicate_messages, topic.RETRY_DUPLICATE_MESSAGES_SQL, None),
     "offset_gap_report": (jobs.offset_gap_report, topic.OFFSET_GAP_REPORT_SQL, None),
+    "hourly_plan_counts": (jobs.hourly_plan_counts, summaries.HOURLY_PLAN_COUNTS_SQL, None),
+    "daily_active_subscriptions": (jobs.daily_active_subscriptions, summaries.DAILY_ACTIVE_SUBSCRIPTIONS_SQL, None),
+    "unknown_plan_report": (jobs.unknown_plan_report, quality.UNKNOWN_PLAN_REPORT_SQL, None),
+    "field_quality_profile": (jobs.field_quality_profile, quality.FIELD_QUALITY_PROFILE_SQL, None),
+    "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, None),
+    "run_health_report": (jobs.run_health_report, runlog.RUN_HEALTH_REPORT_SQL, None),
+    "gold_retention": (jobs.gold_retention, runlog.GOLD_RETENTION_SQL, None),
+    "enrich_subscriptions": (jobs.enrich_subscriptions, jobs.ENRICH_SUBSCRIPTIONS_SQL, None),
+    "plan_summary_stamped": (jobs.plan_summary, jobs.PLAN_SUMMARY_SQL, None),
+    "scan_hour": (jobs.scan_hour, jobs.SCAN_HOUR_SQL, None),
+    "catalog_append": (jobs.catalog_append, jobs.CATALOG_APPEND_SQL, None),
+    "append_ingest": (jobs.append_ingest, jobs.APPEND_INGEST_SQL, None),
+    "cumulative_state_totals": (jobs.cumulative_state_totals, jobs.CUMULATIVE_STATE_TOTALS_SQL, None),
+    "snapshot_refresh": (jobs.snapshot_refresh, jobs.SNAPSHOT_REFRESH_SQL, None),
 }
 
 
