@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAO_PAULO = "America/Sao_Paulo"
@@ -46,6 +46,22 @@ def updated_at_value(raw: Column | str = "updatedAt") -> Column:
     )
 
 
+def format_event_times(df: DataFrame, birth: str = "birth_date", created: str = "createdAt",
+                       updated: str = "updatedAt") -> DataFrame:
+    """Render typed event times the way records are sent.
+
+    birth_date (a date) becomes ``yyyy-MM-dd``; createdAt (a timestamp)
+    a zoneless ``yyyy-MM-dd HH:mm:ss`` in UTC; updatedAt (a timestamp)
+    epoch milliseconds, rounded half up, as digits.
+    """
+    millis = F.floor((F.unix_micros(F.col(updated).cast("timestamp")) + F.lit(500)) / F.lit(1000)).cast("long")
+    return (
+        df.withColumn(birth, F.date_format(F.col(birth), "yyyy-MM-dd"))
+        .withColumn(created, F.date_format(F.col(created).cast("timestamp"), "yyyy-MM-dd HH:mm:ss"))
+        .withColumn(updated, millis.cast("string"))
+    )
+
+
 def epoch_millis_value(raw: Column | str = "updatedAt") -> Column:
     """Epoch milliseconds when the value is exactly 13 ASCII digits."""
     r = _col(raw)

@@ -203,3 +203,21 @@ def test_encoded_messages_round_trip(spark):
     assert values[0]["updatedAt"] == 1535762998188 and values[0]["id"] == 7
     assert values[0]["user_name"] == "Zé"
     assert values[1]["updatedAt"] == "12ab" and values[1]["id"] is None and values[1]["plan"] is None
+
+
+def test_format_event_times(spark):
+    from datetime import date
+
+    from sublake.functions.times import format_event_times
+
+    df = spark.createDataFrame(
+        [(date(1990, 5, 17), datetime(2023, 6, 1, 10, 0, 0, tzinfo=timezone.utc),
+          datetime(2024, 1, 15, 12, 0, 0, 499500, tzinfo=timezone.utc))],
+        "birth_date date, createdAt timestamp, updatedAt timestamp",
+    )
+    r = format_event_times(df).collect()[0]
+    assert r["birth_date"] == "1990-05-17"
+    assert r["createdAt"] == "2023-06-01 10:00:00"
+    assert r["updatedAt"] == "1705320000500"
+    back = spark.createDataFrame([(r["updatedAt"],)], "u string").select(updated_at_value("u")).collect()[0][0]
+    assert back.replace(tzinfo=timezone.utc) == datetime(2024, 1, 15, 12, 0, 0, 500000, tzinfo=timezone.utc)
