@@ -50,7 +50,7 @@ def current_records(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def latest_subscription_state(raw: DataFrame) -> DataFrame:
-    """The current record of every subscription (contract columns only)."""
+    """The current record of every subscription: uid, its current fields, update time and record count."""
     return current_records(raw)
 
 

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement gives the same rows as DuckDB."""
+"""Each job with an SQL statement of its expected result gives the same rows in DuckDB."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def roots(data_dir: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_expected_sql(spark, data_dir, name):
     job, sql, cols = CASES[name]
     for root in roots(data_dir):
         got = job(spark, root)
