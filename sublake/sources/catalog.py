@@ -24,11 +24,16 @@ def create_table(
     columns_ddl: str,
     partition_by: tuple[str, ...] = (),
     location: str | None = None,
+    using: str = "parquet",
 ) -> None:
-    """Create a typed Parquet table if it is absent; an existing one is left alone."""
+    """Create a typed table if it is absent; an existing one is left alone.
+
+    ``using="iceberg"`` creates an Iceberg table in a session configured
+    with an Iceberg catalog (not exercised here: the connector is absent).
+    """
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING parquet{part}{loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING {using}{part}{loc}")
 
 
 class ColumnMismatchError(ValueError):
@@ -50,7 +55,15 @@ def append_table(df: DataFrame, name: str) -> None:
             f"batch columns {sorted(df.columns)} do not match table {name} columns {[f.name for f in target.fields]}"
         )
     ordered = df.select(*[F.col(have[f.name.lower()]).cast(f.dataType).alias(f.name) for f in target.fields])
-    ordered.write.insertInto(name)
+    if _provider(spark, name) == "iceberg":
+        ordered.writeTo(name).append()
+    else:
+        ordered.write.insertInto(name)
+
+
+def _provider(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Provider").collect()
+    return rows[0]["data_type"].lower() if rows else "parquet"
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

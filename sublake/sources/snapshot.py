@@ -202,3 +202,45 @@ class SnapshotTable:
                 if loc and loc.startswith(data_root) and fs.exists(self.spark, loc):
                     fs.delete(self.spark, loc)
         return expired
+
+
+class DeltaSnapshotTable:
+    """The same snapshot interface over a Delta table, for sessions with Delta.
+
+    Overwrites replace the table (gold passes ``overwrite_schema``); history
+    and retention use Delta's own commit log. The Delta connector is not
+    installed in this build's test environment, so this class is not
+    exercised by the tests.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = partition_by
+
+    def overwrite(self, df: DataFrame, run: Run, operation: str = "OVERWRITE", **_: object) -> bool:
+        writer = df.write.format("delta").mode("overwrite")
+        if operation == "OVERWRITE_SCHEMA":
+            writer = writer.option("overwriteSchema", "true")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.option("userMetadata", f"run_id={run.run_id}").save(self.path)
+        return True
+
+    def read(self, as_of: datetime | None = None) -> DataFrame:
+        reader = self.spark.read.format("delta")
+        if as_of is not None:
+            reader = reader.option("timestampAsOf", as_of.strftime("%Y-%m-%d %H:%M:%S"))
+        return reader.load(self.path)
+
+    def history(self) -> DataFrame:
+        return self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}`").select(
+            F.col("version").alias("run_id"),
+            F.col("timestamp").alias("committed_at"),
+            "operation",
+            F.col("operationMetrics").getItem("numOutputRows").cast("long").alias("num_rows"),
+        )
+
+    def expire(self, as_of: datetime, retain_hours: int = 168, dry_run: bool = False) -> DataFrame:
+        dry = " DRY RUN" if dry_run else ""
+        return self.spark.sql(f"VACUUM delta.`{self.path}` RETAIN {retain_hours} HOURS{dry}")

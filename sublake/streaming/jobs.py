@@ -53,6 +53,23 @@ def topic_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     )
 
 
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """The topic read from Kafka, with the same columns as ``topic_stream``.
+
+    Needs Spark's Kafka connector, which this build's test environment
+    lacks, so it is not exercised by the tests.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+        .select("partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+                "timestampType", "topic", "key", "value")
+    )
+
+
 def table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A Parquet table as a stream, file by file."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(
