@@ -94,12 +94,6 @@ def register_sla_function(spark: SparkSession, name: str = SQL_FUNCTION_NAME) ->
     return name
 
 
-def catalog_frame(spark: SparkSession):
-    """The catalog as a small DataFrame: plan, price, sla."""
-    rows = [(p, Decimal(pr), t) for p, pr, t in PLAN_CATALOG]
-    return spark.createDataFrame(rows, "plan string, price decimal(4,2), sla string")
-
-
 def sql_price_case(col: str) -> str:
     """The price rule as a portable SQL CASE expression."""
     branches = " ".join(f"WHEN {col} = {_quote(p)} THEN {pr}" for p, pr, _ in PLAN_CATALOG)

@@ -163,25 +163,35 @@ def _history_rows(raw: DataFrame) -> DataFrame:
 
 
 def status_history_intervals(raw: DataFrame, chunks: int | None = None) -> DataFrame:
-    """Validity intervals of each subscription's status, one per unchanged run."""
-    rows = _history_rows(raw)
+    """Validity intervals of each subscription's status, one per unchanged run.
+
+    One ordered scan gives each row its previous status, the next row's
+    event time and its position in the subscription. Run starts, plus one
+    end marker per subscription, are then scanned again (usually far fewer
+    rows): each start's interval ends at the next start, or at the marker.
+    """
+    rows = _history_rows(raw).withColumn("_one", F.lit(1))
     order = ["_event", "_landed", "status"]
-    first = scan_by_key(rows, "_key", order, prev_cols=("status",), chunks=chunks)
-    starts = first.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | ~F.col("_prev").getField("status").eqNullSafe(F.col("status")), 1
-        ).otherwise(0),
-    ).drop("_prev", "_next")
-    runs = scan_by_key(starts, "_key", order, next_cols=("_event",), running_sums=("_start",), chunks=chunks)
-    ord_struct = F.struct(*[F.col(c) for c in order])
-    g = runs.groupBy("_key", "_run__start").agg(
-        F.min_by("status", ord_struct).alias("status"),
-        F.min("_event").alias("valid_from"),
-        F.max_by(F.col("_next").getField("_event"), ord_struct).alias("valid_to"),
-        F.count(F.lit(1)).alias("records"),
+    scanned = scan_by_key(rows, "_key", order, prev_cols=("status",), next_cols=("_event",),
+                          running_sums=("_one",), chunks=chunks)
+    is_start = F.col("_prev").isNull() | ~F.col("_prev").getField("status").eqNullSafe(F.col("status"))
+    starts = scanned.where(is_start).select(
+        "_key", F.col("_run__one").alias("_idx"), "status", "_event", F.lit(False).alias("_end")
+    )
+    ends = scanned.where(F.col("_next").isNull()).select(
+        "_key", (F.col("_run__one") + 1).alias("_idx"), F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("timestamp").alias("_event"), F.lit(True).alias("_end"),
+    )
+    bounds = scan_by_key(starts.unionByName(ends), "_key", ["_idx"], next_cols=("_idx", "_event", "_end"),
+                         chunks=chunks)
+    nxt = F.col("_next")
+    return bounds.where(~F.col("_end")).select(
+        F.col("_key").alias("uid"),
+        "status",
+        F.col("_event").alias("valid_from"),
+        F.when(~nxt.getField("_end"), nxt.getField("_event")).alias("valid_to"),
+        (nxt.getField("_idx") - F.col("_idx")).cast("long").alias("records"),
     )
-    return g.select(F.col("_key").alias("uid"), "status", "valid_from", "valid_to", "records")
 
 
 def status_transition_matrix(raw: DataFrame, chunks: int | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ a hot key is cut into contiguous chunks spread over many tasks. Each
 chunk is scanned with a window over (chunk, key); a small per-chunk
 summary, windowed over the chunks of a key, then supplies the row just
 before and just after each chunk and the running totals of earlier
-chunks. The result equals a single ordered scan of each key.
+chunks. The result equals a single ordered scan of each key. The chunked
+rows are checkpointed once, so both branches see the same chunk ids.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sublake.session import ensure_checkpoint_dir
+
 
 def _chunks(df: DataFrame, chunks: int | None) -> int:
     if chunks:
@@ -43,7 +46,13 @@ def scan_by_key(
     n = _chunks(df, chunks)
     sort_cols: list[Column] = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
     ord_struct = F.struct(*[F.col(c) for c in order])
-    chunked = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample of the input, which depends on the order
+    # rows arrive in; the chunked rows feed two branches (the row windows and
+    # the chunk summary), so they are checkpointed once to give both branches
+    # the same chunk ids. The checkpoint lives in the shared checkpoint folder,
+    # so a lost executor does not force the range split to be redone.
+    ensure_checkpoint_dir(df.sparkSession)
+    chunked = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
 
     w = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     w_all = Window.partitionBy("_pid", key)

@@ -38,15 +38,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a file this library wrote into its final place."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def delete(spark: SparkSession, path: str) -> bool:
     """Remove a folder this library wrote (callers check that it did)."""
     fs, p = _fs(spark, path)

@@ -51,8 +51,9 @@ def test_summary_reads_only_needed_columns(spark, small):
 def test_ordered_scans_use_range_chunks(spark, small):
     raw = spark.read.parquet(f"{small}/raw_subscriptions.parquet")
     p = plan_of(current.status_history_intervals(raw))
-    assert "rangepartitioning" in p
-    # Row windows run per (chunk, key); only the small per-chunk summary is keyed by subscription.
+    # The range split runs once, into a checkpoint; row windows then run per
+    # (chunk, key), and only the small per-chunk summary is keyed by subscription.
+    assert "Scan ExistingRDD" in p and "_pid" in p
     assert re.search(r"hashpartitioning\(_pid#\d+, _key#\d+", p)
 
 
