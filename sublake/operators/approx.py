@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sublake.functions.text import subscription_key
+from sublake.session import ensure_checkpoint_dir
 from sublake.functions.times import updated_at_value
 from sublake.operators.current import tenures
 
@@ -73,7 +74,10 @@ def approx_heavy_hitter_uids(raw: DataFrame, k: int = HEAVY_HITTER_COUNTERS) ->
     every subscription with 1% and none below 0.5%.
     """
     keys = raw.select(subscription_key("uid").alias("_k"))
-    partial = keys.mapInPandas(_misra_gries(k), "_k string, _c long")
+    # The per-task summaries (at most k + 1 rows per task) feed the row total,
+    # the merge and the cut; they are checkpointed so all three read one pass.
+    ensure_checkpoint_dir(raw.sparkSession)
+    partial = keys.mapInPandas(_misra_gries(k), "_k string, _c long").checkpoint()
     n = partial.where(F.col("_k").isNull()).agg(F.sum("_c")).scalar()
     merged = partial.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_c").alias("_c"))
     cut = merged.orderBy(F.col("_c").desc()).limit(k + 1).agg(
