@@ -76,29 +76,39 @@ def _hour_writer(root: str, batch_name: str):
     return write
 
 
+# Most lines one landed file holds; a busier hour is spread over more files.
+LINES_PER_FILE = 1_000_000
+
+
 def land_batch(
     spark: SparkSession,
     messages: DataFrame,
     root: str,
     batch_name: str,
-    files_per_hour: int = 1,
+    lines_per_file: int = LINES_PER_FILE,
 ) -> DataFrame:
     """Write one batch of messages into hour folders; return (folder, lines).
 
-    Rows are hash-partitioned by (hour, slot) and sorted, so each output
-    file is written by exactly one task, straight to its final name:
-    ``<root>/<hour>/part-<batch>-<slot>.json``. A retried task or a
-    replayed batch rewrites the same files. ``files_per_hour`` spreads a
-    busy hour over several files (by offset), so no single task writes a
-    whole hour of a large topic.
+    Each hour gets ceil(messages / lines_per_file) files, from a count per
+    hour that reads only the timestamp column; messages go to a file by
+    offset. Rows are hash-partitioned by (hour, slot) and sorted, so each
+    file is written by exactly one task, straight to its final name
+    ``<root>/<hour>/part-<batch>-<slot>.json``: a busy hour is written by
+    several tasks, and a retried task or a replayed batch rewrites the
+    same files.
     """
     root = fs.qualify(spark, root.rstrip("/"))
-    staged = messages.where(~is_empty_text(message_text("value"))).select(
-        sao_paulo_hour(as_utc_instant("timestamp")).alias("hour"),
-        F.pmod(F.col("offset"), F.lit(files_per_hour)).cast("int").alias("slot"),
-        "partition",
-        "offset",
-        "value",
+    hour = sao_paulo_hour(as_utc_instant("timestamp"))
+    # One row per hour of the batch: bounded by the batch's time span.
+    slots = messages.select(hour.alias("hour")).groupBy("hour").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(lines_per_file))).cast("int").alias("_slots")
+    )
+    staged = (
+        messages.where(~is_empty_text(message_text("value")))
+        .select(hour.alias("hour"), "partition", "offset", "value")
+        .join(F.broadcast(slots), "hour")
+        .select("hour", F.pmod(F.col("offset"), F.col("_slots")).cast("int").alias("slot"),
+                "partition", "offset", "value")
     )
     ordered = staged.repartition("hour", "slot").sortWithinPartitions("hour", "slot", "partition", "offset")
     written = ordered.mapInPandas(_hour_writer(root, batch_name), "folder string, lines long")
@@ -106,7 +116,7 @@ def land_batch(
     return spark.createDataFrame(rows, "folder string, lines bigint")
 
 
-def land_messages(spark: SparkSession, topic: DataFrame, root: str, files_per_hour: int = 1) -> DataFrame:
+def land_messages(spark: SparkSession, topic: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
     """Land every message after the ledger's last offsets; record the new ones.
 
     Returns (folder, lines) for this run; a rerun over offsets already
@@ -124,7 +134,7 @@ def land_messages(spark: SparkSession, topic: DataFrame, root: str, files_per_ho
     marks_rows = marks.collect()
     if not marks_rows:
         return spark.createDataFrame([], "folder string, lines bigint")
-    result = land_batch(spark, new, root, f"b{batch:06d}", files_per_hour)
+    result = land_batch(spark, new, root, f"b{batch:06d}", lines_per_file)
     spark.createDataFrame(
         [(batch, r["partition"], r["last_offset"], r["messages"]) for r in marks_rows], LEDGER_DDL
     ).coalesce(1).write.mode("append").parquet(_ledger_path(root))

@@ -195,6 +195,11 @@ def test_landing_is_exactly_once_and_unchanged(spark, small, scratch):
     second = land_messages(spark, topic, root)
     again = land_messages(spark, topic, root)
     assert again.count() == 0
+    # Small files force busy hours over several files; every line still lands once.
+    split_root = f"{scratch}/split"
+    land_messages(spark, topic, split_root, lines_per_file=2)
+    split = read_landed(spark, split_root).collect()
+    assert sorted(r["value"] for r in split) == sorted(r["value"] for r in read_landed(spark, root).collect())
     total = sum(r["lines"] for r in first.collect()) + sum(r["lines"] for r in second.collect())
     values = [bytes(r["value"]).decode("utf-8") for r in topic.select("value").collect()
               if bytes(r["value"]).decode("utf-8").strip(" \t\r\n")]
