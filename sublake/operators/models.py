@@ -138,6 +138,7 @@ def churn_model(
             scored = part if scored is None else scored.unionByName(part)
         auc = roc_auc(scored.select("label", vector_to_array("probability")[1].alias("score")))
     final = churn_learner().fit(train)
+    train.unpersist()
     model = PipelineModel(stages=[*encoder.stages, final])
     if model_path:
         model.write().overwrite().save(f"{model_path}/pipeline")
@@ -147,6 +148,7 @@ def churn_model(
             "overwrite"
         ).text(f"{model_path}/features")
     scores = final.transform(encoded).select("uid", vector_to_array("probability")[1].alias("churn_probability"))
+    feats.unpersist()
     return ChurnResult(scores=scores, cross_fitted_auc=auc, labelled=labelled, model_path=model_path)
 
 
@@ -162,6 +164,7 @@ def subscriber_segments(raw: DataFrame, k: int = 6, seed: int = 11) -> DataFrame
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20)
     model = Pipeline(stages=_encoder_stages(SEGMENT_FEATURES) + [assembler, scaler, km]).fit(feats)
+    feats.unpersist()
     out = model.transform(feats)
     return out.select(
         "uid",
