@@ -8,6 +8,8 @@ per batch; nothing is deduplicated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,48 @@ class ColumnMismatchError(ValueError):
     """A batch's columns do not match the table's by name."""
 
 
+def _by_name(df: DataFrame, name: str) -> DataFrame:
+    """The batch in the table's column order and types; mismatches raise."""
+    target = df.sparkSession.table(name).schema
+    have = {c.lower(): c for c in df.columns}
+    want = [f.name.lower() for f in target.fields]
+    if sorted(have) != sorted(want) or len(have) != len(df.columns):
+        raise ColumnMismatchError(
+            f"batch columns {sorted(df.columns)} do not match table {name} columns {[f.name for f in target.fields]}"
+        )
+    return df.select(*[F.col(have[f.name.lower()]).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def append_table_once(df: DataFrame, name: str, tag: str) -> bool:
+    """Append a batch to a Parquet table at most once per ``tag``.
+
+    The batch is written as one file, staged under the table's folder and
+    moved to ``part-<tag>.parquet`` only if no file of that name is there
+    yet, so repeating a tagged append (for example a replayed stream epoch)
+    adds nothing. Returns whether the batch was added.
+    """
+    from sublake.sources import fs
+
+    spark = df.sparkSession
+    ordered = _by_name(df, name)
+    location = table_location(spark, name)
+    final = f"{location.rstrip('/')}/part-{tag}.parquet"
+    if fs.exists(spark, final):
+        return False
+    staging = f"{location.rstrip('/')}/_staging/{tag}-{uuid.uuid4().hex[:8]}"
+    ordered.coalesce(1).write.parquet(staging)
+    files = fs.list_files(spark, staging)
+    moved = fs.move_if_absent(spark, files[0], final) if files else False
+    fs.delete(spark, staging)
+    spark.catalog.refreshTable(name)
+    return moved
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append a batch by column name, casting to the table's declared types.
 
@@ -47,14 +91,7 @@ def append_table(df: DataFrame, name: str) -> None:
     otherwise nothing is written.
     """
     spark = df.sparkSession
-    target = spark.table(name).schema
-    have = {c.lower(): c for c in df.columns}
-    want = [f.name.lower() for f in target.fields]
-    if sorted(have) != sorted(want) or len(have) != len(df.columns):
-        raise ColumnMismatchError(
-            f"batch columns {sorted(df.columns)} do not match table {name} columns {[f.name for f in target.fields]}"
-        )
-    ordered = df.select(*[F.col(have[f.name.lower()]).cast(f.dataType).alias(f.name) for f in target.fields])
+    ordered = _by_name(df, name)
     if _provider(spark, name) == "iceberg":
         ordered.writeTo(name).append()
     else:

@@ -38,6 +38,26 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def move_if_absent(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a file this library just wrote to ``dst`` unless ``dst`` exists.
+
+    Returns False when the destination was already there (the move of an
+    earlier attempt of the same write), True when the file was moved.
+    """
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return False
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+    return True
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files directly in a folder."""
+    return [f"{path.rstrip('/')}/{n}" for n, d in list_dir(spark, path) if not d and not n.startswith((".", "_"))]
+
+
 def delete(spark: SparkSession, path: str) -> bool:
     """Remove a folder this library wrote (callers check that it did)."""
     fs, p = _fs(spark, path)

@@ -31,7 +31,7 @@ from sublake.plans.append import cumulative_totals, ensure_append_tables, summar
 from sublake.plans.upsert import StateLayout, StateTable
 from sublake.schemas import RAW_FIELDS, TOPIC_SCHEMA
 from sublake.sources import fs
-from sublake.sources.catalog import append_table, create_table
+from sublake.sources.catalog import append_table_once, create_table
 from sublake.sources.landing import land_batch
 from sublake.sources.sink import encode_messages, read_published
 from sublake.sources.snapshot import Run, SnapshotTable
@@ -115,8 +115,9 @@ def stream_append_ingest(
 ):
     """Parse the topic and append raw rows and per-epoch summaries to tables.
 
-    An epoch is appended only if the ledger table does not list it yet;
-    the ledger row is written after both appends.
+    Each epoch adds one file to each table, named by the epoch and added
+    only if absent, so a replayed epoch adds nothing whichever step it
+    stopped at. The ledger of finished epochs lets a replay skip the work.
     """
     raw_name, summary_name = ensure_append_tables(spark, namespace, location)
     ledger = f"{namespace}.stream_batches"
@@ -128,8 +129,8 @@ def stream_append_ingest(
             return
         parsed = parse_messages(df, keep=()).persist()
         try:
-            append_table(parsed.select(*RAW_FIELDS), raw_name)
-            append_table(summary_batch(parsed), summary_name)
+            append_table_once(parsed.select(*RAW_FIELDS), raw_name, f"epoch-{epoch:010d}")
+            append_table_once(summary_batch(parsed), summary_name, f"epoch-{epoch:010d}")
         finally:
             parsed.unpersist()
         s.createDataFrame([(epoch, "append_ingest")], BATCH_LEDGER_DDL).write.insertInto(ledger)

@@ -235,3 +235,15 @@ def test_plan_state_summary_rolls_up_to_plan_summary(spark, small):
     joined = plans.join(states, plans["PLAN"].eqNullSafe(states["PLAN"]))
     assert joined.where(F.col("n") != F.col("s")).count() == 0
     assert joined.count() == plans.count()
+
+
+def test_tagged_append_adds_a_batch_once(spark, small, scratch):
+    from sublake.sources.catalog import append_table_once
+
+    raw = spark.read.parquet(f"{small}/raw_subscriptions.parquet").select(*RAW_FIELDS)
+    create_namespace(spark, "tagged_append_ns", f"{scratch}/t")
+    create_table(spark, "tagged_append_ns.raw", RAW_DDL)
+    assert append_table_once(raw, "tagged_append_ns.raw", "epoch-1")
+    assert not append_table_once(raw, "tagged_append_ns.raw", "epoch-1")
+    assert append_table_once(raw.limit(5), "tagged_append_ns.raw", "epoch-2")
+    assert spark.table("tagged_append_ns.raw").count() == raw.count() + 5
