@@ -180,30 +180,37 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_tier_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per state code, records and share of each service tier."""
     return summaries.state_tier_mix(_raw(spark, root))
 
 
 def status_payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct subscriptions per status, payment method and payment term."""
     return summaries.status_payment_breakdown(_raw(spark, root))
 
 
 def distinct_subscribers_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscriptions and records that ever had each plan value."""
     return summaries.distinct_subscribers_by_plan(_raw(spark, root))
 
 
 def top_states_per_plan(spark: SparkSession, root: str) -> DataFrame:
+    """For each catalog plan, the three states with the most records, ties kept."""
     return summaries.top_states_per_plan(_raw(spark, root))
 
 
 def hourly_plan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per São Paulo event hour and plan: the series behind hourly dashboards."""
     return summaries.hourly_plan_counts(_raw(spark, root))
 
 
 def plan_mix_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly plan shares and their change from the previous week."""
     return summaries.plan_mix_drift(_raw(spark, root))
 
 
 def daily_active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscriptions active on each day, per tier and overall."""
     return summaries.daily_active_subscriptions(_raw(spark, root))
 
 
@@ -220,30 +227,37 @@ def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_plan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plan values outside the catalog, with counts and the catalog plan each nearly matches."""
     return quality.unknown_plan_report(_raw(spark, root))
 
 
 def field_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks, distinct values and lengths of each raw field."""
     return quality.field_quality_profile(_raw(spark, root))
 
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows delivered more than once into the same file, with their copy counts."""
     return quality.exact_duplicate_rows(_raw(spark, root))
 
 
 def id_collision_report(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric ids shared by several distinct subscriptions."""
     return quality.id_collision_report(_raw(spark, root))
 
 
 def hot_subscription_report(spark: SparkSession, root: str) -> DataFrame:
+    """The subscriptions with the most raw records (rank at most 10, ties kept)."""
     return quality.hot_subscription_report(_raw(spark, root))
 
 
 def address_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per state code, how often the address ends with the same state."""
     return quality.address_state_mismatch(_raw(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing folder, records that landed after (or before) their event hour, and how late."""
     return quality.late_arrivals(_raw(spark, root))
 
 
@@ -262,54 +276,67 @@ def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_subscription_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current record of every subscription."""
     return current.latest_subscription_state(_raw(spark, root))
 
 
 def age_band_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Current subscriptions per plan and subscriber age band."""
     return current.age_band_by_plan(_raw(spark, root))
 
 
 def gender_plan_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Gender mix of current subscriptions within each plan."""
     return current.gender_plan_mix(_raw(spark, root))
 
 
 def tenure_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Days from creation to the latest update of current subscriptions, per plan."""
     return current.tenure_by_plan(_raw(spark, root))
 
 
 def revenue_by_plan_state(spark: SparkSession, root: str) -> DataFrame:
+    """List price of currently active subscriptions per plan and state."""
     return current.revenue_by_plan_state(_raw(spark, root))
 
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions of each creation-month cohort still active in each later month."""
     return current.signup_cohorts(_raw(spark, root))
 
 
 def status_history_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscription's status history as validity intervals."""
     return current.status_history_intervals(_raw(spark, root))
 
 
 def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and probabilities of status changes between consecutive updates."""
     return current.status_transition_matrix(_raw(spark, root))
 
 
 def status_steady_state(spark: SparkSession, root: str) -> DataFrame:
+    """Long-run share of subscriptions in each status, from the transition chain."""
     return current.stationary_distribution(current.status_transition_matrix(_raw(spark, root)))
 
 
 def approx_distinct_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct subscriptions per plan and per day (within 10%)."""
     return approx.approx_distinct_subscribers(_raw(spark, root))
 
 
 def approx_heavy_hitter_uids(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions holding at least 1% of records, from bounded-memory summaries."""
     return approx.approx_heavy_hitter_uids(_raw(spark, root))
 
 
 def approx_tenure_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile tenure per current plan (1% rank error)."""
     return approx.approx_tenure_quantiles(_raw(spark, root))
 
 
 def subscriber_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions of the same person (shared name and birth date), as clusters."""
     return identity.subscriber_identity_clusters(_raw(spark, root))
 
 
@@ -321,14 +348,17 @@ def churn_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriber_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural segments of current subscriptions (k-means)."""
     return models.subscriber_segments(_raw(spark, root))
 
 
 def volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hours whose volume departs sharply from the previous week's."""
     return timeseries.volume_anomalies(_raw(spark, root))
 
 
 def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next day's hourly record volume, from the weekly pattern of recent weeks."""
     return timeseries.volume_forecast(_raw(spark, root))
 
 
@@ -336,18 +366,22 @@ def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged run of every snapshot table, newest first."""
     return runlog.table_history(_log(spark, root))
 
 
 def snapshot_read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The run a reader of each snapshot table sees."""
     return runlog.snapshot_read_latest(_log(spark, root))
 
 
 def run_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot table: failed runs, repeated log rows, backward clocks, row counts."""
     return runlog.run_health_report(_log(spark, root))
 
 
 def schema_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Runs at which a snapshot table's schema changed, with the columns affected."""
     return runlog.schema_change_log(_log(spark, root))
 
 
@@ -361,22 +395,27 @@ def gold_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_raw_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty topic message parsed with the fixed raw schema."""
     return topic_ops.parse_raw_json(_topic(spark, root))
 
 
 def json_line_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that are empty, not JSON, or drift from the field names."""
     return topic_ops.json_line_diagnostics(_topic(spark, root))
 
 
 def retry_duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Message values published more than once: producer retries."""
     return topic_ops.retry_duplicate_messages(_topic(spark, root))
 
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in each topic partition's offsets."""
     return topic_ops.offset_gap_report(_topic(spark, root))
 
 
 def message_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the delay between a record's update time and its topic timestamp."""
     return topic_ops.message_lag_profile(_topic(spark, root))
 
 
@@ -501,12 +540,14 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_hour_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topic into hour folders as a restartable stream."""
     work, ckpt = _stream_dirs(spark, "stream-landing")
     use_utc(spark)
     return streams.stream_hour_landing(spark, f"{root.rstrip('/')}/topic_messages.parquet", f"{work}/raw", ckpt)
 
 
 def stream_append_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the topic as a stream and append raw rows and summaries exactly once."""
     work, ckpt = _stream_dirs(spark, "stream-append")
     use_utc(spark)
     return streams.stream_append_ingest(
@@ -515,6 +556,7 @@ def stream_append_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_event_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish raw records as messages as a restartable stream."""
     work, ckpt = _stream_dirs(spark, "stream-publish")
     schema = _raw(spark, root).schema
     return streams.stream_event_publish(
@@ -523,12 +565,14 @@ def stream_event_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_plan_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Live per-plan counts with price and tier, kept in checkpointed stream state."""
     work, ckpt = _stream_dirs(spark, "stream-plans")
     use_utc(spark)
     return streams.stream_plan_summary(spark, f"{root.rstrip('/')}/topic_messages.parquet", f"{work}/summary", ckpt)
 
 
 def stream_hourly_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per one-hour event-time window, closed by a watermark."""
     work, ckpt = _stream_dirs(spark, "stream-windows")
     use_utc(spark)
     return streams.stream_hourly_window_counts(
@@ -537,12 +581,14 @@ def stream_hourly_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The topic without producer retries (identical bytes within ten minutes)."""
     work, ckpt = _stream_dirs(spark, "stream-dedup")
     use_utc(spark)
     return streams.stream_dedup_messages(spark, f"{root.rstrip('/')}/topic_messages.parquet", f"{work}/sink", ckpt)
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split the topic stream into parsed rows and quarantined messages."""
     work, ckpt = _stream_dirs(spark, "stream-quarantine")
     use_utc(spark)
     return streams.stream_quarantine(
@@ -551,6 +597,7 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_subscription_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current record of every subscription, maintained from the stream."""
     work, ckpt = _stream_dirs(spark, "stream-upsert")
     use_utc(spark)
     return streams.stream_subscription_upsert(
