@@ -25,12 +25,18 @@ SUMMARY_TABLE = "plan_state_summary"
 SUMMARY_DDL = "PLAN STRING, PRICE DECIMAL(4,2), SLA STRING, USER_AMOUNT BIGINT, STATE_UF STRING"
 
 
-def ensure_append_tables(spark: SparkSession, namespace: str, location: str | None = None) -> tuple[str, str]:
-    """Create the namespace and both tables if absent; return their names."""
+def ensure_append_tables(
+    spark: SparkSession, namespace: str, location: str | None = None, using: str = "parquet"
+) -> tuple[str, str]:
+    """Create the namespace and both tables if absent; return their names.
+
+    ``using="iceberg"`` creates Iceberg tables in a session with an Iceberg
+    catalog.
+    """
     create_namespace(spark, namespace, location)
     raw_name, summary_name = f"{namespace}.{RAW_TABLE}", f"{namespace}.{SUMMARY_TABLE}"
-    create_table(spark, raw_name, RAW_DDL)
-    create_table(spark, summary_name, SUMMARY_DDL)
+    create_table(spark, raw_name, RAW_DDL, using=using)
+    create_table(spark, summary_name, SUMMARY_DDL, using=using)
     return raw_name, summary_name
 
 
@@ -58,6 +64,7 @@ def run_append_pipeline(
     as_of: datetime,
     hours_back: int = 0,
     location: str | None = None,
+    using: str = "parquet",
 ) -> AppendResult:
     """Append one São Paulo hour's raw rows and its summary batch.
 
@@ -67,7 +74,7 @@ def run_append_pipeline(
     """
     folder = hour_folder(as_of, hours_back)
     hour = zone.read_hour(folder).select(*RAW_FIELDS)
-    raw_name, summary_name = ensure_append_tables(spark, namespace, location)
+    raw_name, summary_name = ensure_append_tables(spark, namespace, location, using)
     hour = hour.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_table(hour, raw_name)

@@ -20,7 +20,7 @@ from sublake.functions.catalog import plan_price, sla_tier
 from sublake.functions.times import hour_folder
 from sublake.operators.enrich import enrich_subscriptions, plan_facts, stamp_stage, with_date_partition
 from sublake.sources.raw import RawZone
-from sublake.sources.snapshot import Run, SnapshotTable
+from sublake.sources.snapshot import DeltaSnapshotTable, Run, SnapshotTable
 
 BRONZE_TABLE = "bronze/subscriptions"
 SILVER_TABLE = "silver/subscriptions"
@@ -34,12 +34,14 @@ class SnapshotTables:
     gold: SnapshotTable
 
 
-def snapshot_tables(spark: SparkSession, lake_root: str) -> SnapshotTables:
+def snapshot_tables(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> SnapshotTables:
+    """The three stage tables under a lake root; ``fmt="delta"`` uses Delta tables."""
     root = lake_root.rstrip("/")
+    table = DeltaSnapshotTable if fmt == "delta" else SnapshotTable
     return SnapshotTables(
-        bronze=SnapshotTable(spark, f"{root}/{BRONZE_TABLE}"),
-        silver=SnapshotTable(spark, f"{root}/{SILVER_TABLE}"),
-        gold=SnapshotTable(spark, f"{root}/{GOLD_TABLE}", partition_by=("DATE",)),
+        bronze=table(spark, f"{root}/{BRONZE_TABLE}"),
+        silver=table(spark, f"{root}/{SILVER_TABLE}"),
+        gold=table(spark, f"{root}/{GOLD_TABLE}", partition_by=("DATE",)),
     )
 
 
@@ -95,6 +97,7 @@ def run_snapshot_pipeline(
     run: Run,
     hours_back: int = 0,
     retain_hours: int = 168,
+    fmt: str = "parquet",
 ) -> SnapshotResult:
     """Refresh bronze, silver and gold from one São Paulo hour of raw data.
 
@@ -103,7 +106,7 @@ def run_snapshot_pipeline(
     """
     folder = hour_folder(run.as_of, hours_back)
     hour = zone.read_hour(folder)
-    tables = snapshot_tables(spark, lake_root)
+    tables = snapshot_tables(spark, lake_root, fmt)
     tb, ts, tg = stage_times(run)
 
     wrote = tables.bronze.overwrite(stamp_stage(hour, "bronze", tb), run)

@@ -44,8 +44,15 @@ def _source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def topic_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The topic as a stream of (partition, offset, timestamp, ..., value) rows."""
+def topic_stream(spark: SparkSession, path: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
+    """The topic as a stream of (partition, offset, timestamp, ..., value) rows.
+
+    ``path`` is a Parquet folder or file of topic rows, or an already built
+    streaming DataFrame with the same columns (for example
+    ``kafka_topic_stream``).
+    """
+    if isinstance(path, DataFrame):
+        return path
     return (
         spark.readStream.schema(TOPIC_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
