@@ -5,10 +5,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sublake.session import ship_library
+
 # Characters that count as blank padding in raw values: space, tab, CR,
 # LF and the no-break space U+00A0.
 BLANK_CLASS = "[ \\t\\r\\n\\u00A0]"
@@ -60,6 +62,9 @@ def nfc(value: Column | str) -> Column:
 
     Spark SQL has no built-in for it; the UDF sees one column only.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_library(active)
     return F.pandas_udf(_nfc, StringType())(_col(value))
 
 

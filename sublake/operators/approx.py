@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sublake.functions.text import subscription_key
 from sublake.functions.times import updated_at_value
 from sublake.operators.current import tenures
-from sublake.session import ensure_checkpoint_dir
+from sublake.session import ensure_checkpoint_dir, ship_library
 
 # Relative standard deviation of the distinct-count sketch. At 1% the
 # stated 10% bound sits at ten standard deviations.
@@ -77,6 +77,7 @@ def approx_heavy_hitter_uids(raw: DataFrame, k: int = HEAVY_HITTER_COUNTERS) ->
     # The per-task summaries (at most k + 1 rows per task) feed the row total,
     # the merge and the cut; they are checkpointed so all three read one pass.
     ensure_checkpoint_dir(raw.sparkSession)
+    ship_library(raw.sparkSession)
     partial = keys.mapInPandas(_misra_gries(k), "_k string, _c long").checkpoint()
     n = partial.where(F.col("_k").isNull()).agg(F.sum("_c")).scalar()
     merged = partial.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_c").alias("_c"))

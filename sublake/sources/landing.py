@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sublake.functions.messages import is_empty_text, message_text
 from sublake.functions.times import as_utc_instant, sao_paulo_hour
+from sublake.session import ship_library
 from sublake.sources import fs
 
 LEDGER = "_landing/offsets"
@@ -98,6 +99,7 @@ def land_batch(
     same files.
     """
     root = fs.qualify(spark, root.rstrip("/"))
+    ship_library(spark)
     hour = sao_paulo_hour(as_utc_instant("timestamp"))
     # One row per hour of the batch: bounded by the batch's time span.
     slots = messages.select(hour.alias("hour")).groupBy("hour").agg(

@@ -30,6 +30,7 @@ from sublake.functions.times import as_utc_instant, epoch_millis_value
 from sublake.plans.append import cumulative_totals, ensure_append_tables, summary_batch
 from sublake.plans.upsert import StateLayout, StateTable
 from sublake.schemas import RAW_FIELDS, TOPIC_SCHEMA
+from sublake.session import ship_library
 from sublake.sources import fs
 from sublake.sources.catalog import append_table_once, create_table
 from sublake.sources.landing import land_batch
@@ -273,6 +274,7 @@ def stream_dedup_messages(
     decision records to an exactly-once file sink; the result takes each
     message's latest decision and keeps the kept ones.
     """
+    ship_library(spark)
     msgs = topic_stream(spark, topic_path)
     msgs = msgs.where(~is_empty_text(message_text("value"))).select(
         "partition", "offset", as_utc_instant("timestamp").alias("timestamp"),
