@@ -247,3 +247,25 @@ def test_tagged_append_adds_a_batch_once(spark, small, scratch):
     assert not append_table_once(raw, "tagged_append_ns.raw", "epoch-1")
     assert append_table_once(raw.limit(5), "tagged_append_ns.raw", "epoch-2")
     assert spark.table("tagged_append_ns.raw").count() == raw.count() + 5
+
+
+def test_backfill_over_json_folders_with_empty_and_missing_hours(spark, medium, scratch):
+    raw = spark.read.parquet(f"{medium}/raw_subscriptions.parquet")
+    hours = ["2018/11/23/10", "2018/11/23/12"]
+    land_json_zone(raw, f"{scratch}/raw", hours)
+    spark.createDataFrame([], "value string").write.text(f"{scratch}/raw/2018/11/23/11")
+    zone = JsonRawZone(spark, f"{scratch}/raw")
+    res = hour_backfill(spark, zone, f"{scratch}/lake", "json_backfill_ns", "2018/11/23/09", "2018/11/23/12",
+                        location=f"{scratch}/ns")
+    report = {r["folder"]: (r["rows"], r["present"]) for r in res.report.collect()}
+    n = {h: raw.where(F.col("landing_hour") == h).count() for h in hours}
+    assert report == {
+        "2018/11/23/09": (0, False),
+        "2018/11/23/10": (n[hours[0]], True),
+        "2018/11/23/11": (0, True),
+        "2018/11/23/12": (n[hours[1]], True),
+    }
+    tables = snapshot_tables(spark, f"{scratch}/lake")
+    assert [r["run_id"] for r in tables.gold.history().collect()] == [3, 2, 1]
+    assert {r["PLAN"]: r["USER_AMOUNT"] for r in tables.gold.read().collect()} == expected_gold(raw, hours[1])
+    assert spark.table("json_backfill_ns.raw_subscriptions").count() == sum(n.values())
