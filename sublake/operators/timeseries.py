@@ -1,17 +1,17 @@
 """Hourly volume series: anomaly flags and a next-day forecast.
 
-Counts per hour are a hash aggregation over the records. The series
-itself has one row per hour of the covered span (a few thousand for six
-months), independent of the record volume, so the trailing-week windows
-over it run in one small task.
+Counts per hour are a hash aggregation over the records. The series has
+one row per hour of the covered span, independent of the record volume;
+trailing-week statistics come from prefix sums over it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sublake.functions.times import updated_at_value
+from sublake.operators.sequence import scan_by_key
 
 WEEK_HOURS = 168
 
@@ -35,21 +35,42 @@ def hourly_series(raw: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(raw: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Hours whose volume departs from the previous week's hourly volume."""
-    s = hourly_series(raw)
-    w = Window.orderBy("hour_start")
-    prior = w.rowsBetween(-WEEK_HOURS, -1)
-    s = s.select(
-        "hour_start",
-        "records",
-        F.row_number().over(w).alias("_i"),
-        F.avg("records").over(prior).alias("baseline_mean"),
-        F.stddev_pop("records").over(prior).alias("baseline_sd"),
-    ).where(F.col("_i") > WEEK_HOURS)
-    dev = F.col("records") - F.col("baseline_mean")
-    flagged = F.when(F.col("baseline_sd") == 0, dev != 0).otherwise(F.abs(dev) > threshold * F.col("baseline_sd"))
-    z = F.when(F.col("baseline_sd") != 0, dev / F.col("baseline_sd"))
-    return s.where(flagged).select("hour_start", "records", "baseline_mean", "baseline_sd", z.alias("z"))
+    """Hours whose volume departs from the previous week's hourly volume.
+
+    Trailing-week sums come from prefix sums of the counts and of their
+    squares (a range-chunked ordered scan, so no single task holds the
+    series), joined back at one hour and 169 hours earlier. The sums are
+    exact integers, so a zero spread is detected exactly.
+    """
+    s = hourly_series(raw).select(
+        "hour_start", "records", (F.col("records") * F.col("records")).alias("_sq"),
+        F.lit(1).alias("_one"), F.lit(0).alias("_series"),
+    )
+    p = scan_by_key(s, "_series", ["hour_start"], running_sums=("records", "_sq", "_one"))
+    pre = p.select(F.col("hour_start").alias("_h"), F.col("_run_records").alias("_s1"), F.col("_run__sq").alias("_s2"))
+    cur = p.select("hour_start", "records", F.col("_run__one").alias("_i")).where(F.col("_i") > WEEK_HOURS)
+    hour = F.make_dt_interval(F.lit(0), F.lit(1))
+    upto = pre.select((F.col("_h") + hour).alias("hour_start"), F.col("_s1").alias("_a1"), F.col("_s2").alias("_a2"))
+    before = pre.select(
+        (F.col("_h") + F.make_dt_interval(F.lit(0), F.lit(WEEK_HOURS + 1))).alias("hour_start"),
+        F.col("_s1").alias("_b1"), F.col("_s2").alias("_b2"),
+    )
+    w = cur.join(upto, "hour_start").join(before, "hour_start", "left").select(
+        "hour_start", "records",
+        (F.col("_a1") - F.coalesce("_b1", F.lit(0))).alias("_w1"),
+        (F.col("_a2") - F.coalesce("_b2", F.lit(0))).alias("_w2"),
+    )
+    n = WEEK_HOURS
+    spread = F.col("_w2") * n - F.col("_w1") * F.col("_w1")
+    mean = F.col("_w1") / F.lit(float(n))
+    sd = F.sqrt(spread.cast("double")) / F.lit(float(n))
+    dev = F.col("records") - mean
+    flagged = F.when(spread == 0, F.col("records") * n != F.col("_w1")).otherwise(F.abs(dev) > threshold * sd)
+    z = F.when(spread != 0, dev / sd)
+    return w.where(flagged).select(
+        "hour_start", "records", mean.alias("baseline_mean"),
+        F.when(spread == 0, F.lit(0.0)).otherwise(sd).alias("baseline_sd"), z.alias("z"),
+    )
 
 
 def volume_forecast(raw: DataFrame, weeks: int = 4) -> DataFrame:
