@@ -46,13 +46,17 @@ def feature_frame(raw: DataFrame) -> DataFrame:
 
 
 def _encoder_stages(categorical: tuple[str, ...]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    """One indexer for all columns (a single pass) and a one-hot encoder."""
+    idx = StringIndexer(
+        inputCols=list(categorical), outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     ohe = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
         handleInvalid="keep",
     )
-    return idx + [ohe]
+    return [idx, ohe]
 
 
 def churn_encoder() -> Pipeline:
