@@ -206,3 +206,29 @@ def test_stream_window_counts_are_bounded(spark, small, scratch, topic_files):
         assert (r["window_end"] - r["window_start"]).total_seconds() == 3600
     parsed = jobs.parse_raw_json(spark, small).where(F.col("updatedAt").rlike("^[0-9]{13}$")).count()
     assert sum(r["messages"] for r in got) <= parsed
+
+
+def test_streams_on_odd_messages(spark, data_dir, scratch):
+    """The dirtiest topic copy: quarantine and live counts after a restart."""
+    root = f"{data_dir}/odd"
+    if not os.path.isdir(root):
+        pytest.skip("no odd-rows copy of the tables")
+    topic = f"{scratch}/topic"
+    parts = split_table(spark, f"{root}/topic_messages.parquet", topic)
+
+    def quarantine():
+        return streams.stream_quarantine(spark, topic, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/ckpt-q")
+
+    got = twice(quarantine, parts, topic)
+    msgs = pd.read_parquet(f"{root}/topic_messages.parquet")
+    appended = spark.read.parquet(f"{scratch}/raw").count()
+    assert appended + got.count() == len(msgs)
+    assert {r["reason"] for r in got.collect()} <= {"empty", "not_json", "mistyped_id"}
+
+    def plans():
+        return streams.stream_plan_summary(spark, topic, f"{scratch}/summary", f"{scratch}/ckpt-p")
+
+    summary = plans()
+    parsed = jobs.parse_raw_json(spark, root)
+    expected = parsed.groupBy(F.col("plan").alias("PLAN")).agg(F.count("plan").alias("USER_AMOUNT")).toPandas()
+    assert_same(summary, expected, ["PLAN", "USER_AMOUNT"])
