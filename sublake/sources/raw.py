@@ -78,13 +78,21 @@ class TableRawZone:
             raise MissingHourError(f"raw hour {folder} has no landed rows")
         return self.table.where(F.col("landing_hour") == folder).select(*RAW_FIELDS)
 
+    def _in_hours(self, folders: list[str]):
+        # The range bound reaches the Parquet scan as min/max pruning even when
+        # the exact list is too long to be pushed down itself.
+        hour = F.col("landing_hour")
+        return hour.between(min(folders), max(folders)) & hour.isin(folders)
+
     def read_hours(self, folders: list[str]) -> DataFrame:
-        return self.table.where(F.col("landing_hour").isin(folders)).select(*RAW_FIELDS, "landing_hour")
+        return self.table.where(self._in_hours(folders)).select(*RAW_FIELDS, "landing_hour")
 
     def hour_rows(self, folders: list[str]) -> dict[str, int]:
         """Row count of each present folder among ``folders`` (one aggregation)."""
+        if not folders:
+            return {}
         counts = (
-            self.table.where(F.col("landing_hour").isin(folders))
+            self.table.where(self._in_hours(folders))
             .groupBy("landing_hour")
             .agg(F.count(F.lit(1)).alias("n"))
             .collect()
