@@ -58,8 +58,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def roots(data_dir: str) -> list[str]:
-    out = [f"{data_dir}/sf0.001"]
+# Jobs that read one landing hour; that hour has rows from sf0.01 up.
+HOURLY = {"scan_hour", "append_ingest", "snapshot_refresh"}
+
+
+def roots(data_dir: str, name: str = "") -> list[str]:
+    out = [f"{data_dir}/sf0.01" if name in HOURLY else f"{data_dir}/sf0.001"]
     if os.path.isdir(f"{data_dir}/odd"):
         out.append(f"{data_dir}/odd")
     return out
@@ -68,7 +72,7 @@ def roots(data_dir: str) -> list[str]:
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql(spark, data_dir, name):
     job, sql, cols = CASES[name]
-    for root in roots(data_dir):
+    for root in roots(data_dir, name):
         got = job(spark, root)
         expected = duck(root).execute(sql).df()
         assert_same(got, expected, cols)

@@ -35,8 +35,8 @@ def test_summary_has_one_hash_shuffle(spark, small):
     assert p2.count("Exchange hashpartitioning") == 1 and p2.count("Exchange rangepartitioning") == 1
 
 
-def test_hour_scan_pushes_filter_and_prunes_columns(spark, small):
-    p = plan_of(jobs.scan_hour(spark, small))
+def test_hour_scan_pushes_filter_and_prunes_columns(spark, medium):
+    p = plan_of(jobs.scan_hour(spark, medium))
     folder = hour_folder(jobs.AS_OF)
     assert f"PushedFilters: [IsNotNull(landing_hour), EqualTo(landing_hour,{folder})]" in p
     assert "landed_at" not in p.split("ReadSchema:")[1].split("\n")[0]
