@@ -133,6 +133,20 @@ def typed_event_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TYPED_EVENT_TIMES_SQL = r"""
+SELECT uid,
+       CASE WHEN regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(birth_date, '%Y-%m-%d') AS DATE) END AS birth_date,
+       CASE WHEN regexp_full_match(createdAt, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                 AND CAST(substr(createdAt, 12, 2) AS INTEGER) < 24
+            THEN TRY_CAST(replace(createdAt, 'T', ' ') AS TIMESTAMP) END AS created_at,
+       CASE WHEN regexp_full_match(updatedAt, '[0-9]{13}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000)
+            WHEN regexp_full_match(updatedAt, '[0-9]{10}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000000)
+       END AS updated_at
+FROM raw_subscriptions
+"""
+
+
 def stage_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first n raw rows by id, uid, updatedAt and source_file."""
     raw = _raw(spark, root).select("id", "uid", "updatedAt", "source_file", "plan")

@@ -48,6 +48,7 @@ CASES = {
     "append_ingest": (jobs.append_ingest, jobs.APPEND_INGEST_SQL, None),
     "cumulative_state_totals": (jobs.cumulative_state_totals, jobs.CUMULATIVE_STATE_TOTALS_SQL, None),
     "snapshot_refresh": (jobs.snapshot_refresh, jobs.SNAPSHOT_REFRESH_SQL, None),
+    "typed_event_times": (jobs.typed_event_times, jobs.TYPED_EVENT_TIMES_SQL, None),
 }
 
 
