@@ -151,6 +151,28 @@ def signup_cohorts(raw: DataFrame) -> DataFrame:
     return act.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "active")
 
 
+SIGNUP_COHORTS_SQL = r"""
+WITH r AS (
+  SELECT translate(uid, 'ABCDEF', 'abcdef') AS k,
+         CASE WHEN regexp_full_match(createdAt, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                   AND CAST(substr(createdAt, 12, 2) AS INTEGER) < 24
+              THEN TRY_CAST(replace(createdAt, 'T', ' ') AS TIMESTAMP) END AS c,
+         CASE WHEN regexp_full_match(updatedAt, '[0-9]{13}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000)
+              WHEN regexp_full_match(updatedAt, '[0-9]{10}') THEN make_timestamp(CAST(updatedAt AS BIGINT) * 1000000)
+         END AS t
+  FROM raw_subscriptions WHERE uid IS NOT NULL),
+cohort AS (SELECT k, CAST(date_trunc('month', MIN(c)) AS DATE) AS cohort_month FROM r GROUP BY k HAVING MIN(c) IS NOT NULL),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM cohort GROUP BY 1),
+act AS (SELECT DISTINCT k, CAST(date_trunc('month', t) AS DATE) AS m FROM r WHERE t IS NOT NULL)
+SELECT c.cohort_month,
+       CAST((year(a.m) * 12 + month(a.m)) - (year(c.cohort_month) * 12 + month(c.cohort_month)) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active
+FROM cohort c JOIN act a USING (k) JOIN sizes s USING (cohort_month)
+WHERE a.m >= c.cohort_month
+GROUP BY 1, 2, 3
+"""
+
+
 def _history_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows with a subscription and an event time, keyed and ordered."""
     d = raw.where(F.col("uid").isNotNull()).distinct()

@@ -250,6 +250,19 @@ def plan_mix_drift(raw: DataFrame) -> DataFrame:
     return joined.select("week_start", "plan", "records", "share", change.alias("share_change"))
 
 
+PLAN_MIX_DRIFT_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', t) AS DATE) AS week_start, plan, COUNT(*) AS records
+  FROM (SELECT {SQL_EVENT_TIME} AS t, plan FROM raw_subscriptions) WHERE t IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, records / SUM(records) OVER (PARTITION BY week_start) AS share FROM w),
+f AS (SELECT MIN(week_start) AS first_week FROM w)
+SELECT s.week_start, s.plan, s.records, s.share,
+       CASE WHEN s.week_start = f.first_week THEN NULL ELSE s.share - COALESCE(p.share, 0) END AS share_change
+FROM s CROSS JOIN f
+LEFT JOIN s p ON p.week_start = s.week_start - INTERVAL 7 DAY AND p.plan IS NOT DISTINCT FROM s.plan
+"""
+
+
 def daily_active_subscriptions(raw: DataFrame) -> DataFrame:
     """Distinct active subscriptions per UTC day, per tier and overall ('All').
 

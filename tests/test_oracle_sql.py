@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from sublake import jobs
-from sublake.operators import quality, runlog, summaries, topic
+from sublake.operators import current, quality, runlog, summaries, topic
 from tests.compare import assert_same
 
 TABLES = ("raw_subscriptions", "topic_messages", "run_log", "churn_labels")
@@ -49,6 +49,8 @@ CASES = {
     "cumulative_state_totals": (jobs.cumulative_state_totals, jobs.CUMULATIVE_STATE_TOTALS_SQL, None),
     "snapshot_refresh": (jobs.snapshot_refresh, jobs.SNAPSHOT_REFRESH_SQL, None),
     "typed_event_times": (jobs.typed_event_times, jobs.TYPED_EVENT_TIMES_SQL, None),
+    "plan_mix_drift": (jobs.plan_mix_drift, summaries.PLAN_MIX_DRIFT_SQL, None),
+    "signup_cohorts": (jobs.signup_cohorts, current.SIGNUP_COHORTS_SQL, None),
 }
 
 
