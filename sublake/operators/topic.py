@@ -74,7 +74,7 @@ SELECT (arg_min(struct_pack(p := "partition", o := "offset"), struct_pack(t := "
        COUNT(*) AS copies,
        CAST((epoch_us(MAX("timestamp")) - epoch_us(MIN("timestamp"))) / 1000 AS BIGINT) AS spread_ms
 FROM topic_messages
-WHERE NOT regexp_matches(CAST(value AS VARCHAR), '^[ \\t\\r\\n]*$')
+WHERE NOT regexp_matches(decode(value), '^[ \\t\\r\\n]*$')
 GROUP BY value HAVING COUNT(*) >= 2
 """
 
@@ -130,3 +130,15 @@ def message_lag_profile(topic: DataFrame) -> DataFrame:
         F.max("_lag").alias("max_lag_ms"),
         F.avg("_lag").alias("avg_lag_ms"),
     )
+
+
+MESSAGE_LAG_PROFILE_SQL = r"""
+WITH m AS (SELECT "timestamp" AS ts, decode(value) AS v FROM topic_messages),
+p AS (
+  SELECT ts, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN json_extract_string(v, '$.updatedAt') END AS u
+  FROM m WHERE NOT regexp_full_match(v, '[ \t\r\n]*'))
+SELECT CAST(ts AS DATE) AS day, COUNT(*) AS messages, COUNT(lag) AS with_lag,
+       MIN(lag) AS min_lag_ms, MAX(lag) AS max_lag_ms, AVG(lag) AS avg_lag_ms
+FROM (SELECT ts, CASE WHEN regexp_full_match(u, '[0-9]{13}') THEN epoch_ms(ts) - CAST(u AS BIGINT) END AS lag FROM p)
+GROUP BY 1
+"""

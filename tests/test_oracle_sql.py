@@ -51,6 +51,7 @@ CASES = {
     "typed_event_times": (jobs.typed_event_times, jobs.TYPED_EVENT_TIMES_SQL, None),
     "plan_mix_drift": (jobs.plan_mix_drift, summaries.PLAN_MIX_DRIFT_SQL, None),
     "signup_cohorts": (jobs.signup_cohorts, current.SIGNUP_COHORTS_SQL, None),
+    "message_lag_profile": (jobs.message_lag_profile, topic.MESSAGE_LAG_PROFILE_SQL, None),
 }
 
 
