@@ -142,3 +142,32 @@ SELECT CAST(ts AS DATE) AS day, COUNT(*) AS messages, COUNT(lag) AS with_lag,
 FROM (SELECT ts, CASE WHEN regexp_full_match(u, '[0-9]{13}') THEN epoch_ms(ts) - CAST(u AS BIGINT) END AS lag FROM p)
 GROUP BY 1
 """
+
+
+JSON_LINE_DIAGNOSTICS_SQL = r"""
+WITH m AS (SELECT "partition", "offset", decode(value) AS v FROM topic_messages),
+b AS (
+  SELECT "partition", "offset", v, regexp_full_match(v, '[ \t\r\n]*') AS empty,
+         CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS obj
+  FROM m),
+c AS (
+  SELECT "partition", "offset", empty, obj,
+         CASE WHEN obj THEN json_keys(v) END AS keys,
+         CASE WHEN obj THEN json_type(v, '$.id') END AS id_type
+  FROM b),
+e AS (
+  SELECT *, list_sort(list_distinct(list_filter(keys, lambda k: NOT list_contains(['address', 'birth_date', 'createdAt', 'gender', 'id', 'payment_method', 'payment_term', 'plan', 'state_UF', 'status', 'subscription_term', 'uid', 'updatedAt', 'user_name'], k)))) AS extra FROM c)
+SELECT "partition", "offset",
+       CASE WHEN empty THEN ['empty'] WHEN NOT obj THEN ['not_json']
+            ELSE list_filter([
+              CASE WHEN len(list_filter(extra, lambda k: list_contains(['address', 'birth_date', 'createdat', 'gender', 'id', 'payment_method', 'payment_term', 'plan', 'state_uf', 'status', 'subscription_term', 'uid', 'updatedat', 'user_name'], lower(k)))) > 0 THEN 'case_key' END,
+              CASE WHEN len(list_filter(extra, lambda k: NOT list_contains(['address', 'birth_date', 'createdat', 'gender', 'id', 'payment_method', 'payment_term', 'plan', 'state_uf', 'status', 'subscription_term', 'uid', 'updatedat', 'user_name'], lower(k)))) > 0 THEN 'unknown_key' END,
+              CASE WHEN id_type IS NOT NULL AND id_type <> 'NULL' AND id_type NOT IN ('BIGINT', 'UBIGINT') THEN 'mistyped_id' END
+            ], lambda x: x IS NOT NULL) END AS findings,
+       CASE WHEN empty OR NOT obj THEN CAST([] AS VARCHAR[]) ELSE extra END AS extra_keys
+FROM e
+WHERE empty OR NOT obj OR len(list_filter([
+              CASE WHEN len(extra) > 0 THEN 'k' END,
+              CASE WHEN id_type IS NOT NULL AND id_type <> 'NULL' AND id_type NOT IN ('BIGINT', 'UBIGINT') THEN 'i' END
+            ], lambda x: x IS NOT NULL)) > 0
+"""

@@ -52,6 +52,7 @@ CASES = {
     "plan_mix_drift": (jobs.plan_mix_drift, summaries.PLAN_MIX_DRIFT_SQL, None),
     "signup_cohorts": (jobs.signup_cohorts, current.SIGNUP_COHORTS_SQL, None),
     "message_lag_profile": (jobs.message_lag_profile, topic.MESSAGE_LAG_PROFILE_SQL, None),
+    "json_line_diagnostics": (jobs.json_line_diagnostics, topic.JSON_LINE_DIAGNOSTICS_SQL, None),
 }
 
 
