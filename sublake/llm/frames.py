@@ -43,3 +43,16 @@ def text_bytes(df: DataFrame, column: str = "text") -> int:
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus table under a root folder."""
     return spark.read.parquet(f"{root}/documents.parquet")
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join a wide table with a narrow one that is usually small.
+
+    ``right`` is a written table of keys and numbers. Up to a million rows of
+    it are broadcast, which leaves the wide side where it is; beyond that both
+    sides are shuffled.
+    """
+    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
