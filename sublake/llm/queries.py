@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sublake.llm.decontaminate import find_passages, hit_words, is_contaminated
 from sublake.llm.frames import documents
+from sublake.llm.jaccard import similar_documents
 from sublake.llm.lines import remove_repeated_lines
 from sublake.llm.packing import pack
 from sublake.llm.pii import KINDS, find_personal_data
@@ -106,3 +107,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and which they were."""
     return remove_repeated_lines(documents(spark, root).select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of similar documents that each document belongs to, and its links."""
+    return similar_documents(documents(spark, root))
