@@ -15,6 +15,7 @@ from sublake.llm.packing import pack
 from sublake.llm.pii import KINDS, find_personal_data
 from sublake.llm.pii import fit_on as fit_field
 from sublake.llm.sketches import as_text, containment, with_next, with_sketch
+from sublake.llm.suffixes import remove_repeated_strings
 from sublake.llm.tokens import count_tokens, token_pieces
 from sublake.llm.toxicity import fit_on, with_toxicity
 
@@ -112,3 +113,13 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of similar documents that each document belongs to, and its links."""
     return similar_documents(documents(spark, root))
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without 50-byte strings that earlier documents hold."""
+    cut = remove_repeated_strings(documents(spark, root))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
