@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublake.llm.credentials import scan
 from sublake.llm.decontaminate import find_passages, hit_words, is_contaminated
 from sublake.llm.frames import documents
 from sublake.llm.jaccard import similar_documents
@@ -123,3 +124,8 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, tokens and keys in all documents, with their places and scores."""
+    return scan(documents(spark, root)).select("doc_id", "start", "end", "value", "score")
