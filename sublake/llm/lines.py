@@ -1,13 +1,14 @@
 """Remove lines that repeat earlier lines, exactly or nearly, with DataFrame functions only.
 
 An exact set-similarity join over the words of each line. Words are ordered
-from rare to common, so two similar lines share a word among their first few
-(prefix filter); lengths and places of shared words rule out most other pairs;
-the rest are compared word by word. A removed line always resembles an earlier
+from rare to common. Two similar lines differ in so few words that two
+neighbours in this order are the same among the first words of both (prefix
+filter); lengths and the neighbours' places rule out most other pairs; the rest
+are compared word by word. A removed line always resembles an earlier
 one, and no two lines that stay resemble each other. Lines without words stay.
 
 Large families of similar lines are thinned first by comparing each line with
-the earliest one that shares a word, so their pairs are never listed.
+the earliest one that shares neighbours, so their pairs are never listed.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ LINE = ["doc", "part", "no"]
 
 
 def words_of(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(line), r"[ \t\r]"), lambda w: w != ""))
+    return F.array_distinct(F.split(line, " "))
 
 
 def rarity(docs: DataFrame) -> Column:
     """Literal array: the rank of each hash group of words, from rare to common."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[ \t\r\n]")).alias("w"))
+    words = docs.select(F.explode(F.split("text", " ")).alias("w"))
     counts = words.groupBy((F.xxhash64("w").bitwiseAND(RARITY_GROUPS - 1)).cast("int").alias("g")).count().collect()
     n = np.zeros(RARITY_GROUPS, np.int64)
     n[[r.g for r in counts]] = [r["count"] for r in counts]
@@ -51,23 +52,26 @@ def numbered(line: Column, ranks: Column) -> Column:
 
 
 def all_lines(docs: DataFrame) -> DataFrame:
-    """Every line with words: its place, a hash of its word set, and the prefix of rare words."""
+    """Every line with words: its place, a hash of its word set, and neighbours among its rare words."""
     ranks = rarity(docs)
-    lines = docs.select("doc", "part", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    sets = lines.select(*LINE, numbered(F.col("line"), ranks).alias("words")).where(F.size("words") > 0)
+    lines = docs.select("doc", "part", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.trim("line") != "")
+    sets = lines.select(*LINE, numbered(F.col("line"), ranks).alias("words"))
     size = F.size("words")
+    # Each of the d words that two lines don't share parts at most one pair of shared neighbours, so one of
+    # the first d + 1 pairs is whole. For any partner, it lies within two fifths of the words and two more.
+    pairs = F.least(size - 1, F.floor(size * 2 * (1 - SIMILARITY) + 1e-9).cast("int") + 2)
+    keys = F.transform(F.sequence(F.lit(0), pairs - 1), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
     # Different sets are this similar only from five words on, with four in common.
-    prefix = F.when(size >= 4, F.slice("words", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1))
-    return sets.select(*LINE, F.xxhash64("words").alias("set"), size.alias("size"), prefix.alias("prefix"))
+    return sets.select(*LINE, F.xxhash64("words").alias("set"), size.alias("size"), F.when(size >= 4, keys).alias("prefix"))
 
 
 def can_match(a: str, b: str) -> Column:
-    """Length and positional filters for two lines that share a word of their prefixes."""
+    """Length and positional filters for two lines that share neighbours in their prefixes."""
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "at") for x in (a, b))
     least = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     return (
         (size_a >= size_b * SIMILARITY - 1e-9) & (size_b >= size_a * SIMILARITY - 1e-9)
-        & (F.least(size_a - at_a, size_b - at_b) >= least)
+        & (F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b) >= least)
     )
 
 
@@ -97,21 +101,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "prefix")).alias("first")).select("set", "first.*"), "first-lines"
     )
     shared = first.where("prefix is not null").select(
-        F.posexplode("prefix").alias("at", "word"), F.struct(place.alias("place"), "size").alias("line")
-    ).select("word", F.struct("line.place", "line.size", "at").alias("line"))
-    by_word = Window.partitionBy("word").orderBy("line")
+        F.posexplode("prefix").alias("at", "pair"), F.struct(place.alias("place"), "size").alias("line")
+    ).select("pair", F.struct("line.place", "line.size", "at").alias("line"))
+    by_pair = Window.partitionBy("pair").orderBy("line")
     sharing = materialise(
         shared.withColumns({
-            "leader": F.first("line").over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "following": F.lead("line").over(by_word),
+            "leader": F.first("line").over(by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "following": F.lead("line").over(by_pair),
         }).where((F.col("line.place") != F.col("leader.place")) | F.col("following").isNotNull()).drop("following"),
-        "lines-by-word",
+        "lines-by-pair",
     )
     led = sharing.where((F.col("line.place") != F.col("leader.place")) & can_match("leader", "line"))
     thinned = materialise(similar(docs, led.select(F.col("leader.place").alias("one"), F.col("line.place").alias("other"))), "similar-lines")
-    left = sharing.join(thinned.select(place.alias("gone")), F.col("line.place") == F.col("gone"), "left_anti").select("word", "line")
+    left = sharing.join(thinned.select(place.alias("gone")), F.col("line.place") == F.col("gone"), "left_anti").select("pair", "line")
     one, other = left.withColumnRenamed("line", "one"), left.withColumnRenamed("line", "other")
-    rest = one.join(other, "word").where((F.col("one.place") < F.col("other.place")) & can_match("one", "other"))
+    rest = one.join(other, "pair").where((F.col("one.place") < F.col("other.place")) & can_match("one", "other"))
     near = thinned.union(similar(docs, rest.select(F.col("one.place").alias("one"), F.col("other.place").alias("other"))))
     near = materialise(near.distinct(), "near-lines").withColumn("near", F.lit(True))
     # Every copy of a removed line goes, and every copy but the first of the others.
