@@ -105,7 +105,6 @@ def find_passages(
     rows = items.select(F.col(item_key).cast("string").alias("k"), F.coalesce(item_text, F.lit("")).alias("t")).distinct()
     columns = docs.columns
     found = docs.select("*", F.lit(0).cast("long").alias("n_words_"), F.expr(f"cast(array() as {HITS})").alias("hits_"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema)
     where = columns.index(text)
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("k", "t"), F.lit(blocks)) == block)
@@ -122,7 +121,7 @@ def find_passages(
                 added = [pa.array(counts, pa.int64()), pa.array(hits, b.schema.field(len(columns) + 1).type)]
                 yield pa.RecordBatch.from_arrays([*b.columns[: len(columns)], *added], b.schema.names)
 
-        found = map_batches(found, scan, kinds)
+        found = map_batches(found, scan, found.schema)
         if blocks > 1:
             found = materialise(found, "passages")
     return found.toDF(*columns, "n_words", "hits")

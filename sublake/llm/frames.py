@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sublake.session import fresh_dir, ship_library
 
@@ -15,7 +16,7 @@ BATCH_BYTES = 32 << 20
 
 
 def map_batches(
-    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` with the package shipped and batches bounded by bytes."""
     spark = df.sparkSession
@@ -24,6 +25,11 @@ def map_batches(
     return df.mapInArrow(step, schema)
 
 
+def schema_with(df: DataFrame, added: str) -> StructType:
+    """The schema of a frame with more columns, given as DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 

@@ -13,6 +13,8 @@ the earliest one that shares neighbours, so their pairs are never listed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,34 +64,80 @@ def all_lines(docs: DataFrame) -> DataFrame:
     pairs = F.least(size - 1, F.floor(size * 2 * (1 - SIMILARITY) + 1e-9).cast("int") + 2)
     keys = F.transform(F.sequence(F.lit(0), pairs - 1), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
     # Different sets are this similar only from five words on, with four in common.
-    return sets.select(*LINE, F.xxhash64("words").alias("set"), size.alias("size"), F.when(size >= 4, keys).alias("prefix"))
+    return sets.select(
+        *LINE, F.xxhash64("words").alias("set"), size.alias("size"), parity(F.col("words")).alias("bits"), F.when(size >= 4, keys).alias("prefix")
+    )
+
+
+def parity(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words falls on it.
+
+    Words that two lines share cancel out, so the lines differ in at least as
+    many words as bits.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
 def can_match(a: str, b: str) -> Column:
-    """Length and positional filters for two lines that share neighbours in their prefixes."""
+    """Length, positional and parity filters for two lines that share neighbours in their prefixes."""
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "at") for x in (a, b))
     least = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     return (
         (size_a >= size_b * SIMILARITY - 1e-9) & (size_b >= size_a * SIMILARITY - 1e-9)
+        & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= size_a + size_b - 2 * least)
         & (F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b) >= least)
     )
 
 
-def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The later line of each pair (``one`` before ``other``) whose word sets are similar."""
-    pairs = materialise(pairs.distinct(), "line-pairs")
-    places = pairs.select("one.*").union(pairs.select("other.*")).distinct()
-    wanted = materialise(places.groupBy("doc", "part").agg(F.collect_list("no").alias("nos")), "line-places")
+def words_in(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct words of the lines at the given places."""
+    wanted = materialise(places.groupBy("doc", "part").agg(F.collect_set("no").alias("nos")), "line-places")
     lines = join_small(docs, wanted, ["doc", "part"]).select(
         "doc", "part", F.explode("nos").alias("no"), F.split("text", "\n").alias("lines")
     )
-    words = materialise(
-        lines.select(F.struct(*LINE).alias("line"), words_of(F.get("lines", F.col("no"))).alias("words")).dropDuplicates(["line"]),
-        "line-words",
-    )
-    both = pairs.join(words.toDF("one", "a"), "one").join(words.toDF("other", "b"), "other")
+    words = lines.select(F.struct(*LINE).alias("line"), words_of(F.get("lines", F.col("no"))).alias("words"))
+    return materialise(words.dropDuplicates(["line"]), "line-words")
+
+
+def similar(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The later line of each pair (``one`` before ``other``) whose word sets are similar."""
+    pairs = materialise(pairs.distinct(), "line-pairs")
+    places = materialise(pairs.select(F.col("one").alias("line")).union(pairs.select("other")).distinct(), "line-places")
+    own = join_small(words, places, ["line"])
+    both = pairs.join(own.toDF("one", "a"), "one").join(own.toDF("other", "b"), "other")
     common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9).select("other.*").distinct()
+    alike = both.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9)
+    return materialise(alike.select(F.col("other").alias("line")).distinct(), "similar-lines")
+
+
+def sharing(lines: DataFrame) -> DataFrame:
+    """Lines that share a pair of neighbours with others, each with the earliest of them."""
+    by_pair = Window.partitionBy("pair").orderBy("line")
+    return lines.withColumns({
+        "leader": F.first("line").over(by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "following": F.lead("line").over(by_pair),
+    }).where((F.col("line.place") != F.col("leader.place")) | F.col("following").isNotNull()).drop("following")
+
+
+def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Places of lines that resemble an earlier one with other words.
+
+    Rounds of comparing with leaders go on while they remove a fair share of
+    the lines; only then are the remaining pairs compared.
+    """
+    left, gone = materialise(sharing(lines), "lines-by-pair"), []
+    words = words_in(docs, left.select("line.place.*").distinct())
+    while True:
+        led = left.where((F.col("line.place") != F.col("leader.place")) & can_match("leader", "line"))
+        gone.append(similar(words, led.select(F.col("leader.place").alias("one"), F.col("line.place").alias("other"))))
+        stay = left.join(gone[-1].withColumnRenamed("line", "gone"), F.col("line.place") == F.col("gone"), "left_anti")
+        left = materialise(sharing(stay.select("pair", "line")), "lines-by-pair")
+        if gone[-1].count() * 20 <= left.select("line.place").distinct().count():
+            break
+    one, other = left.select("pair", F.col("line").alias("one")), left.select("pair", F.col("line").alias("other"))
+    rest = one.join(other, "pair").where((F.col("one.place") < F.col("other.place")) & can_match("one", "other"))
+    gone.append(similar(words, rest.select(F.col("one.place").alias("one"), F.col("other.place").alias("other"))))
+    return reduce(DataFrame.union, gone).distinct().select("line.*")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -98,26 +146,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct(*LINE)
     # Lines with the same words: one stands for all, the earliest.
     first = materialise(
-        lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "prefix")).alias("first")).select("set", "first.*"), "first-lines"
+        lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("first")).select("set", "first.*"), "first-lines"
     )
-    shared = first.where("prefix is not null").select(
-        F.posexplode("prefix").alias("at", "pair"), F.struct(place.alias("place"), "size").alias("line")
-    ).select("pair", F.struct("line.place", "line.size", "at").alias("line"))
-    by_pair = Window.partitionBy("pair").orderBy("line")
-    sharing = materialise(
-        shared.withColumns({
-            "leader": F.first("line").over(by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "following": F.lead("line").over(by_pair),
-        }).where((F.col("line.place") != F.col("leader.place")) | F.col("following").isNotNull()).drop("following"),
-        "lines-by-pair",
-    )
-    led = sharing.where((F.col("line.place") != F.col("leader.place")) & can_match("leader", "line"))
-    thinned = materialise(similar(docs, led.select(F.col("leader.place").alias("one"), F.col("line.place").alias("other"))), "similar-lines")
-    left = sharing.join(thinned.select(place.alias("gone")), F.col("line.place") == F.col("gone"), "left_anti").select("pair", "line")
-    one, other = left.withColumnRenamed("line", "one"), left.withColumnRenamed("line", "other")
-    rest = one.join(other, "pair").where((F.col("one.place") < F.col("other.place")) & can_match("one", "other"))
-    near = thinned.union(similar(docs, rest.select(F.col("one.place").alias("one"), F.col("other.place").alias("other"))))
-    near = materialise(near.distinct(), "near-lines").withColumn("near", F.lit(True))
+    keyed = first.where("prefix is not null").select(
+        F.posexplode("prefix").alias("at", "pair"), place.alias("place"), "size", "bits"
+    ).select("pair", F.struct("place", "size", "bits", "at").alias("line"))
+    near = materialise(near_lines(docs, keyed), "near-lines").withColumn("near", F.lit(True))
     # Every copy of a removed line goes, and every copy but the first of the others.
     heads = first.join(near, LINE, "left").select("set", place.alias("first"), F.col("near").isNotNull().alias("near"))
     return lines.join(heads, "set").where(F.col("near") | (place != F.col("first"))).select(*LINE)

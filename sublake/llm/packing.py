@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sublake.llm.frames import map_batches, materialise
+from sublake.llm.frames import map_batches, materialise, schema_with
 
 GAP = 0.002
 """The program stops when it uses at most this share of sequences above its lower bound."""
@@ -212,5 +212,4 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(b.column(n) for n in kept), *added], [*kept, "sequence_id", "offset"])
 
     ranked = rank_by_length(pieces, order)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank_")
-    return map_batches(ranked, place, f"{kept}, sequence_id long, offset long")
+    return map_batches(ranked, place, schema_with(ranked.drop("rank_"), "sequence_id long, offset long"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sublake.llm.frames import map_batches
+from sublake.llm.frames import map_batches, schema_with
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -27,6 +27,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+CARD_LENGTH = 14
 FIT_DOCUMENTS = 400
 """Documents in the labelled table that the queries derive."""
 
@@ -63,25 +64,30 @@ def rule_spans(text: str) -> tuple[list[Span], list[Span]]:
         (good if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts) else bad).append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
-        (good if 14 <= len(digits) <= 19 and luhn(digits) else bad).append(("card", *m.span()))
+        (good if CARD_LENGTH <= len(digits) <= 19 and luhn(digits) else bad).append(("card", *m.span()))
     for m in PHONE.finditer(text):
         n = sum(c.isdigit() for c in m[0])
         (good if 10 <= n <= 15 else bad).append(("phone", *m.span()))
     return in_order(good), bad
 
 
+def rejected(bad: list[Span]) -> list[Span]:
+    """Values that a rule has judged; shorter numbers were never card numbers to begin with."""
+    return [s for s in bad if s[0] != "card" or s[2] - s[1] >= CARD_LENGTH]
+
+
 def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 WORD = re.compile(r"\S+")
 LETTER_RUN, DIGIT_RUN = re.compile(r"[^\W\d_]+"), re.compile(r"[0-9]+")
-TRIM = "\"'.,;:!?()[]{}<>|*#$%&="
+TRIM = "\"'.,;:!?[]{}<>|*#$%&="
 
 
 def shape(word: str) -> str:
-    """Letters as a, digits as a figure for the length of their run, other signs as they are."""
-    word = DIGIT_RUN.sub(lambda m: str(min(9, len(m[0]))), word[:64])
+    """Letters as a, digits as a figure for the length of their run, other signs but final stops as they are."""
+    word = DIGIT_RUN.sub(lambda m: str(min(9, len(m[0]))), word[:64].rstrip(",.;:!?"))
     return LETTER_RUN.sub("a", word)[:16]
 
 
@@ -270,15 +276,14 @@ def find_personal_data(docs: DataFrame, field: Field | None, text: str = "text")
         for b in batches:
             texts = [t or "" for t in b.column(where).to_pylist()]
             ruled = [rule_spans(t) for t in texts]
-            more = added_spans(texts, [g + r for g, r in ruled], shared.value) if shared.value else [[]] * len(texts)
+            more = added_spans(texts, [g + rejected(r) for g, r in ruled], shared.value) if shared.value else [[]] * len(texts)
             found = [
                 [dict(zip(("kind", "start", "end", "by_rule"), (*s, s not in new), strict=True)) for s in in_order(good + new)]
                 for (good, _), new in zip(ruled, more, strict=True)
             ]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, pa.list_(pa.struct(fields)))], [*b.schema.names, "spans_"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs, find, f"{kinds}, spans_ {kind}").toDF(*docs.columns, "spans")
+    return map_batches(docs, find, schema_with(docs, f"spans_ {kind}")).toDF(*docs.columns, "spans")
 
 
 def fit_on(docs: DataFrame, most: int = FIT_DOCUMENTS, longest: int = 1 << 15) -> Field | None:

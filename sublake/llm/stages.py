@@ -1,4 +1,8 @@
-"""Stages of the corpus pipeline, each ``(spark, docs, root) -> DataFrame``."""
+"""Stages of the corpus pipeline, each ``(spark, docs, root) -> DataFrame``.
+
+The documents' own columns travel in one struct, so their names can't clash with
+columns that the operators add.
+"""
 
 from __future__ import annotations
 
@@ -13,18 +17,21 @@ from sublake.llm.queries import TOXIC_SCORE, pack_documents
 from sublake.llm.toxicity import fit_on, with_toxicity
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.struct("*").alias("own"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents below the toxicity limit, unchanged."""
     model = fit_on(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return with_toxicity(docs, model, column="toxicity_").where(F.col("toxicity_") < TOXIC_SCORE).drop("toxicity_")
+    return with_toxicity(wrapped(docs), model).where(F.col("toxicity") < TOXIC_SCORE).select("own.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without lines that repeat earlier ones; ``n_chars`` follows the text."""
-    kept = remove_repeated_lines(docs).select(docs.columns)
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    kept = remove_repeated_lines(wrapped(docs))
+    return kept.select(*(new[c].alias(c) if c in new else F.col("own")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,8 +46,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    found = find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.where(~is_contaminated(hit_words(), F.col("n_words"))).select(docs.columns)
+    found = find_passages(wrapped(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.where(~is_contaminated(hit_words(), F.col("n_words"))).select("own.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

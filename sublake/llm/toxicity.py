@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sublake.llm.frames import map_batches
+from sublake.llm.frames import map_batches, schema_with
 
 WINDOW, STEP = 48, 24
 GRAM = 5
@@ -184,5 +184,4 @@ def with_toxicity(docs: DataFrame, model: dict | None, text: str = "text", colum
             found = score([t or "" for t in b.column(where).to_pylist()], shared.value)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, pa.float64())], [*b.schema.names, "score_"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs, add, f"{kinds}, score_ double").toDF(*docs.columns, column)
+    return map_batches(docs, add, schema_with(docs, "score_ double")).toDF(*docs.columns, column)
