@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sublake.session import fresh_dir, ship_library
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 """Text bytes sent to a Python worker at once, unless one text is longer."""
 
 
@@ -37,7 +37,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     repeating the work before them.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

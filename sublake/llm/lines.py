@@ -60,8 +60,8 @@ def all_lines(docs: DataFrame) -> DataFrame:
     sets = lines.select(*LINE, numbered(F.col("line"), ranks).alias("words"))
     size = F.size("words")
     # Each of the d words that two lines don't share parts at most one pair of shared neighbours, so one of
-    # the first d + 1 pairs is whole. For any partner, it lies within two fifths of the words and two more.
-    pairs = F.least(size - 1, F.floor(size * 2 * (1 - SIMILARITY) + 1e-9).cast("int") + 2)
+    # the first d + 1 pairs is whole. For any partner, it starts within the first two fifths of the words and one more.
+    pairs = F.least(size - 1, F.floor(size * 2 * (1 - SIMILARITY) + 1e-9).cast("int") + 1)
     keys = F.transform(F.sequence(F.lit(0), pairs - 1), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
     # Different sets are this similar only from five words on, with four in common.
     return sets.select(
@@ -134,8 +134,12 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         left = materialise(sharing(stay.select("pair", "line")), "lines-by-pair")
         if gone[-1].count() * 20 <= left.select("line.place").distinct().count():
             break
-    one, other = left.select("pair", F.col("line").alias("one")), left.select("pair", F.col("line").alias("other"))
-    rest = one.join(other, "pair").where((F.col("one.place") < F.col("other.place")) & can_match("one", "other"))
+    # Two lines that share several pairs of neighbours meet at one of them only.
+    pairs = left.groupBy(F.col("line.place").alias("place")).agg(F.collect_set("pair").alias("pairs"))
+    keyed = materialise(left.withColumn("place", F.col("line.place")).join(pairs, "place").select("pair", "line", "pairs"), "lines-left")
+    one, other = keyed.toDF("pair", "one", "pairs_one"), keyed.toDF("pair", "other", "pairs_other")
+    meet = (F.col("one.place") < F.col("other.place")) & can_match("one", "other")
+    rest = one.join(other, "pair").where(meet & (F.get(F.array_intersect("pairs_one", "pairs_other"), F.lit(0)) == F.col("pair")))
     gone.append(similar(words, rest.select(F.col("one.place").alias("one"), F.col("other.place").alias("other"))))
     return reduce(DataFrame.union, gone).distinct().select("line.*")
 
@@ -145,15 +149,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialise(all_lines(docs), "lines")
     place = F.struct(*LINE)
     # Lines with the same words: one stands for all, the earliest.
-    first = materialise(
-        lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("first")).select("set", "first.*"), "first-lines"
-    )
+    first = lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("first")).select("first.*")
     keyed = first.where("prefix is not null").select(
         F.posexplode("prefix").alias("at", "pair"), place.alias("place"), "size", "bits"
     ).select("pair", F.struct("place", "size", "bits", "at").alias("line"))
     near = materialise(near_lines(docs, keyed), "near-lines").withColumn("near", F.lit(True))
     # Every copy of a removed line goes, and every copy but the first of the others.
-    heads = first.join(near, LINE, "left").select("set", place.alias("first"), F.col("near").isNotNull().alias("near"))
+    heads = lines.groupBy("set").agg(F.min(place).alias("first")).select("set", "first", "first.*")
+    heads = heads.join(near, LINE, "left").select("set", "first", F.col("near").isNotNull().alias("near"))
     return lines.join(heads, "set").where(F.col("near") | (place != F.col("first"))).select(*LINE)
 
 

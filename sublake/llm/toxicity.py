@@ -24,10 +24,10 @@ WINDOW, STEP = 48, 24
 GRAM = 5
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
 
-FIT_DOCUMENTS = 2000
+FIT_DOCUMENTS = 1500
 """Toxic documents used for fitting at most, and twice as many ordinary ones."""
 
-FIT_BYTES = 1 << 16
+FIT_BYTES = 1 << 15
 """Longer documents are scored but not fitted on, so the sample stays small."""
 
 
