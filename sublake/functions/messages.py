@@ -31,20 +31,22 @@ def message_text(value: Column | str = "value") -> Column:
 
 def is_empty_text(text: Column | str) -> Column:
     """Nothing but JSON white space."""
-    return _col(text).rlike(f"^{_WS}*$")
+    return _col(text).rlike(f"^{_WS}*\\z")
 
 
 def is_single_object(text: Column | str) -> Column:
     """Exactly one complete JSON object, white space around it allowed.
 
-    Wrapping the value in brackets turns trailing content or a second
-    object into a syntax error or a second element, both of which the
-    array-length check rejects.
+    A strict parser checks the syntax. The value is also wrapped in brackets
+    and as a member of an object, so that content after the first object
+    shows as a second element or key.
     """
     t = _col(text)
-    braces = t.rlike(f"^{_WS}*\\{{[\\s\\S]*\\}}{_WS}*$")
+    brace = t.rlike(f"^{_WS}*\\{{")
+    valid = F.try_parse_json(t).isNotNull()
     one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.coalesce(braces & one, F.lit(False))
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
+    return F.coalesce(brace & valid & one & alone, F.lit(False))
 
 
 def parse_fields(text: Column | str) -> Column:
@@ -86,18 +88,8 @@ def encode_record(df: DataFrame) -> Column:
     integer when it is all ASCII digits and as a string otherwise, and
     each CR and LF of the address becomes one space.
     """
-    up = F.col("updatedAt")
-    digits = up.rlike("^[0-9]{1,38}$")
-
-    def fields(updated: Column) -> Column:
-        cols = []
-        for f in RAW_FIELDS:
-            if f == "address":
-                cols.append(flatten_address("address").alias(f))
-            elif f == "updatedAt":
-                cols.append(updated.alias(f))
-            else:
-                cols.append(F.col(f).alias(f))
-        return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-
-    return F.when(digits, fields(up.cast("decimal(38,0)"))).otherwise(fields(up))
+
+    cols = [(flatten_address(f) if f == "address" else F.col(f)).alias(f) for f in RAW_FIELDS]
+    record = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    # Quotes inside values are escaped, so this can only be the field itself.
+    return F.regexp_replace(record, '"updatedAt":"0*([0-9]+)"', '"updatedAt":$1')

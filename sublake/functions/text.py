@@ -21,7 +21,7 @@ BRAZIL_UFS: tuple[str, ...] = (
     "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
 )
 
-UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def subscription_key(uid: Column | str) -> Column:
 
 def is_blank(value: Column | str) -> Column:
     """True for a non-NULL value that is empty or only blank padding."""
-    return _col(value).rlike(f"^{BLANK_CLASS}*$")
+    return _col(value).rlike(f"^{BLANK_CLASS}*\\z")
 
 
 def near_plan_key(value: Column | str) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 SAO_PAULO = "America/Sao_Paulo"
 HOUR_FOLDER_FORMAT = "yyyy/MM/dd/HH"
 
-_DATE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DATETIME_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+_DATE_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+_DATETIME_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +41,8 @@ def created_at_value(raw: Column | str = "createdAt") -> Column:
 def updated_at_value(raw: Column | str = "updatedAt") -> Column:
     """The instant of 13-digit epoch milliseconds or 10-digit epoch seconds."""
     r = _col(raw)
-    return F.when(r.rlike("^[0-9]{13}$"), F.timestamp_millis(r.cast("long"))).when(
-        r.rlike("^[0-9]{10}$"), F.timestamp_seconds(r.cast("long"))
+    return F.when(r.rlike("^[0-9]{13}\\z"), F.timestamp_millis(r.try_cast("long"))).when(
+        r.rlike("^[0-9]{10}\\z"), F.timestamp_seconds(r.try_cast("long"))
     )
 
 
@@ -65,7 +65,7 @@ def format_event_times(df: DataFrame, birth: str = "birth_date", created: str =
 def epoch_millis_value(raw: Column | str = "updatedAt") -> Column:
     """Epoch milliseconds when the value is exactly 13 ASCII digits."""
     r = _col(raw)
-    return F.when(r.rlike("^[0-9]{13}$"), r.cast("long"))
+    return F.when(r.rlike("^[0-9]{13}\\z"), r.try_cast("long"))
 
 
 def as_utc_instant(ts_ntz: Column | str) -> Column:

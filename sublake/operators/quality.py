@@ -239,7 +239,7 @@ def quarantine_reasons(df: DataFrame) -> F.Column:
         (F.col("uid").isNull() | ~F.col("uid").rlike(UUID_PATTERN), "bad_uid"),
         (~is_catalog_plan("plan"), "unknown_plan"),
         (~F.coalesce(F.col("state_UF").isin(*BRAZIL_UFS), F.lit(False)), "bad_state"),
-        (~F.coalesce(F.col("updatedAt").rlike("^[0-9]{13}$"), F.lit(False)), "bad_updated_at"),
+        (~F.coalesce(F.col("updatedAt").rlike("^[0-9]{13}\\z"), F.lit(False)), "bad_updated_at"),
     ]
     found = F.filter(F.array(*[F.when(c, F.lit(name)) for c, name in rules]), lambda x: x.isNotNull())
     return F.when(unreadable, F.array(F.lit("unreadable"))).otherwise(found)

@@ -7,7 +7,7 @@ trailing-week statistics come from prefix sums over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sublake.functions.times import updated_at_value
@@ -34,6 +34,11 @@ def hourly_series(raw: DataFrame) -> DataFrame:
     )
 
 
+def wide(count: str) -> Column:
+    """A count whose square can't overflow."""
+    return F.col(count).cast("decimal(19,0)")
+
+
 def volume_anomalies(raw: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Hours whose volume departs from the previous week's hourly volume.
 
@@ -43,7 +48,7 @@ def volume_anomalies(raw: DataFrame, threshold: float = 4.0) -> DataFrame:
     exact integers, so a zero spread is detected exactly.
     """
     s = hourly_series(raw).select(
-        "hour_start", "records", (F.col("records") * F.col("records")).alias("_sq"),
+        "hour_start", "records", (wide("records") * wide("records")).cast("decimal(38,0)").alias("_sq"),
         F.lit(1).alias("_one"), F.lit(0).alias("_series"),
     )
     p = scan_by_key(s, "_series", ["hour_start"], running_sums=("records", "_sq", "_one"))
@@ -61,7 +66,7 @@ def volume_anomalies(raw: DataFrame, threshold: float = 4.0) -> DataFrame:
         (F.col("_a2") - F.coalesce("_b2", F.lit(0))).alias("_w2"),
     )
     n = WEEK_HOURS
-    spread = F.col("_w2") * n - F.col("_w1") * F.col("_w1")
+    spread = F.col("_w2") * n - wide("_w1") * wide("_w1")
     mean = F.col("_w1") / F.lit(float(n))
     sd = F.sqrt(spread.cast("double")) / F.lit(float(n))
     dev = F.col("records") - mean

@@ -14,8 +14,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
     Raw timestamps are stored zoneless and mean UTC; stage dates and
-    hour folders are derived from them, so every job runs in UTC.
+    hour folders are derived from them, so every job runs in UTC. JSON
+    objects that repeat a key are valid, as they are for most parsers.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

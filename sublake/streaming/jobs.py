@@ -10,6 +10,7 @@ rewrites the same result instead of adding to it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -94,18 +95,29 @@ def _run(writer, checkpoint: str, once: bool = True):
     return q
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark keeps in a stream's checkpoint.
+
+    Epoch numbers start again under a new checkpoint; with this id before
+    them they name one batch for good.
+    """
+    stored = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(stored)["id"].replace("-", "")
+
+
 def stream_hour_landing(spark: SparkSession, topic_path: str, root: str, checkpoint: str, once: bool = True):
     """Land the topic into hour folders; each epoch writes its own files.
 
     Each epoch also records its (folder, lines) counts under
-    ``_landing/stream_counts/epoch=N``, overwritten on replay, so the
+    ``_landing/stream_counts/batch=ID-N``, overwritten on replay, so the
     totals come from that small table instead of re-reading every file.
     """
     counts_path = f"{root.rstrip('/')}/_landing/stream_counts"
 
     def land(df: DataFrame, epoch: int) -> None:
-        counts = land_batch(df.sparkSession, df, root, f"s{epoch:06d}")
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch}")
+        batch = f"s{stream_id(df.sparkSession, checkpoint)}-{epoch:06d}"
+        counts = land_batch(df.sparkSession, df, root, batch)
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch}")
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(land), checkpoint, once)
     if not fs.exists(spark, counts_path):
@@ -133,15 +145,16 @@ def stream_append_ingest(
 
     def ingest(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        if s.table(ledger).where(F.col("epoch") == epoch).limit(1).count() > 0:
+        query = stream_id(s, checkpoint)
+        if s.table(ledger).where((F.col("epoch") == epoch) & (F.col("query") == query)).limit(1).count() > 0:
             return
         parsed = parse_messages(df, keep=()).persist()
         try:
-            append_table_once(parsed.select(*RAW_FIELDS), raw_name, f"epoch-{epoch:010d}")
-            append_table_once(summary_batch(parsed), summary_name, f"epoch-{epoch:010d}")
+            append_table_once(parsed.select(*RAW_FIELDS), raw_name, f"{query}-{epoch:010d}")
+            append_table_once(summary_batch(parsed), summary_name, f"{query}-{epoch:010d}")
         finally:
             parsed.unpersist()
-        s.createDataFrame([(epoch, "append_ingest")], BATCH_LEDGER_DDL).write.insertInto(ledger)
+        s.createDataFrame([(epoch, query)], BATCH_LEDGER_DDL).write.insertInto(ledger)
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(ingest), checkpoint, once)
     # The stream writes through its own session; refresh this session's view of the tables.
@@ -169,7 +182,9 @@ def stream_plan_summary(spark: SparkSession, topic_path: str, out: str, checkpoi
         summary = df.select(
             "PLAN", plan_price("PLAN").alias("PRICE"), sla_tier("PLAN").alias("SLA"), "USER_AMOUNT"
         )
-        table.overwrite(summary, Run(run_id=epoch, as_of=datetime.now(timezone.utc)))
+        # The counts cover the whole stream, so a replayed epoch may publish them again.
+        latest = table.current()
+        table.overwrite(summary, Run(run_id=latest["run_id"] + 1 if latest else 0, as_of=datetime.now(timezone.utc)))
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish_summary), checkpoint, once)
     return table.read()
@@ -354,12 +369,13 @@ def stream_subscription_upsert(spark: SparkSession, topic_path: str, state_path:
                                once: bool = True):
     """Merge each epoch's parsed messages into a current-state table.
 
-    The epoch id is the batch key, so a replayed epoch is skipped by the
+    The stream's id and epoch are the batch key, so a replayed epoch is skipped by the
     table's ledger and each commit holds one whole epoch.
     """
     table = StateTable(spark, state_path, STREAM_LAYOUT)
 
     def merge(df: DataFrame, epoch: int) -> None:
+        batch = f"{stream_id(df.sparkSession, checkpoint)}-{epoch}"
         parsed = parse_messages(df, keep=("partition", "offset", "timestamp"))
         ms = epoch_millis_value("updatedAt")
         rows = parsed.where(F.col("uid").isNotNull()).select(
@@ -370,7 +386,7 @@ def stream_subscription_upsert(spark: SparkSession, topic_path: str, state_path:
             as_utc_instant("timestamp").alias("_ts"),
             F.col("partition").alias("_partition"),
             F.col("offset").alias("_offset"),
-            F.lit(f"epoch-{epoch}").alias("_batch"),
+            F.lit(batch).alias("_batch"),
         )
         table.merge(rows)
 
