@@ -51,13 +51,17 @@ def format_event_times(df: DataFrame, birth: str = "birth_date", created: str =
     """Render typed event times the way records are sent.
 
     birth_date (a date) becomes ``yyyy-MM-dd``; createdAt (a timestamp)
-    a zoneless ``yyyy-MM-dd HH:mm:ss`` in UTC; updatedAt (a timestamp)
-    epoch milliseconds, rounded half up, as digits.
+    a zoneless ``yyyy-MM-dd HH:mm:ss`` in UTC, with six digits more where
+    the fraction of a second is not zero; updatedAt (a timestamp) epoch
+    milliseconds, rounded half up, as digits.
     """
+    text = F.col(created).cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    whole = F.substring_index(text, ".", 1)
     millis = F.floor((F.unix_micros(F.col(updated).cast("timestamp")) + F.lit(500)) / F.lit(1000)).cast("long")
     return (
-        df.withColumn(birth, F.date_format(F.col(birth), "yyyy-MM-dd"))
-        .withColumn(created, F.date_format(F.col(created).cast("timestamp"), "yyyy-MM-dd HH:mm:ss"))
+        df.withColumn(birth, F.col(birth).cast("string"))
+        .withColumn(created, F.when(F.contains(text, F.lit(".")), F.concat_ws(".", whole, fraction)).otherwise(text))
         .withColumn(updated, millis.cast("string"))
     )
 

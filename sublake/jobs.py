@@ -21,19 +21,20 @@ from pyspark.sql import functions as F
 
 from sublake.functions.catalog import register_sla_function, sql_price_case, sql_tier_case
 from sublake.functions.times import birth_date_value, created_at_value, hour_folder, updated_at_value, utc
-from sublake.operators import approx, current, enrich, identity, models, quality, runlog, summaries, timeseries
+from sublake.functions.times import format_event_times as as_sent
+from sublake.operators import approx, current, enrich, identity, models, quality, revenue, runlog, summaries, timeseries
 from sublake.operators import topic as topic_ops
 from sublake.plans.append import append_hour_batches, cumulative_totals, ensure_append_tables, run_append_pipeline
 from sublake.plans.backfill import hour_backfill as run_hour_backfill
-from sublake.plans.snapshot import run_snapshot_pipeline
+from sublake.plans.snapshot import publish_gold, refresh_snapshots, run_snapshot_pipeline, snapshot_tables
 from sublake.plans.upsert import merge_hours, subscription_state_table
-from sublake.schemas import RAW_DDL, RAW_FIELDS
+from sublake.schemas import GOLD_SCHEMA, RAW_DDL, RAW_FIELDS
 from sublake.session import fresh_dir, use_utc
 from sublake.sources.catalog import append_table, create_namespace, create_table
 from sublake.sources.landing import land_messages
 from sublake.sources.raw import TableRawZone
 from sublake.sources.sink import publish, read_published
-from sublake.sources.snapshot import Run
+from sublake.sources.snapshot import Run, SchemaChangeError, SnapshotTable
 from sublake.streaming import jobs as streams
 
 # Default parameters of the scheduled jobs.
@@ -147,6 +148,14 @@ FROM raw_subscriptions
 """
 
 
+def format_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """The three time fields of every raw record, written the way the producer sends them."""
+    sent = as_sent(typed_event_times(spark, root), created="created_at", updated="updated_at")
+    return sent.select(
+        "uid", "birth_date", F.col("created_at").alias("createdAt"), F.col("updated_at").cast("long").alias("updatedAt")
+    )
+
+
 def stage_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first n raw rows by id, uid, updatedAt and source_file."""
     raw = _raw(spark, root).select("id", "uid", "updatedAt", "source_file", "plan")
@@ -282,8 +291,10 @@ def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     written once, partitioned by zone.
     """
     out = fresh_dir(spark, "quarantine")
-    quality.tag_quarantine(_raw(spark, root)).write.partitionBy("zone").parquet(out)
-    return spark.read.parquet(f"{out}/zone=quarantine").select("landing_hour", "source_file", *RAW_FIELDS, "reasons")
+    tagged = quality.tag_quarantine(_raw(spark, root))
+    tagged.write.partitionBy("zone").parquet(out)
+    stored = spark.read.schema(tagged.schema).parquet(out)
+    return stored.where(F.col("zone") == "quarantine").select("landing_hour", "source_file", *RAW_FIELDS, "reasons")
 
 
 # Current state and histories
@@ -314,6 +325,11 @@ def revenue_by_plan_state(spark: SparkSession, root: str) -> DataFrame:
     return current.revenue_by_plan_state(_raw(spark, root))
 
 
+def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What changed recurring list-price revenue from one month's end to the next."""
+    return revenue.monthly_revenue_bridge(_raw(spark, root))
+
+
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Subscriptions of each creation-month cohort still active in each later month."""
     return current.signup_cohorts(_raw(spark, root))
@@ -433,6 +449,16 @@ def message_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     return topic_ops.message_lag_profile(_topic(spark, root))
 
 
+def producer_pacing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition, message rates and gaps against the producer's send interval."""
+    return topic_ops.producer_pacing_profile(_topic(spark, root))
+
+
+def partition_balance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, each topic partition's share of messages and bytes."""
+    return topic_ops.partition_balance_report(_topic(spark, root))
+
+
 # Storage jobs
 
 
@@ -510,6 +536,52 @@ FROM raw_subscriptions WHERE landing_hour = '{_HOUR}' GROUP BY plan
 """
 
 
+def gold_table_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Gold as the catalog table PLANS, replaced by each month's run; what it showed after every run.
+
+    The write history of silver and gold is stored beside the tables.
+    """
+    raw = _raw(spark, root)
+    work, namespace = fresh_dir(spark, "gold-table"), _namespace()
+    create_namespace(spark, namespace, f"{work}/catalog")
+    tables = snapshot_tables(spark, f"{work}/lake")
+    shown = spark.createDataFrame([], GOLD_SCHEMA).select(F.lit("").alias("batch"), "*")
+    shown.write.parquet(f"{work}/shown")
+    months = raw.select(F.substring("landing_hour", 1, 7).alias("month")).distinct().orderBy("month").collect()
+    for number, (month,) in enumerate(months, 1):
+        batch = raw.where(F.col("landing_hour").startswith(month)).select(*RAW_FIELDS)
+        refresh_snapshots(batch, tables, Run(number, AS_OF, STAGE_TB, STAGE_TS, STAGE_TG))
+        plans = publish_gold(tables, f"{namespace}.PLANS")
+        plans.select(F.lit(month).alias("batch"), "*").write.mode("append").parquet(f"{work}/shown")
+    tables.history().write.parquet(f"{work}/history")
+    return spark.read.schema(shown.schema).parquet(f"{work}/shown")
+
+
+def snapshot_schema_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Five overwrites of one table: which are accepted, and the table after each.
+
+    Only a schema overwrite may add or retype columns.
+    """
+    raw = _raw(spark, root).select(*RAW_FIELDS)
+    table = SnapshotTable(spark, f"{fresh_dir(spark, 'guarded')}/subscriptions")
+    keyed = raw.where(F.col("uid").isNotNull())
+    channel, text_id = {"channel": F.lit(None).cast("string")}, {"id": F.col("id").cast("string")}
+    writes = [
+        (raw, "OVERWRITE"), (keyed.withColumns(channel), "OVERWRITE"), (keyed.withColumns(text_id), "OVERWRITE"),
+        (keyed, "OVERWRITE"), (keyed.withColumns(channel | text_id), "OVERWRITE_SCHEMA"),
+    ]
+    report = []
+    for attempt, (rows, operation) in enumerate(writes, 1):
+        try:
+            accepted = table.overwrite(rows, Run(attempt, AS_OF), operation)
+        except SchemaChangeError:
+            accepted = False
+        stored = table.read()
+        columns = sorted(f"{f.name} {f.dataType.simpleString()}" for f in stored.schema)
+        report.append((attempt, accepted, stored.count(), columns))
+    return spark.createDataFrame(report, "attempt int, accepted boolean, table_rows bigint, table_schema array<string>")
+
+
 def hour_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Append and refresh every hour of a range; one row per hour."""
     zone = TableRawZone(_raw(spark, root))

@@ -174,14 +174,17 @@ GROUP BY 1, 2, 3
 
 
 def _history_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with a subscription and an event time, keyed and ordered."""
-    d = raw.where(F.col("uid").isNotNull()).distinct()
-    return d.select(
+    """Distinct raw rows with a subscription and an event time, keyed and ordered.
+
+    Whole rows are compared by their digest, so long fields aren't shuffled.
+    """
+    return raw.where(F.col("uid").isNotNull()).select(
+        F.sha2(F.to_json(F.struct(*raw.columns)), 256).alias("_row"),
         subscription_key("uid").alias("_key"),
         updated_at_value("updatedAt").alias("_event"),
         as_utc_instant("landed_at").alias("_landed"),
         "status",
-    ).where(F.col("_event").isNotNull())
+    ).where(F.col("_event").isNotNull()).distinct().drop("_row")
 
 
 def status_history_intervals(raw: DataFrame, chunks: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from sublake.functions.messages import (
     top_level_keys,
 )
 from sublake.functions.times import as_utc_instant, epoch_millis_value
+from sublake.operators.sequence import scan_by_key
 from sublake.schemas import RAW_FIELDS
 
 _FIELDS_LOWER = [f.lower() for f in RAW_FIELDS]
@@ -171,3 +172,76 @@ WHERE empty OR NOT obj OR len(list_filter([
               CASE WHEN id_type IS NOT NULL AND id_type <> 'NULL' AND id_type NOT IN ('BIGINT', 'UBIGINT') THEN 'i' END
             ], lambda x: x IS NOT NULL)) > 0
 """
+
+
+def producer_pacing_profile(topic: DataFrame, interval_ms: int = 3000) -> DataFrame:
+    """Per topic partition, message rates and gaps between sends.
+
+    ``pace`` is 1 where messages come as fast as one producer sends them,
+    one every ``interval_ms``.
+    """
+    sent = topic.select("partition", "offset", as_utc_instant("timestamp").alias("at"))
+    gap = F.floor((F.unix_micros("at") - F.unix_micros("_prev.at")) / 1000)
+    gaps = scan_by_key(sent, "partition", ["offset"], prev_cols=("at",)).groupBy("partition").agg(
+        F.min(gap).alias("min_gap_ms"), F.median(gap).alias("median_gap_ms"), F.max(gap).alias("max_gap_ms"),
+        F.count_if(gap < interval_ms).alias("early_gaps"),
+    )
+    minute = F.floor(F.unix_seconds("at") / 60)
+    minutes = sent.groupBy("partition", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    rates = minutes.groupBy("partition").agg(
+        F.sum("n").alias("messages"), F.max("n").alias("peak_per_minute"),
+        (F.sum("n") / (F.max("minute") - F.min("minute") + 1)).alias("per_minute"),
+    )
+    return rates.join(gaps, "partition").select(
+        "partition", "messages", "per_minute", "peak_per_minute", "min_gap_ms", "median_gap_ms", "max_gap_ms",
+        "early_gaps", (F.col("per_minute") * interval_ms / 60000).alias("pace"),
+    )
+
+
+PRODUCER_PACING_PROFILE_SQL = """
+WITH g AS (SELECT "partition" AS p, date_trunc('minute', "timestamp") AS m,
+    CAST(floor((epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY "partition" ORDER BY "offset")) / 1000.0) AS BIGINT) AS gap
+  FROM topic_messages),
+peaks AS (SELECT p, max(n) AS peak FROM (SELECT p, m, count(*) AS n FROM g GROUP BY p, m) GROUP BY p)
+SELECT CAST(p AS INTEGER) AS "partition", count(*) AS messages,
+  count(*) / (date_diff('minute', min(m), max(m)) + 1) AS per_minute, any_value(peak) AS peak_per_minute,
+  min(gap) AS min_gap_ms, quantile_cont(gap, 0.5) AS median_gap_ms, max(gap) AS max_gap_ms,
+  count(*) FILTER (gap < 3000) AS early_gaps, count(*) / (date_diff('minute', min(m), max(m)) + 1) * 3000 / 60000 AS pace
+FROM g JOIN peaks USING (p) GROUP BY p
+"""
+
+
+def partition_balance_report(topic: DataFrame) -> DataFrame:
+    """Messages and bytes of every topic partition in every hour, with their shares.
+
+    A partition without messages in an hour shows 0. The list of partitions
+    is the topic's own layout, a few numbers, and is read first.
+    """
+    partitions = sorted(p for (p,) in topic.select("partition").distinct().collect())
+    hour = F.date_trunc("hour", as_utc_instant("timestamp"))
+    counts = topic.groupBy(hour.alias("hour_start"), "partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes")
+    )
+    hours = counts.groupBy("hour_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("partition", F.struct("messages", "bytes")))).alias("by"),
+        F.sum("messages").alias("all_messages"), F.sum("bytes").alias("all_bytes"),
+    )
+    rows = hours.withColumn("partition", F.explode(F.lit(partitions).cast("array<int>")))
+    found = F.try_element_at("by", F.col("partition"))
+    messages, size = (F.coalesce(found[c], F.lit(0).cast("long")) for c in ("messages", "bytes"))
+    return rows.select(
+        "hour_start", "partition", messages.alias("messages"), size.alias("bytes"),
+        (messages / F.col("all_messages")).alias("message_share"),
+        F.try_divide(size, F.col("all_bytes")).alias("byte_share"),
+    )
+
+
+PARTITION_BALANCE_REPORT_SQL = """
+WITH c AS (SELECT date_trunc('hour', "timestamp") AS h, "partition" AS p, count(*) AS n, sum(octet_length("value")) AS b
+  FROM topic_messages GROUP BY 1, 2),
+grid AS (SELECT h, p FROM (SELECT DISTINCT h FROM c), (SELECT DISTINCT p FROM c))
+SELECT h AS hour_start, p AS "partition", coalesce(n, 0) AS messages, CAST(coalesce(b, 0) AS BIGINT) AS bytes,
+  coalesce(n, 0) / sum(n) OVER (PARTITION BY h) AS message_share,
+  coalesce(b, 0) / nullif(sum(b) OVER (PARTITION BY h), 0) AS byte_share
+FROM grid LEFT JOIN c USING (h, p)
+"""

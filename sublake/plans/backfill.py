@@ -48,11 +48,14 @@ def hour_backfill(
     namespace: str,
     from_hour: str,
     to_hour: str,
-    first_run_id: int = 1,
+    first_run_id: int | None = None,
     location: str | None = None,
     retain_hours: int = 168,
 ) -> BackfillResult:
-    """Append and refresh every present hour from ``from_hour`` to ``to_hour``."""
+    """Append and refresh every present hour from ``from_hour`` to ``to_hour``.
+
+    Runs are numbered on from the lake's highest logged run, or from ``first_run_id``.
+    """
     hours = hours_between(from_hour, to_hour)
     counts = zone.hour_rows(hours)
     report = spark.createDataFrame(
@@ -62,6 +65,8 @@ def hour_backfill(
     if not present:
         return BackfillResult(report=report, runs=[])
 
+    tables = snapshot_tables(spark, lake_root)
+    first_run_id = first_run_id or tables.next_run_id()
     rows = zone.read_hours(present)
     raw_name, summary_name = ensure_append_tables(spark, namespace, location)
     append_table(rows.select(*RAW_FIELDS), raw_name)
@@ -75,7 +80,6 @@ def hour_backfill(
          for h, r in zip(present, runs)],
         "landing_hour string, run_id bigint, _tb timestamp, _ts timestamp, _tg timestamp",
     )
-    tables = snapshot_tables(spark, lake_root)
     bronze = rows.join(F.broadcast(run_map), "landing_hour").select(
         *RAW_FIELDS, F.col("_tb").alias("BRONZE_EVENT_TIME"), "run_id"
     )

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from sublake.functions.catalog import plan_price, sla_tier
 from sublake.functions.times import hour_folder
 from sublake.operators.enrich import enrich_subscriptions, plan_facts, stamp_stage, with_date_partition
+from sublake.schemas import GOLD_SCHEMA
+from sublake.sources.catalog import create_table
 from sublake.sources.raw import RawZone
 from sublake.sources.snapshot import DeltaSnapshotTable, Run, SnapshotTable
 
@@ -33,6 +35,16 @@ class SnapshotTables:
     silver: SnapshotTable
     gold: SnapshotTable
 
+    def next_run_id(self) -> int:
+        """One more than the highest run logged by any of the tables."""
+        return 1 + max((0, *self.bronze.logged_runs(), *self.silver.logged_runs(), *self.gold.logged_runs()))
+
+    def history(self) -> DataFrame:
+        """Every logged run of silver and gold."""
+        stages = {"silver": self.silver, "gold": self.gold}
+        silver, gold = (t.history().select(F.lit(name).alias("stage"), "*") for name, t in stages.items())
+        return silver.unionByName(gold)
+
 
 def snapshot_tables(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> SnapshotTables:
     """The three stage tables under a lake root; ``fmt="delta"`` uses Delta tables."""
@@ -81,6 +93,28 @@ def gold_summary(silver: DataFrame, tg: datetime | Column, by_run: bool = False)
     return with_date_partition(out)
 
 
+def refresh_snapshots(raw: DataFrame, tables: SnapshotTables, run: Run) -> bool:
+    """Replace bronze, silver and gold with one batch of raw records.
+
+    Each stage is built from the stored one before it. Returns False when
+    the run was logged before.
+    """
+    tb, ts, tg = stage_times(run)
+    wrote = tables.bronze.overwrite(stamp_stage(raw, "bronze", tb), run)
+    tables.silver.overwrite(stamp_stage(enrich_subscriptions(tables.bronze.read()), "silver", ts), run)
+    tables.gold.overwrite(gold_summary(tables.silver.read(), tg), run, operation="OVERWRITE_SCHEMA")
+    return wrote
+
+
+def publish_gold(tables: SnapshotTables, name: str) -> DataFrame:
+    """Replace the catalog table ``name`` with the latest gold run; create it if absent."""
+    spark = tables.gold.spark
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMA)
+    create_table(spark, name, columns, partition_by=("DATE",))
+    tables.gold.read().select(*GOLD_SCHEMA.names).write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
 @dataclass
 class SnapshotResult:
     folder: str
@@ -88,6 +122,7 @@ class SnapshotResult:
     gold: DataFrame
     history: DataFrame
     expired: DataFrame
+    silver_history: DataFrame
 
 
 def run_snapshot_pipeline(
@@ -107,15 +142,9 @@ def run_snapshot_pipeline(
     folder = hour_folder(run.as_of, hours_back)
     hour = zone.read_hour(folder)
     tables = snapshot_tables(spark, lake_root, fmt)
-    tb, ts, tg = stage_times(run)
-
-    wrote = tables.bronze.overwrite(stamp_stage(hour, "bronze", tb), run)
-    silver = stamp_stage(enrich_subscriptions(tables.bronze.read()), "silver", ts)
-    tables.silver.overwrite(silver, run)
-    gold = gold_summary(tables.silver.read(), tg)
-    tables.gold.overwrite(gold, run, operation="OVERWRITE_SCHEMA")
-
+    wrote = refresh_snapshots(hour, tables, run)
     expired = tables.gold.expire(run.as_of, retain_hours)
     return SnapshotResult(
-        folder=folder, written=wrote, gold=tables.gold.read(), history=tables.gold.history(), expired=expired
+        folder=folder, written=wrote, gold=tables.gold.read(), history=tables.gold.history(), expired=expired,
+        silver_history=tables.silver.history(),
     )

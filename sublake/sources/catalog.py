@@ -62,26 +62,28 @@ def table_location(spark: SparkSession, name: str) -> str:
 def append_table_once(df: DataFrame, name: str, tag: str) -> bool:
     """Append a batch to a Parquet table at most once per ``tag``.
 
-    The batch is written as one file, staged under the table's folder and
-    moved to ``part-<tag>.parquet`` only if no file of that name is there
-    yet, so repeating a tagged append (for example a replayed stream epoch)
-    adds nothing. Returns whether the batch was added.
+    The batch's files are written to a staging folder, which is renamed to
+    ``_batches/<tag>`` only if that folder is absent: this commits the batch.
+    Its files then move into the table. Repeating a tagged append (for example
+    a replayed stream epoch) moves what an interrupted attempt left and adds
+    nothing else. Returns whether the batch was new.
     """
     from sublake.sources import fs
 
     spark = df.sparkSession
     ordered = _by_name(df, name)
-    location = table_location(spark, name)
-    final = f"{location.rstrip('/')}/part-{tag}.parquet"
-    if fs.exists(spark, final):
-        return False
-    staging = f"{location.rstrip('/')}/_staging/{tag}-{uuid.uuid4().hex[:8]}"
-    ordered.coalesce(1).write.parquet(staging)
-    files = fs.list_files(spark, staging)
-    moved = fs.move_if_absent(spark, files[0], final) if files else False
-    fs.delete(spark, staging)
+    location = table_location(spark, name).rstrip("/")
+    committed = f"{location}/_batches/{tag}"
+    new = not fs.exists(spark, committed)
+    if new:
+        staging = f"{location}/_staging/{tag}-{uuid.uuid4().hex[:8]}"
+        ordered.write.parquet(staging)
+        fs.mkdirs(spark, f"{location}/_batches")
+        fs.move_if_absent(spark, staging, committed)
+    for file in fs.list_files(spark, committed):
+        fs.move_if_absent(spark, file, f"{location}/{file.rsplit('/', 1)[-1]}")
     spark.catalog.refreshTable(name)
-    return moved
+    return new
 
 
 def append_table(df: DataFrame, name: str) -> None:

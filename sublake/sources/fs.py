@@ -39,7 +39,7 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def move_if_absent(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a file this library just wrote to ``dst`` unless ``dst`` exists.
+    """Move a file or folder this library just wrote to ``dst`` unless ``dst`` exists.
 
     Returns False when the destination was already there (the move of an
     earlier attempt of the same write), True when the file was moved.

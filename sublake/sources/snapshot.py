@@ -41,6 +41,10 @@ class Run:
     gold_at: datetime | None = None
 
 
+class SchemaChangeError(ValueError):
+    """An ordinary overwrite would add or retype columns of a table."""
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -94,7 +98,8 @@ class SnapshotTable:
         Returns False, writing nothing, when that run is already logged.
         A caller that has just read the latest log row may pass it as
         ``latest``: a run_id above it cannot be logged yet. The row count
-        comes from the written files' metadata.
+        comes from the written files' metadata. An ordinary overwrite keeps
+        the table's columns (see ``_in_layout``); ``OVERWRITE_SCHEMA`` sets new ones.
         """
         if latest is not None and run.run_id > latest["run_id"]:
             logged: set[int] = set()
@@ -102,6 +107,8 @@ class SnapshotTable:
             logged = known_runs if known_runs is not None else self.logged_runs()
         if run.run_id in logged:
             return False
+        if operation == "OVERWRITE":
+            df = self._in_layout(df, latest)
         location = f"{self.path}/data/run-{run.run_id}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("overwrite")
         if self.partition_by:
@@ -113,6 +120,21 @@ class SnapshotTable:
         )
         return True
 
+    def _in_layout(self, df: DataFrame, latest: dict | None = None) -> DataFrame:
+        """``df`` with the table's columns; those it lacks are NULL.
+
+        Added or retyped columns raise before anything is written.
+        """
+        latest = latest or self.current()
+        if latest is None:
+            return df
+        stored = StructType.fromJson(json.loads(latest["schema_json"]))
+        types = {f.name: f.dataType for f in stored}
+        changed = [f.name for f in df.schema if f.name not in types or f.dataType.simpleString() != types[f.name].simpleString()]
+        if changed:
+            raise SchemaChangeError(f"columns {changed} differ from those of {self.path}; use OVERWRITE_SCHEMA to change them")
+        return df.select(*(F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()))
+
     def _written_rows(self, location: str, schema: StructType) -> int:
         """Rows of a just-written run, counted from the Parquet footers.
 
@@ -134,6 +156,8 @@ class SnapshotTable:
         todo = [r for r in runs if r.run_id not in done]
         if not todo:
             return []
+        if operation == "OVERWRITE":
+            self._in_layout(df.drop("run_id"))
         ids = [r.run_id for r in todo]
         batch = f"{self.path}/data/batch-{uuid.uuid4().hex[:12]}"
         part = df.where(F.col("run_id").isin(ids))

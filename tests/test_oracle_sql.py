@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from sublake import jobs
-from sublake.operators import current, quality, runlog, summaries, topic
+from sublake.operators import current, quality, revenue, runlog, summaries, topic
 from tests.compare import assert_same
 
 TABLES = ("raw_subscriptions", "topic_messages", "run_log", "churn_labels")
@@ -53,6 +53,9 @@ CASES = {
     "signup_cohorts": (jobs.signup_cohorts, current.SIGNUP_COHORTS_SQL, None),
     "message_lag_profile": (jobs.message_lag_profile, topic.MESSAGE_LAG_PROFILE_SQL, None),
     "json_line_diagnostics": (jobs.json_line_diagnostics, topic.JSON_LINE_DIAGNOSTICS_SQL, None),
+    "producer_pacing_profile": (jobs.producer_pacing_profile, topic.PRODUCER_PACING_PROFILE_SQL, None),
+    "partition_balance_report": (jobs.partition_balance_report, topic.PARTITION_BALANCE_REPORT_SQL, None),
+    "monthly_revenue_bridge": (jobs.monthly_revenue_bridge, revenue.MONTHLY_REVENUE_BRIDGE_SQL, None),
 }
 
 
