@@ -109,7 +109,11 @@ def without_false_findings(found: DataFrame, forest, least: float = 0.5) -> Data
 
 def scan(docs: DataFrame, most: int = FIT_DOCUMENTS) -> DataFrame:
     """Secrets in all documents; the forest is trained on findings in ``most`` of them at most."""
-    sample = materialise(docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "secret-sample")
+    # Only hashes are gathered to choose the sample; its texts are then read where they lie.
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    chosen = F.broadcast(hashed.select("hash").orderBy("hash").limit(most))
+    sample = hashed.join(chosen, "hash", "left_semi").dropDuplicates(["hash"]).drop("hash")
+    sample = materialise(sample, "secret-sample")
     words = common_words(sample)
     labelled = materialise(find_candidates(sample, words).withColumn("label", plainly_secret()), "labelled-findings")
     return without_false_findings(find_candidates(docs, words), train(labelled))
