@@ -144,14 +144,15 @@ def repeated_hashes(table: pa.Table) -> pa.Table:
     return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "hashes": pa.array(blobs, pa.binary())})
 
 
-STRETCH = ("doc", "row", "start", "length")
+STRETCH = ("doc", "row", "start", "length", "first")
 
 
 def stretches(docs: pa.Table, replies: pa.Table, buckets: int, sort_buckets: int) -> pa.Table:
     """Text around the shard's repeated hashes, by sort bucket.
 
-    Of equal stretches in one shard only the earliest document's travels on;
-    in the others all its windows are known to be repeats, with no text sent.
+    Of equal stretches in one slice only the earliest document's travel on, with
+    their text sent once: at the one marked ``first``, which the others follow.
+    In later documents all its windows are known to be repeats, with no text sent.
     """
     empty = {"bucket": pa.array([], pa.int32()), "known": pa.array([], pa.bool_())}
     if not docs.num_rows or not replies.num_rows:
@@ -178,12 +179,12 @@ def stretches(docs: pa.Table, replies: pa.Table, buckets: int, sort_buckets: int
         head = np.concatenate(([True], same[order][1:] != same[order][:-1]))
         least = np.empty(len(order), mine.dtype)
         least[order] = mine[order][head][np.cumsum(head) - 1]
-        travels = np.zeros(len(order), bool)
-        travels[order[head]] = True
-        known = ~travels & (mine > least)
+        leads = np.zeros(len(order), bool)
+        leads[order[head]] = True
+        known = mine[order] > least[order]
         bucket = ((value >> np.uint64(7)) % np.uint64(sort_buckets)).astype(np.int64)
-        columns = {"doc": mine, "row": row[number[part]], "start": offset[part] + first - bounds[part], "length": length}
-        for kind, chosen in ((True, np.flatnonzero(known)), (False, np.flatnonzero(travels))):
+        columns = {"doc": mine, "row": row[number[part]], "start": offset[part] + first - bounds[part], "length": length, "first": leads}
+        for kind, chosen in ((True, order[known]), (False, order[~known])):
             chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
             edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1, append=-1))
             for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -192,6 +193,7 @@ def stretches(docs: pa.Table, replies: pa.Table, buckets: int, sort_buckets: int
                 rows["known"].append(kind)
                 for c in STRETCH:
                     rows[c].append(columns[c][some].astype(np.int64).tobytes())
+                some = some[leads[some]]
                 rows["data"].append(b"" if kind else data[spread(first[some], length[some])].tobytes())
     types = {"bucket": pa.int32(), "known": pa.bool_()}
     return pa.table({c: pa.array(v, types.get(c, pa.binary())) for c, v in rows.items()})
@@ -264,7 +266,8 @@ def repeats_in_bucket(table: pa.Table, shards: int) -> pa.Table:
     settled, moved = table.filter(pa.array(known)), table.filter(pa.array(~known))
     row, start = read("row", settled), read("start", settled)
     end = start + read("length", settled)
-    length = read("length", moved)
+    leads = read("first", moved) == 1
+    length = read("length", moved)[leads]
     if len(length):
         data = np.frombuffer(b"".join(moved.column("data").to_pylist()) + bytes(128), np.uint8)
         first = np.concatenate(([0], np.cumsum(length)[:-1]))
@@ -281,16 +284,20 @@ def repeats_in_bucket(table: pa.Table, shards: int) -> pa.Table:
             w = words[order + at]
             new[1:] |= w[1:] != w[:-1]
         heads = np.flatnonzero(new)
-        doc = read("doc", moved)[number[order]]
+        doc = read("doc", moved)[leads][number[order]]
         least = np.repeat(np.minimum.reduceat(doc, heads), np.diff(np.append(heads, len(order))))
         repeat = np.sort(order[doc > least])
         if len(repeat):
             who = number[repeat]
             breaks = np.flatnonzero((np.diff(repeat) != 1) | (np.diff(who) != 0))
             a, b = np.concatenate(([0], breaks + 1)), np.append(breaks, len(repeat) - 1)
-            shift = read("start", moved)[who[a]] - first[who[a]]
-            row = np.concatenate((row, read("row", moved)[who[a]]))
-            start, end = np.concatenate((start, repeat[a] + shift)), np.concatenate((end, repeat[b] + shift + LENGTH))
+            # Every place of a text has the ranges found in it.
+            text = np.cumsum(leads) - 1
+            before, after = (np.searchsorted(who[a], text, side=s) for s in ("left", "right"))
+            found, place = spread(before, after - before), np.repeat(np.arange(len(text)), after - before)
+            shift = read("start", moved)[place] - first[text[place]]
+            row = np.concatenate((row, read("row", moved)[place]))
+            start, end = np.concatenate((start, repeat[a[found]] + shift)), np.concatenate((end, repeat[b[found]] + shift + LENGTH))
     shard = row % shards
     order = np.lexsort((start, row, shard))
     edges = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
@@ -354,7 +361,7 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", key: str = "doc
     replies = hashes.groupBy("bucket").applyInArrow(repeated_hashes, "shard int, bucket int, hashes binary")
     found = shard.cogroup(replies.groupBy("shard")).applyInArrow(
         lambda d, r: stretches(d, r, buckets, shards),
-        "bucket int, known boolean, doc binary, row binary, start binary, length binary, data binary",
+        "bucket int, known boolean, doc binary, row binary, start binary, length binary, first binary, data binary",
     )
     ranges = found.groupBy("bucket").applyInArrow(
         lambda t: repeats_in_bucket(t, shards), "shard int, rows binary, starts binary, ends binary"

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +245,19 @@ def test_repeated_strings_equal_a_window_search(docs, rows, empty):
     assert suffixes.remove_repeated_strings(empty).count() == 0
 
 
+def test_passages_that_stand_twice_in_a_later_document_go_both_times(monkeypatch):
+    monkeypatch.setattr(suffixes, "SLICE", 1000)
+    rng = random.Random(9)
+    passage = prose(rng, 60)
+    texts = [f"{passage} {prose(rng, 90)}", *(f"{prose(rng, 5)} {passage} {prose(rng, 4)} {passage} {passage}" for _ in range(3))]
+    data = [t.encode() for t in texts]
+    docs = pa.table({"shard": pa.array([0] * 4, pa.int32()), "key": range(4), "doc": range(4), "row": range(4), "copy": [False] * 4, "bytes": data})
+    found = suffixes.stretches(docs, suffixes.repeated_hashes(suffixes.hashes_of_shard(docs, 1)), 1, 1)
+    kept = suffixes.without_repeats(docs, suffixes.repeats_in_bucket(found, 1)).column("kept").to_pylist()
+    assert kept[0] == data[0]
+    assert all(len(k) <= len(d) - 3 * len(passage) for k, d in zip(kept[1:], data[1:], strict=True))
+
+
 def test_cover_resolves_every_pair_of_places():
     assert (suffixes.AHEAD >= 0).all()
     data = np.frombuffer(b"abcabcabd" * 30 + bytes(128), np.uint8)
