@@ -24,7 +24,7 @@ CANDIDATE = re.compile(f"(?<![{KEY}])[A-Za-z_+/\\-]*+[0-9][{KEY}]*+={{0,2}}")
 SHORTEST = 8
 BEFORE = re.compile(r"[^\W\d_]+")
 WORD_GROUPS = 24
-FIT_DOCUMENTS = 4000
+FIT_FINDINGS = 4000
 DICTIONARY_WORDS = 5000
 
 KNOWN_FORMS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$"
@@ -86,34 +86,39 @@ def plainly_secret() -> Column:
 
 
 def common_words(texts: DataFrame) -> frozenset[str]:
-    """The most frequent words of more than three letters in a sample of texts."""
+    """The most frequent words of more than three letters in all texts."""
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("w")).where(F.length("w") > 3)
     return frozenset(r.w for r in words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(DICTIONARY_WORDS).collect())
 
 
-def train(labelled: DataFrame):
-    """A forest from ``features`` and ``label`` (0 or 1); None unless both labels occur."""
-    if labelled.select("label").distinct().count() < 2:
+def train(labelled: DataFrame, most: int = FIT_FINDINGS):
+    """A forest from ``features`` and ``label`` (0 or 1); None unless both labels occur.
+
+    About ``most`` findings of each label are used at most, chosen by a hash.
+    Both labels weigh the same, so rare secrets are not outvoted.
+    """
+    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
-    forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=11, featuresCol="vector", labelCol="label")
-    return forest.fit(labelled.select("label", array_to_vector("features").alias("vector")))
+    total = F.when(F.col("label") == 1, counts[1.0]).otherwise(counts[0.0])
+    place = F.xxhash64(*(c for c in labelled.columns if c not in ("label", "features")), "features")
+    sample = labelled.where(F.pmod(place, total) < most)
+    weight = F.when(F.col("label") == 1, max(1.0, min(counts[0.0], most) / min(counts[1.0], most))).otherwise(
+        max(1.0, min(counts[1.0], most) / min(counts[0.0], most))
+    )
+    forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=11, featuresCol="vector", labelCol="label", weightCol="weight")
+    return forest.fit(sample.select("label", weight.alias("weight"), array_to_vector("features").alias("vector")))
 
 
 def without_false_findings(found: DataFrame, forest, least: float = 0.5) -> DataFrame:
-    """Findings that the forest takes for secrets, with its ``score``; all of them without a forest."""
+    """Findings that the forest takes for secrets, with its ``score``; without a forest, the plain secrets."""
     if forest is None:
-        return found.withColumn("score", F.lit(None).cast("double"))
+        return found.where(plainly_secret() == 1).withColumn("score", F.lit(None).cast("double"))
     scored = forest.transform(found.withColumn("vector", array_to_vector("features")))
     return scored.select(*found.columns, vector_to_array("probability")[1].alias("score")).where(F.col("score") >= least)
 
 
-def scan(docs: DataFrame, most: int = FIT_DOCUMENTS) -> DataFrame:
-    """Secrets in all documents; the forest is trained on findings in ``most`` of them at most."""
-    # Only hashes are gathered to choose the sample; its texts are then read where they lie.
-    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("hash"))
-    chosen = F.broadcast(hashed.select("hash").orderBy("hash").limit(most))
-    sample = hashed.join(chosen, "hash", "left_semi").dropDuplicates(["hash"]).drop("hash")
-    sample = materialise(sample, "secret-sample")
-    words = common_words(sample)
-    labelled = materialise(find_candidates(sample, words).withColumn("label", plainly_secret()), "labelled-findings")
-    return without_false_findings(find_candidates(docs, words), train(labelled))
+def scan(docs: DataFrame, most: int = FIT_FINDINGS) -> DataFrame:
+    """Secrets in all documents; the forest is trained on about ``most`` findings of each label at most."""
+    found = materialise(find_candidates(docs, common_words(docs)), "findings")
+    return without_false_findings(found, train(found.withColumn("label", plainly_secret()), most))

@@ -276,6 +276,17 @@ def test_secret_scan_removes_false_findings(spark):
     assert {r.doc_id for r in out} == {i for i in range(300) if i % 2}
 
 
+def test_secret_scan_finds_rare_secrets_with_a_small_fitting_sample(spark):
+    rng = random.Random(7)
+    digits = lambda n, letters: "".join(rng.choice(letters) for _ in range(n))
+    secret = lambda: f'{prose(rng, 5)} token = "{digits(32, "0123456789abcdef")}" {prose(rng, 4)}'
+    harmless = lambda: f"{prose(rng, 5)} order {digits(14, '0123456789')} {prose(rng, 4)}"
+    found = [(i, secret() if i % 100 == 50 else harmless(), "") for i in range(400)]
+    assert {r.doc_id for r in credentials.scan(spark.createDataFrame(found, DOCS), most=20).collect()} == {50, 150, 250, 350}
+    plain = spark.createDataFrame([r for r in found if r[0] % 100 != 50], DOCS)
+    assert credentials.scan(plain).count() == 0
+
+
 def test_stages_keep_the_documents_columns(spark, docs, small, tmp_path):
     for stage in (stages.drop_toxic, stages.drop_repeated_lines, stages.keep_one_of_each_class, stages.drop_contaminated):
         clashing = docs.withColumns({"n_words": F.lit(1), "removed_lines": F.lit("x"), "toxicity": F.lit(2.0)})
