@@ -1,6 +1,7 @@
 """Find credentials in text and remove false findings with a random forest.
 
-Candidates are runs of key-like characters with a digit. The forest is trained
+Candidates are runs of key-like characters with a digit, and whole values
+assigned to a telling name, whatever they are made of. The forest is trained
 on labelled findings and sees a candidate's length, how often its characters
 change class, how much of it known words cover, whether it stands in a path,
 and the words before it.
@@ -30,8 +31,12 @@ DICTIONARY_WORDS = 5000
 KNOWN_FORMS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$"
 """Published forms of access keys of common services."""
 
-NAMES = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key)[\"']?\s*[:=]\s*[\"']?$"
+NAME = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key)[\"']?\s*[:=]\s*"
 """An assignment to a name that says what the value is."""
+NAMES = NAME + r"[\"']?$"
+VALUE = re.compile(NAME + r"""(?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|["']?(?P<bare>[^\s"']\S*))""")
+QUERY = re.compile(r"[?&][\w.-]*$")
+"""Before a name in a web address, whose value ends at the next ``&`` or ``#``."""
 
 
 def character_class(c: str) -> int:
@@ -54,6 +59,27 @@ def features(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order; parts of a named value are not listed again."""
+    named = []
+    for m in VALUE.finditer(text):
+        start, end = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            value = m["bare"]
+            if QUERY.search(text, max(0, m.start() - 40), m.start()):
+                value = re.split("[&#]", value, maxsplit=1)[0]
+            end = start + len(value.rstrip("\"',;.)]}>"))
+        if end > start:
+            named.append((start, end))
+    spans, at = [], 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(named) and named[at][1] <= m.start():
+            at += 1
+        if m.end() - m.start() >= SHORTEST and (at == len(named) or m.end() <= named[at][0]):
+            spans.append(m.span())
+    return sorted(spans + named)
+
+
 def find_candidates(docs: DataFrame, words: frozenset[str] = frozenset(), text: str = "text", key: str = "doc_id") -> DataFrame:
     """A row for each candidate: key, ``start``, ``end`` (code points), ``value``, ``before`` and ``features``.
 
@@ -66,11 +92,9 @@ def find_candidates(docs: DataFrame, words: frozenset[str] = frozenset(), text:
         for b in batches:
             rows, found = [], []
             for row, t in enumerate(b.column(1).to_pylist()):
-                for m in CANDIDATE.finditer(t or ""):
-                    if m.end() - m.start() >= SHORTEST:
-                        a, z = m.span()
-                        rows.append(row)
-                        found.append((a, z, m[0], t[max(0, a - 40) : a], features(t, a, z, shared.value)))
+                for a, z in candidate_spans(t or ""):
+                    rows.append(row)
+                    found.append((a, z, t[a:z], t[max(0, a - 40) : a], features(t, a, z, shared.value)))
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(rows, pa.int64())), *columns], ["key", "start", "end", "value", "before", "features"])
 

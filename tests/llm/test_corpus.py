@@ -287,6 +287,17 @@ def test_secret_scan_finds_rare_secrets_with_a_small_fitting_sample(spark):
     assert credentials.scan(plain).count() == 0
 
 
+def test_whole_values_after_telling_names_are_candidates():
+    # Made-up passwords and keys.
+    cases = {
+        "password = correcthorsebattery": ["correcthorsebattery"], "pwd: ab!": ["ab!"], "'token': 'a b$1', 'n': 2": ["a b$1"],
+        'secret="p@ss,w0rd&more-12345"; id 1234567890': ["p@ss,w0rd&more-12345", "1234567890"], "password: ": [],
+        "http://a.example/?token=abc123def&page=2": ["abc123def"], "order 12345678, see (api_key=x9).": ["12345678", "x9"],
+    }
+    for text, values in cases.items():
+        assert [text[a:b] for a, b in credentials.candidate_spans(text)] == values
+
+
 def test_stages_keep_the_documents_columns(spark, docs, small, tmp_path):
     for stage in (stages.drop_toxic, stages.drop_repeated_lines, stages.keep_one_of_each_class, stages.drop_contaminated):
         clashing = docs.withColumns({"n_words": F.lit(1), "removed_lines": F.lit("x"), "toxicity": F.lit(2.0)})
