@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublake.llm.byte_pairs import decode_ids, encode_texts
 from sublake.llm.credentials import scan
 from sublake.llm.decontaminate import find_passages, hit_words, is_contaminated
 from sublake.llm.frames import documents
@@ -129,3 +130,14 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, tokens and keys in all documents, with their places and scores."""
     return scan(documents(spark, root)).select("doc_id", "start", "end", "value", "score")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as counts and digests."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    decoded = decode_ids(encode_texts(documents(spark, root).select("doc_id", "text"), ranks).drop("text"), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
