@@ -16,6 +16,7 @@ from sublake.llm.lines import remove_repeated_lines
 from sublake.llm.packing import pack
 from sublake.llm.pii import KINDS, find_personal_data
 from sublake.llm.pii import fit_on as fit_field
+from sublake.llm.prefix_trie import ordered_turns, prefix_trie
 from sublake.llm.sketches import as_text, containment, with_next, with_sketch
 from sublake.llm.suffixes import remove_repeated_strings
 from sublake.llm.tokens import count_tokens, token_pieces
@@ -141,3 +142,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def shared_conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations' first turns, with what storing each prefix once saves."""
+    return prefix_trie(ordered_turns(spark.read.parquet(f"{root}/conversations.parquet")))
