@@ -14,6 +14,7 @@ import heapq
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -90,11 +91,15 @@ class BytePairs:
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in content.splitlines() if line)}
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.pairs = PairRanks(self.ranks)
         self.split = regex.compile(pattern)
         self.split_ascii = re.compile(ASCII_PATTERNS[pattern], re.ASCII) if pattern in ASCII_PATTERNS else self.split
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairRanks:
+        """Built when first needed: decoding does without."""
+        return PairRanks(self.ranks)
+
     def matches(self, text: str) -> Iterator[list[str]]:
         """The pattern's matches, in lists of bounded length.
 
@@ -119,7 +124,7 @@ class BytePairs:
             for words in self.matches(text):
                 cut.append((i, words))
                 size += len(text) if len(text) < WINDOW else WINDOW
-                if size >= 4 * WINDOW:
+                if size >= 2 * WINDOW:
                     self.join(cut, out)
                     cut, size = [], 0
                     yield from out[sent:i]
