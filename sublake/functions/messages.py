@@ -49,19 +49,33 @@ def is_single_object(text: Column | str) -> Column:
     return F.coalesce(brace & valid & one & alone, F.lit(False))
 
 
+# Everything up to the next number outside a string (group 1), then the number (group 2).
+_NUMBER = r'(\G(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    """JSON with its numbers quoted, so that a string field takes their text as written.
+
+    Only a fraction, an exponent or a negative zero would be written anew
+    otherwise, so other values are left alone.
+    """
+    return F.when(text.rlike("[0-9][.eE]|-0"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_fields(text: Column | str) -> Column:
     """The 14 raw fields as a struct; all NULL unless one complete object."""
     t = _col(text)
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
-    return F.when(is_single_object(t), F.from_json(t, RAW_SCHEMA)).otherwise(empty)
+    strings, number = F.from_json(_numbers_as_strings(t), RAW_SCHEMA), F.from_json(t, "id bigint")
+    return F.when(is_single_object(t), strings.withField("id", number.getField("id"))).otherwise(empty)
 
 
 def id_is_mistyped(text: Column | str) -> Column:
     """id present, not null and not a JSON integer."""
     t = _col(text)
     as_text = F.from_json(t, "id string").getField("id")
-    as_long = F.from_json(t, "id bigint").getField("id")
-    return as_text.isNotNull() & as_long.isNull()
+    is_string = F.schema_of_variant(F.from_json(t, "id variant").getField("id")) == "STRING"
+    return as_text.isNotNull() & (is_string | ~as_text.rlike("^-?[0-9]+\\z"))
 
 
 def top_level_keys(text: Column | str) -> Column:

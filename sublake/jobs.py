@@ -287,14 +287,14 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Split the raw zone into clean and quarantine tables; return the quarantine.
 
-    Both tables come from one pass: rows are tagged with their reasons and
-    written once, partitioned by zone.
+    Clean rows keep exactly the columns of the raw zone.
     """
-    out = fresh_dir(spark, "quarantine")
-    tagged = quality.tag_quarantine(_raw(spark, root))
-    tagged.write.partitionBy("zone").parquet(out)
-    stored = spark.read.schema(tagged.schema).parquet(out)
-    return stored.where(F.col("zone") == "quarantine").select("landing_hour", "source_file", *RAW_FIELDS, "reasons")
+    out, raw = fresh_dir(spark, "quarantine"), _raw(spark, root)
+    reasons = quality.quarantine_reasons(raw)
+    raw.where(F.size(reasons) == 0).write.parquet(f"{out}/clean")
+    bad = raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    bad.select("landing_hour", "source_file", *RAW_FIELDS, "reasons").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 # Current state and histories

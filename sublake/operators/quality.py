@@ -245,13 +245,6 @@ def quarantine_reasons(df: DataFrame) -> F.Column:
     return F.when(unreadable, F.array(F.lit("unreadable"))).otherwise(found)
 
 
-def tag_quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows with their reasons and a zone: clean or quarantine."""
-    tagged = raw.select(*LANDING_FIELDS, *RAW_FIELDS, quarantine_reasons(raw).alias("reasons"))
-    zone = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    return tagged.withColumn("zone", zone)
-
-
 def flatten_addresses(raw: DataFrame) -> DataFrame:
     """uid and the one-line address of every raw row."""
     return raw.select("uid", flatten_address("address").alias("address"))

@@ -111,7 +111,14 @@ def publish_gold(tables: SnapshotTables, name: str) -> DataFrame:
     spark = tables.gold.spark
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMA)
     create_table(spark, name, columns, partition_by=("DATE",))
-    tables.gold.read().select(*GOLD_SCHEMA.names).write.insertInto(name, overwrite=True)
+    # Dynamic overwrite, if the session uses it, would keep the partitions of earlier dates.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        tables.gold.read().select(*GOLD_SCHEMA.names).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
     return spark.table(name)
 
 

@@ -29,5 +29,5 @@ def publish(records: DataFrame, sink: str, fmt: str = "text", options: dict[str,
 
 
 def read_published(spark: SparkSession, sink: str) -> DataFrame:
-    """The messages in a text sink, one row per message."""
-    return spark.read.text(sink)
+    """The messages in a text sink, one row per message, whether a job or a stream wrote them."""
+    return spark.read.option("recursiveFileLookup", "true").text(sink)

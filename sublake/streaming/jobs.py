@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the topic and the raw zone.
 
 Every job keeps a checkpoint, so it can be stopped anywhere and restarted
-without losing or repeating input. Sinks are either Spark's exactly-once
-file sink, or ``foreachBatch`` writers made idempotent per epoch: each
-epoch writes to a place named by its epoch id (or is recorded in a
-ledger committed with it), so replaying an epoch after a failure
-rewrites the same result instead of adding to it.
+without losing or repeating input. Sinks are ``foreachBatch`` writers made
+idempotent per epoch: each epoch writes to a place named by its stream and
+epoch (or is recorded in a ledger committed with it), so replaying an epoch
+after a failure rewrites the same result instead of adding to it, and a new
+checkpoint over the same output adds to what is there.
 """
 
 from __future__ import annotations
@@ -105,6 +105,27 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(stored)["id"].replace("-", "")
 
 
+def batch_folder(spark: SparkSession, out: str, checkpoint: str, epoch: int) -> str:
+    """The folder of one epoch of one stream under an output."""
+    return f"{out.rstrip('/')}/batch={stream_id(spark, checkpoint)}-{epoch:010d}"
+
+
+def _write_batches(results: DataFrame, out: str, checkpoint: str, once: bool, fmt: str = "parquet") -> None:
+    """Run a stream that writes each epoch's rows to a folder of their own."""
+
+    def write(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").format(fmt).save(batch_folder(df.sparkSession, out, checkpoint, epoch))
+
+    _run(results.writeStream.outputMode("append").foreachBatch(write), checkpoint, once)
+
+
+def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The rows of all epochs; none before the first."""
+    if not fs.exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/batch=*")
+
+
 def stream_hour_landing(spark: SparkSession, topic_path: str, root: str, checkpoint: str, once: bool = True):
     """Land the topic into hour folders; each epoch writes its own files.
 
@@ -164,9 +185,9 @@ def stream_append_ingest(
 
 
 def stream_event_publish(spark: SparkSession, raw_path: str, schema, sink: str, checkpoint: str, once: bool = True):
-    """Publish raw records as messages with the exactly-once text file sink."""
+    """Publish raw records as messages; each epoch writes its own text files."""
     values = encode_messages(table_stream(spark, raw_path, schema).select(*RAW_FIELDS))
-    _run(values.writeStream.format("text").option("path", sink), checkpoint, once)
+    _write_batches(values, sink, checkpoint, once, "text")
     return read_published(spark, sink)
 
 
@@ -209,8 +230,8 @@ def stream_hourly_window_counts(
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "messages")
     )
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
-    return spark.read.schema("window_start timestamp, window_end timestamp, messages bigint").parquet(sink)
+    _write_batches(counts, sink, checkpoint, once)
+    return _read_batches(spark, sink, "window_start timestamp, window_end timestamp, messages bigint")
 
 
 RETRY_WINDOW_MICROS = 10 * 60 * 1_000_000
@@ -286,7 +307,7 @@ def stream_dedup_messages(
 
     Values are grouped into hash buckets, each with its own state, and
     identified within a bucket by their SHA-256 digest. The stream writes
-    decision records to an exactly-once file sink; the result takes each
+    decision records; the result takes each
     message's latest decision and keeps the kept ones.
     """
     ship_library(spark)
@@ -308,8 +329,8 @@ def stream_dedup_messages(
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    _run(decisions.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, once)
-    return latest_decisions(spark.read.schema(DEDUP_OUT).parquet(sink))
+    _write_batches(decisions, sink, checkpoint, once)
+    return latest_decisions(_read_batches(spark, sink, DEDUP_OUT))
 
 
 def latest_decisions(decisions: DataFrame) -> DataFrame:
@@ -336,25 +357,21 @@ def stream_quarantine(
 ):
     """Split the stream into parsed raw rows and quarantined messages.
 
-    Each epoch overwrites its own ``epoch=N`` folder in both outputs, so a
-    replayed epoch replaces what it wrote before.
+    Each epoch overwrites its own folder in both outputs, so a replayed
+    epoch replaces what it wrote before.
     """
     def split(df: DataFrame, epoch: int) -> None:
         c = classify_messages(df).persist()
         try:
             good = c.where(F.col("reason").isNull()).select("partition", "offset", F.col("value").cast("binary").alias("value"))
-            parse_messages(good).write.mode("overwrite").parquet(f"{raw_out}/epoch={epoch}")
-            c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine_out}/epoch={epoch}")
+            parse_messages(good).write.mode("overwrite").parquet(batch_folder(df.sparkSession, raw_out, checkpoint, epoch))
+            bad = c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+            bad.write.mode("overwrite").parquet(batch_folder(df.sparkSession, quarantine_out, checkpoint, epoch))
         finally:
             c.unpersist()
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(split), checkpoint, once)
-    schema = "partition int, offset long, reason string, value string"
-    if not fs.exists(spark, quarantine_out):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(quarantine_out).select("partition", "offset", "reason", "value")
+    return _read_batches(spark, quarantine_out, "partition int, offset long, reason string, value string")
 
 
 STREAM_LAYOUT = StateLayout(

@@ -62,3 +62,52 @@ def test_two_checkpoints_into_the_same_tables(spark, small, scratch):
     merged = jobs.stream_subscription_upsert(spark, f"{scratch}/all", f"{scratch}/state2", f"{scratch}/u2")
     assert sorted(landed.collect()) == sorted(whole.collect())
     assert state.agg(F.sum("messages")).first() == merged.agg(F.sum("messages")).first()
+
+
+def test_reports_and_messages_of_an_earlier_checkpoint_stay(spark, small, scratch):
+    use_utc(spark)
+    topic = spark.read.parquet(f"{small}/topic_messages.parquet")
+    raw = spark.read.parquet(f"{small}/raw_subscriptions.parquet")
+    windows, kept = [], []
+    for half in (0, 1):
+        topic.where(F.col("offset") % 2 == half).coalesce(1).write.parquet(f"{scratch}/half{half}")
+        raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(2)) == half).coalesce(1).write.parquet(f"{scratch}/raw{half}")
+        bad = jobs.stream_quarantine(spark, f"{scratch}/half{half}", f"{scratch}/good", f"{scratch}/bad", f"{scratch}/q{half}")
+        sent = jobs.stream_event_publish(spark, f"{scratch}/raw{half}", raw.schema, f"{scratch}/sent", f"{scratch}/p{half}")
+        windows.append(set(jobs.stream_hourly_window_counts(spark, f"{scratch}/half{half}", f"{scratch}/hours", f"{scratch}/w{half}").collect()))
+        kept.append(set(jobs.stream_dedup_messages(spark, f"{scratch}/half{half}", f"{scratch}/kept", f"{scratch}/d{half}").collect()))
+    assert bad.count() + spark.read.parquet(f"{scratch}/good").count() == topic.count()
+    assert sent.count() == raw.count()
+    assert windows[0] and windows[0] < windows[1] and kept[0] and kept[0] < kept[1]
+
+
+def test_numbers_keep_their_text_and_ids_of_any_size_are_integers(spark):
+    use_utc(spark)
+    text = '{"id":%s,"plan":%s,"address":"Rua 1.50, \\"2e3\\"","x":{"id":"1"}}'
+    for written in ("1.50", "1e3", "-1.0E+2", "-0", "12", "9" * 60):
+        df = spark.createDataFrame([(text % (7, written),)], "v string")
+        got = df.select(messages.parse_fields("v").alias("r")).select("r.*").first()
+        assert (got.id, got.plan, got.address) == (7, written, 'Rua 1.50, "2e3"')
+    ids = {"1": False, "-5": False, "9" * 20: False, "9" * 60: False, "null": False, '"1"': True, "1.0": True, "1e3": True, "true": True, "[1]": True, '"x"': True}
+    df = spark.createDataFrame([(text % (i, 1), wrong) for i, wrong in ids.items()], "v string, wrong boolean")
+    assert df.where(messages.id_is_mistyped("v") != F.col("wrong")).count() == 0
+
+
+def test_published_gold_shows_only_the_latest_date(spark, scratch):
+    from sublake.plans.snapshot import publish_gold, refresh_snapshots, snapshot_tables
+    from sublake.sources.snapshot import Run
+
+    use_utc(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS gold_dates LOCATION '{scratch}/gold'")
+    tables = snapshot_tables(spark, f"{scratch}/lake")
+    empty = tuple(None for _ in RAW_SCHEMA)
+    rows = spark.createDataFrame([empty, tuple("Gold" if f.name == "plan" else None for f in RAW_SCHEMA)], RAW_SCHEMA)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for day in (1, 2):
+            refresh_snapshots(rows, tables, Run(day, times.utc(2018, 12, day)))
+            shown = publish_gold(tables, "gold_dates.plans").collect()
+            assert len(shown) == 2 and {r.DATE.day for r in shown} == {day}
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic"
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
