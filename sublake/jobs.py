@@ -23,9 +23,12 @@ from sublake.functions.catalog import register_sla_function, sql_price_case, sql
 from sublake.functions.times import birth_date_value, created_at_value, hour_folder, updated_at_value, utc
 from sublake.functions.times import format_event_times as as_sent
 from sublake.operators import approx, current, enrich, identity, models, quality, revenue, runlog, summaries, timeseries
+from sublake.operators import message_schema
 from sublake.operators import topic as topic_ops
 from sublake.plans.append import append_hour_batches, cumulative_totals, ensure_append_tables, run_append_pipeline
+from sublake.plans import file_ingest
 from sublake.plans.backfill import hour_backfill as run_hour_backfill
+from sublake.plans.compaction import compact
 from sublake.plans.snapshot import publish_gold, refresh_snapshots, run_snapshot_pipeline, snapshot_tables
 from sublake.plans.upsert import merge_hours, subscription_state_table
 from sublake.schemas import GOLD_SCHEMA, RAW_DDL, RAW_FIELDS
@@ -434,6 +437,11 @@ def json_line_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return topic_ops.json_line_diagnostics(_topic(spark, root))
 
 
+def message_schema_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every key path and value type that messages hold, with counts and first and last times."""
+    return message_schema.message_schema_catalog(_topic(spark, root))
+
+
 def retry_duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
     """Message values published more than once: producer retries."""
     return topic_ops.retry_duplicate_messages(_topic(spark, root))
@@ -592,6 +600,21 @@ def hour_backfill(spark: SparkSession, root: str) -> DataFrame:
     return result.report
 
 
+def new_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append every raw file exactly once in daily runs, caught up month by month; one row per run."""
+    raw = _raw(spark, root)
+    name = file_ingest.ensure_file_table(spark, _namespace(), fresh_dir(spark, "files"))
+    months = raw.select(F.last_day(F.to_date("landed_at")).alias("end")).distinct().orderBy("end").collect()
+    for (end,) in months:
+        file_ingest.ingest_new_files(raw, name, end)
+    return file_ingest.runs(spark, name)
+
+
+def raw_zone_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The raw zone in few large files per hour folder; one row per hour."""
+    return compact(_raw(spark, root), fresh_dir(spark, "compacted"), "first")
+
+
 def subscription_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge landing hours into a current-state table, newest month first."""
     raw = _raw(spark, root)
