@@ -4,17 +4,12 @@ An exact set-similarity join over the words of each line. Words are ordered
 from rare to common. Two similar lines differ in so few words that two
 neighbours in this order are the same among the first words of both (prefix
 filter); lengths and the neighbours' places rule out most other pairs; the rest
-are compared word by word. A removed line always resembles an earlier
-one, and no two lines that stay resemble each other. Lines without words stay.
-
-Large families of similar lines are thinned first by comparing each line with
-the earliest one that shares neighbours, so their pairs are never listed.
+are compared word by word. A line goes if it resembles any earlier line of the
+input, whether that one stays or not. Lines without words stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,75 +84,73 @@ def can_match(a: str, b: str) -> Column:
     )
 
 
-def words_in(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct words of the lines at the given places."""
-    wanted = materialise(places.groupBy("doc", "part").agg(F.collect_set("no").alias("nos")), "line-places")
-    lines = join_small(docs, wanted, ["doc", "part"]).select(
-        "doc", "part", F.explode("nos").alias("no"), F.split("text", "\n").alias("lines")
-    )
-    words = lines.select(F.struct(*LINE).alias("line"), words_of(F.get("lines", F.col("no"))).alias("words"))
-    return materialise(words.dropDuplicates(["line"]), "line-words")
+def sharing(lines: DataFrame) -> DataFrame:
+    """Neighbours that lines with different words have in common: ``pair``, ``set`` and its place ``at`` in the line.
+
+    Lines with the same words send one record for each pair, of two hashes, and
+    most pairs stand in one line only and end here.
+    """
+    one = lines.where("prefix is not null").groupBy("set").agg(F.first("prefix").alias("prefix"))
+    keyed = one.select("set", F.posexplode("prefix").alias("at", "pair"))
+    by_pair = Window.partitionBy("pair").orderBy("set")
+    met = keyed.withColumns({"before": F.lag("set").over(by_pair), "after": F.lead("set").over(by_pair)})
+    return materialise(met.where("before is not null or after is not null").select("pair", "set", "at"), "shared-pairs")
+
+
+def words_in(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``set`` and the hashes of its distinct words, for lines given by set and place."""
+    places = lines.groupBy("line.doc", "line.part").agg(F.collect_list(F.struct("line.no", "set")).alias("wanted"))
+    found = join_small(docs, materialise(places, "line-places"), ["doc", "part"])
+    found = found.select("doc", "part", F.explode("wanted").alias("wanted"), F.split("text", "\n").alias("lines"))
+    words = F.transform(words_of(F.get("lines", F.col("wanted.no"))), lambda w: F.xxhash64(w))
+    return materialise(found.select("wanted.set", words.alias("words")).dropDuplicates(["set"]), "line-words")
 
 
 def similar(words: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The later line of each pair (``one`` before ``other``) whose word sets are similar."""
-    pairs = materialise(pairs.distinct(), "line-pairs")
-    places = materialise(pairs.select(F.col("one").alias("line")).union(pairs.select("other")).distinct(), "line-places")
-    own = join_small(words, places, ["line"])
-    both = pairs.join(own.toDF("one", "a"), "one").join(own.toDF("other", "b"), "other")
+    """The later set of each pair (``one`` before ``other``) whose words overlap enough."""
+    both = pairs.join(words.toDF("one", "a"), "one").join(words.toDF("other", "b"), "other")
     common = F.size(F.array_intersect("a", "b"))
     alike = both.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9)
-    return materialise(alike.select(F.col("other").alias("line")).distinct(), "similar-lines")
-
-
-def sharing(lines: DataFrame) -> DataFrame:
-    """Lines that share a pair of neighbours with others, each with the earliest of them."""
-    by_pair = Window.partitionBy("pair").orderBy("line")
-    return lines.withColumns({
-        "leader": F.first("line").over(by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "following": F.lead("line").over(by_pair),
-    }).where((F.col("line.place") != F.col("leader.place")) | F.col("following").isNotNull()).drop("following")
+    return materialise(alike.select(F.col("other").alias("set")).distinct(), "similar-lines")
 
 
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Places of lines that resemble an earlier one with other words.
+    """``set`` of all lines that resemble an earlier one with other words.
 
-    Rounds of comparing with leaders go on while they remove a fair share of
-    the lines; only then are the remaining pairs compared.
+    Each line meets the earliest one that shares neighbours with it first. Those
+    that resemble it are decided, so the members of a large family don't all
+    meet. The others are compared with every earlier line that shares neighbours.
     """
-    left, gone = materialise(sharing(lines), "lines-by-pair"), []
-    words = words_in(docs, left.select("line.place.*").distinct())
-    while True:
-        led = left.where((F.col("line.place") != F.col("leader.place")) & can_match("leader", "line"))
-        gone.append(similar(words, led.select(F.col("leader.place").alias("one"), F.col("line.place").alias("other"))))
-        stay = left.join(gone[-1].withColumnRenamed("line", "gone"), F.col("line.place") == F.col("gone"), "left_anti")
-        left = materialise(sharing(stay.select("pair", "line")), "lines-by-pair")
-        if gone[-1].count() * 20 <= left.select("line.place").distinct().count():
-            break
-    # Two lines that share several pairs of neighbours meet at one of them only.
-    pairs = left.groupBy(F.col("line.place").alias("place")).agg(F.collect_set("pair").alias("pairs"))
-    keyed = materialise(left.withColumn("place", F.col("line.place")).join(pairs, "place").select("pair", "line", "pairs"), "lines-left")
-    one, other = keyed.toDF("pair", "one", "pairs_one"), keyed.toDF("pair", "other", "pairs_other")
-    meet = (F.col("one.place") < F.col("other.place")) & can_match("one", "other")
-    rest = one.join(other, "pair").where(meet & (F.get(F.array_intersect("pairs_one", "pairs_other"), F.lit(0)) == F.col("pair")))
-    gone.append(similar(words, rest.select(F.col("one.place").alias("one"), F.col("other.place").alias("other"))))
-    return reduce(DataFrame.union, gone).distinct().select("line.*")
+    shared = sharing(lines)
+    wanted = materialise(shared.select("set").distinct(), "shared-sets")
+    known = join_small(lines, wanted, ["set"]).groupBy("set").agg(F.min(F.struct(*LINE)).alias("line"), F.first("size").alias("size"), F.first("bits").alias("bits"))
+    known = materialise(known, "known-lines")
+    members = materialise(shared.join(known, "set").select("pair", F.struct("line", "set", "size", "bits", "at").alias("own")), "lines-by-pair")
+    by_pair = Window.partitionBy("pair").orderBy("own.line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = members.withColumn("leader", F.first("own").over(by_pair)).where(F.col("own.set") != F.col("leader.set")).where(can_match("leader", "own"))
+    first = materialise(led.select(F.col("leader.set").alias("one"), F.col("own.set").alias("other")).distinct(), "line-pairs")
+    words = words_in(docs, known.join(first.select(F.col("one").alias("set")).union(first.select("other")).distinct(), "set"))
+    decided = similar(words, first)
+    open_ = join_small(members.withColumn("set", F.col("own.set")), decided, ["set"], "left_anti")
+    earlier = members.select("pair", F.col("own").alias("one"))
+    meet = (F.col("one.line") < F.col("own.line")) & can_match("one", "own")
+    rest = open_.join(earlier, "pair").where(meet).select(F.col("one.set").alias("one"), F.col("own.set").alias("other")).distinct()
+    rest = materialise(rest.join(first, ["one", "other"], "left_anti"), "line-pairs")
+    if rest.isEmpty():
+        return decided
+    words = words_in(docs, known.join(rest.select(F.col("one").alias("set")).union(rest.select("other")).distinct(), "set"))
+    return decided.union(similar(words, rest))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (``doc``, ``part``, ``no``) of all lines to remove."""
     lines = materialise(all_lines(docs), "lines")
+    near = near_lines(docs, lines).withColumn("near", F.lit(True))
     place = F.struct(*LINE)
-    # Lines with the same words: one stands for all, the earliest.
-    first = lines.groupBy("set").agg(F.min(F.struct(*LINE, "size", "bits", "prefix")).alias("first")).select("first.*")
-    keyed = first.where("prefix is not null").select(
-        F.posexplode("prefix").alias("at", "pair"), place.alias("place"), "size", "bits"
-    ).select("pair", F.struct("place", "size", "bits", "at").alias("line"))
-    near = materialise(near_lines(docs, keyed), "near-lines").withColumn("near", F.lit(True))
-    # Every copy of a removed line goes, and every copy but the first of the others.
-    heads = lines.groupBy("set").agg(F.min(place).alias("first")).select("set", "first", "first.*")
-    heads = heads.join(near, LINE, "left").select("set", "first", F.col("near").isNotNull().alias("near"))
-    return lines.join(heads, "set").where(F.col("near") | (place != F.col("first"))).select(*LINE)
+    # Every copy of a line that resembles an earlier one goes, and every copy but the first of the others.
+    copies = lines.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(near, "set", "left")
+    going = materialise(copies.where("near or n > 1").select("set", "first", F.coalesce("near", F.lit(False)).alias("near")), "going-lines")
+    return join_small(lines, going, ["set"]).where(F.col("near") | (place != F.col("first"))).select(*LINE)
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

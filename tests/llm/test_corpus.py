@@ -210,7 +210,7 @@ def test_blocks_of_a_large_family_find_the_same_links(docs, monkeypatch):
     assert {r.doc_id: r for r in jaccard.similar_documents(docs).collect()} == whole
 
 
-def test_removed_lines_resemble_earlier_ones_and_kept_ones_do_not(docs, rows, empty):
+def test_exactly_the_lines_that_resemble_an_earlier_one_go(docs, rows, empty):
     out = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
     gone = {(k, i) for k, r in out.items() for i in r.removed_lines}
     seen: list[tuple[tuple[int, int], frozenset[str]]] = []
@@ -224,7 +224,7 @@ def test_removed_lines_resemble_earlier_ones_and_kept_ones_do_not(docs, rows, em
             if line.strip(" "):
                 words = frozenset(line.split(" "))
                 alike = [place for place, other in seen if len(words & other) >= 0.8 * len(words | other)]
-                assert bool(alike) if (k, i) in gone else all(a in gone for a in alike)
+                assert bool(alike) == ((k, i) in gone)
                 seen.append(((k, i), words))
     assert gone and lines.remove_repeated_lines(empty).count() == 0
 
@@ -313,3 +313,11 @@ def test_queries_return_every_document(spark, small):
     assert first.kept_sha256 == hashlib.sha256(text.encode()).hexdigest()
     held = queries.toxicity_scores(spark, small).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in held)
+
+
+def test_every_line_of_a_chain_goes_but_the_first(spark):
+    # Neighbours differ in one word of ten, the ends in four.
+    words = [f"w{i}" for i in range(10)]
+    chain = [" ".join([*(f"v{i}" for i in range(n)), *words[n:]]) for n in range(5)]
+    out = lines.remove_repeated_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(chain)], DOCS))
+    assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: [0] if i else [] for i in range(5)}
