@@ -35,7 +35,8 @@ def rarity(docs: DataFrame) -> Column:
     n[[r.g for r in counts]] = [r["count"] for r in counts]
     rank = np.empty(RARITY_GROUPS, np.int32)
     rank[np.argsort(n, kind="stable")] = np.arange(RARITY_GROUPS)
-    return F.lit(rank)
+    # One string, which Spark turns into a constant array: handing over single numbers takes many seconds.
+    return F.split(F.lit(" ".join(map(str, rank.tolist()))), " ").cast("array<int>")
 
 
 def numbered(line: Column, ranks: Column) -> Column:
@@ -74,48 +75,51 @@ def parity(words: Column) -> Column:
 
 
 def can_match(a: str, b: str) -> Column:
-    """Length, positional and parity filters for two lines that share neighbours in their prefixes."""
-    size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "at") for x in (a, b))
+    """Length, positional and parity filters for two lines that share neighbours in their prefixes.
+
+    ``a`` and ``b`` are what stands before the names of each line's columns.
+    """
+    size_a, size_b, at_a, at_b = (F.col(f"{x}{c}") for c in ("size", "at") for x in (a, b))
     least = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     return (
         (size_a >= size_b * SIMILARITY - 1e-9) & (size_b >= size_a * SIMILARITY - 1e-9)
-        & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= size_a + size_b - 2 * least)
+        & (F.bit_count(F.col(f"{a}bits").bitwiseXOR(F.col(f"{b}bits"))) <= size_a + size_b - 2 * least)
         & (F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b) >= least)
     )
 
 
 def sharing(lines: DataFrame) -> DataFrame:
-    """Neighbours that lines with different words have in common: ``pair``, ``set`` and its place ``at`` in the line.
+    """Neighbours that different lines have in common: ``pair``, ``set`` and its place ``at`` in the line.
 
-    Lines with the same words send one record for each pair, of two hashes, and
-    most pairs stand in one line only and end here.
+    A record is two hashes and a place; most pairs stand in one line only and end here.
     """
-    one = lines.where("prefix is not null").groupBy("set").agg(F.first("prefix").alias("prefix"))
-    keyed = one.select("set", F.posexplode("prefix").alias("at", "pair"))
+    keyed = lines.where("prefix is not null").select("set", F.posexplode("prefix").alias("at", "pair"))
     by_pair = Window.partitionBy("pair").orderBy("set")
     met = keyed.withColumns({"before": F.lag("set").over(by_pair), "after": F.lead("set").over(by_pair)})
     return materialise(met.where("before is not null or after is not null").select("pair", "set", "at"), "shared-pairs")
 
 
 def words_in(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``set`` and the hashes of its distinct words, for lines given by set and place."""
-    places = lines.groupBy("line.doc", "line.part").agg(F.collect_list(F.struct("line.no", "set")).alias("wanted"))
+    """``line`` and the hashes of its distinct words, for numbered lines with their places."""
+    places = lines.groupBy("doc", "part").agg(F.collect_list(F.struct("no", "line")).alias("wanted"))
     found = join_small(docs, materialise(places, "line-places"), ["doc", "part"])
     found = found.select("doc", "part", F.explode("wanted").alias("wanted"), F.split("text", "\n").alias("lines"))
     words = F.transform(words_of(F.get("lines", F.col("wanted.no"))), lambda w: F.xxhash64(w))
-    return materialise(found.select("wanted.set", words.alias("words")).dropDuplicates(["set"]), "line-words")
+    return materialise(found.select("wanted.line", words.alias("words")).dropDuplicates(["line"]), "line-words")
 
 
-def similar(words: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The later set of each pair (``one`` before ``other``) whose words overlap enough."""
+def similar(docs: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The later ``line`` of each pair (``one`` before ``other``) whose words overlap enough."""
+    met = pairs.select(F.col("one").alias("line")).union(pairs.select("other")).distinct()
+    words = words_in(docs, known.join(met, "line"))
     both = pairs.join(words.toDF("one", "a"), "one").join(words.toDF("other", "b"), "other")
     common = F.size(F.array_intersect("a", "b"))
     alike = both.where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9)
-    return materialise(alike.select(F.col("other").alias("set")).distinct(), "similar-lines")
+    return materialise(alike.select(F.col("other").alias("line")).distinct(), "similar-lines")
 
 
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``set`` of all lines that resemble an earlier one with other words.
+    """``set`` of all lines that resemble an earlier one with other words; ``lines`` are all different.
 
     Each line meets the earliest one that shares neighbours with it first. Those
     that resemble it are decided, so the members of a large family don't all
@@ -123,33 +127,33 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     shared = sharing(lines)
     wanted = materialise(shared.select("set").distinct(), "shared-sets")
-    known = join_small(lines, wanted, ["set"]).groupBy("set").agg(F.min(F.struct(*LINE)).alias("line"), F.first("size").alias("size"), F.first("bits").alias("bits"))
-    known = materialise(known, "known-lines")
-    members = materialise(shared.join(known, "set").select("pair", F.struct("line", "set", "size", "bits", "at").alias("own")), "lines-by-pair")
-    by_pair = Window.partitionBy("pair").orderBy("own.line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    led = members.withColumn("leader", F.first("own").over(by_pair)).where(F.col("own.set") != F.col("leader.set")).where(can_match("leader", "own"))
-    first = materialise(led.select(F.col("leader.set").alias("one"), F.col("own.set").alias("other")).distinct(), "line-pairs")
-    words = words_in(docs, known.join(first.select(F.col("one").alias("set")).union(first.select("other")).distinct(), "set"))
-    decided = similar(words, first)
-    open_ = join_small(members.withColumn("set", F.col("own.set")), decided, ["set"], "left_anti")
-    earlier = members.select("pair", F.col("own").alias("one"))
-    meet = (F.col("one.line") < F.col("own.line")) & can_match("one", "own")
-    rest = open_.join(earlier, "pair").where(meet).select(F.col("one.set").alias("one"), F.col("own.set").alias("other")).distinct()
-    rest = materialise(rest.join(first, ["one", "other"], "left_anti"), "line-pairs")
-    if rest.isEmpty():
-        return decided
-    words = words_in(docs, known.join(rest.select(F.col("one").alias("set")).union(rest.select("other")).distinct(), "set"))
-    return decided.union(similar(words, rest))
+    known = join_small(lines.drop("prefix"), wanted, ["set"]).repartitionByRange(*LINE).sortWithinPartitions(*LINE)
+    # Numbers in reading order are shorter than places. They are written down, so they stay the same.
+    known = materialise(known.withColumn("line", F.monotonically_increasing_id()), "known-lines")
+    members = join_small(shared, known.select("set", "line", "size", "bits"), ["set"])
+    members = materialise(members.select("pair", "line", "size", "bits", "at"), "lines-by-pair")
+    by_pair = Window.partitionBy("pair").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = members.withColumn("leader", F.first(F.struct("line", "size", "bits", "at")).over(by_pair))
+    led = led.where((F.col("line") != F.col("leader.line")) & can_match("leader.", ""))
+    led = materialise(led.select(F.col("leader.line").alias("one"), F.col("line").alias("other")).distinct(), "line-pairs")
+    decided = similar(docs, known, led)
+    earlier = members.select("pair", *(F.col(c).alias(f"one_{c}") for c in ("line", "size", "bits", "at")))
+    rest = join_small(members, decided, ["line"], "left_anti").join(earlier, "pair").where((F.col("one_line") < F.col("line")) & can_match("one_", ""))
+    rest = rest.select(F.col("one_line").alias("one"), F.col("line").alias("other")).distinct().join(led, ["one", "other"], "left_anti")
+    gone = decided.union(similar(docs, known, materialise(rest, "line-pairs")))
+    return known.join(gone, "line").select("set")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (``doc``, ``part``, ``no``) of all lines to remove."""
     lines = materialise(all_lines(docs), "lines")
-    near = near_lines(docs, lines).withColumn("near", F.lit(True))
     place = F.struct(*LINE)
+    copies = materialise(lines.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied-lines")
+    # Of lines with the same words, the earliest stands for all.
+    heads = join_small(lines, copies, ["set"], "left").where(F.col("first").isNull() | (place == F.col("first"))).drop("first")
+    near = materialise(near_lines(docs, heads).withColumn("near", F.lit(True)), "near-lines")
     # Every copy of a line that resembles an earlier one goes, and every copy but the first of the others.
-    copies = lines.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(near, "set", "left")
-    going = materialise(copies.where("near or n > 1").select("set", "first", F.coalesce("near", F.lit(False)).alias("near")), "going-lines")
+    going = materialise(copies.join(near, "set", "full"), "going-lines")
     return join_small(lines, going, ["set"]).where(F.col("near") | (place != F.col("first"))).select(*LINE)
 
 
