@@ -23,10 +23,10 @@ from sublake.functions.catalog import register_sla_function, sql_price_case, sql
 from sublake.functions.times import birth_date_value, created_at_value, hour_folder, updated_at_value, utc
 from sublake.functions.times import format_event_times as as_sent
 from sublake.operators import approx, current, enrich, identity, models, quality, revenue, runlog, summaries, timeseries
-from sublake.operators import message_schema
+from sublake.operators import active_ranges, changes, message_schema
 from sublake.operators import topic as topic_ops
 from sublake.plans.append import append_hour_batches, cumulative_totals, ensure_append_tables, run_append_pipeline
-from sublake.plans import file_ingest
+from sublake.plans import file_ingest, lookup
 from sublake.plans.backfill import hour_backfill as run_hour_backfill
 from sublake.plans.compaction import compact
 from sublake.plans.snapshot import publish_gold, refresh_snapshots, run_snapshot_pipeline, snapshot_tables
@@ -338,6 +338,11 @@ def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return current.signup_cohorts(_raw(spark, root))
 
 
+def snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions added to, removed from or changed in the active ones, landing day by landing day."""
+    return changes.snapshot_change_feed(_raw(spark, root))
+
+
 def status_history_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Each subscription's status history as validity intervals."""
     return current.status_history_intervals(_raw(spark, root))
@@ -358,6 +363,14 @@ def approx_distinct_subscribers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_subscribers(_raw(spark, root))
 
 
+def active_subscribers_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active subscriptions in every range of weeks, from stored hourly sketches."""
+    out = fresh_dir(spark, "active-sketches")
+    active_ranges.hourly_sketches(_raw(spark, root)).write.parquet(f"{out}/hours")
+    active_ranges.weekly_sketches(spark.read.parquet(f"{out}/hours")).write.parquet(f"{out}/weeks")
+    return active_ranges.active_in_every_range(spark.read.parquet(f"{out}/weeks"))
+
+
 def approx_heavy_hitter_uids(spark: SparkSession, root: str) -> DataFrame:
     """Subscriptions holding at least 1% of records, from bounded-memory summaries."""
     return approx.approx_heavy_hitter_uids(_raw(spark, root))
@@ -615,6 +628,13 @@ def raw_zone_compaction(spark: SparkSession, root: str) -> DataFrame:
     return compact(_raw(spark, root), fresh_dir(spark, "compacted"), "first")
 
 
+def subscriber_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw record of the subscriptions labelled last, from a table ordered by subscription."""
+    stored = fresh_dir(spark, "by-subscription")
+    lookup.store_by_subscription(_raw(spark, root), stored)
+    return lookup.find_records(spark, stored, lookup.latest_labelled(_table(spark, root, "churn_labels")))
+
+
 def subscription_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge landing hours into a current-state table, newest month first."""
     raw = _raw(spark, root)
