@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ TOLERANCE = 1e-6
 BLOCK = 4096
 """Texts of one candidate group compared in one task; larger groups are compared block by block."""
 
+PART_BYTES = 1 << 20
+"""Text bytes hashed at once; each of them takes tens of bytes of memory meanwhile."""
+
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 _RANDOM = np.random.default_rng(7)
 FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -171,11 +175,20 @@ def count_links(left: pa.Table, right: pa.Table | None) -> pa.Table:
     return pa.table({"text": everyone, "links": links, "label": label})
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut between texts (column 1) after about ``PART_BYTES`` each."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), b.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield b.slice(start, end - start)
+
+
 def texts_and_bands(docs: DataFrame) -> DataFrame:
     """``doc``, ``text`` (a number for its shingle set) and the hashes of its MinHash bands."""
 
     def read(batches):
-        for b in batches:
+        for b in small_parts(batches):
             sets = shingle_sets(b.column(1).to_pylist()) if b.num_rows else []
             if not sets:
                 continue
@@ -195,7 +208,7 @@ def link_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Compare the texts of each candidate group; a row for each text and block pair."""
 
     def read(batches):
-        for b in batches:
+        for b in small_parts(batches):
             if b.num_rows:
                 sets = shingle_sets(b.column(1).to_pylist())
                 columns = [pa.array([v.tobytes() for v in x], pa.binary()) for x in (minhashes(sets), sets)]

@@ -24,7 +24,8 @@ LINE = ["doc", "part", "no"]
 
 
 def words_of(line: Column) -> Column:
-    return F.array_distinct(F.split(line, " "))
+    """Hashes of a line's distinct words."""
+    return F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
 
 
 def rarity(docs: DataFrame) -> Column:
@@ -46,7 +47,7 @@ def numbered(line: Column, ranks: Column) -> Column:
         group = word.bitwiseAND(RARITY_GROUPS - 1).cast("int")
         return F.shiftleft(F.get(ranks, group).cast("long"), 32) + F.shiftrightunsigned(word, 32)
 
-    return F.sort_array(F.transform(F.transform(words_of(line), lambda w: F.xxhash64(w)), number))
+    return F.sort_array(F.transform(words_of(line), number))
 
 
 def all_lines(docs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def words_in(docs: DataFrame, lines: DataFrame) -> DataFrame:
     places = lines.groupBy("doc", "part").agg(F.collect_list(F.struct("no", "line")).alias("wanted"))
     found = join_small(docs, materialise(places, "line-places"), ["doc", "part"])
     found = found.select("doc", "part", F.explode("wanted").alias("wanted"), F.split("text", "\n").alias("lines"))
-    words = F.transform(words_of(F.get("lines", F.col("wanted.no"))), lambda w: F.xxhash64(w))
+    words = words_of(F.get("lines", F.col("wanted.no")))
     return materialise(found.select("wanted.line", words.alias("words")).dropDuplicates(["line"]), "line-words")
 
 
