@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from sublake.functions.catalog import plan_price, sla_tier
 from sublake.functions.times import hour_folder
+from sublake.operators.summaries import row_counts
 from sublake.schemas import RAW_DDL, RAW_FIELDS
-from sublake.sources.catalog import append_table, create_namespace, create_table
+from sublake.sources.catalog import append_table, create_namespace, create_table, read_table
 from sublake.sources.raw import RawZone
 
 RAW_TABLE = "raw_subscriptions"
@@ -54,6 +55,7 @@ def summary_batch(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 class AppendResult:
     folder: str
     summary: DataFrame
+    hour_rows: int
     raw_table_rows: int
 
 
@@ -78,12 +80,12 @@ def run_append_pipeline(
     hour = hour.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_table(hour, raw_name)
-        total = spark.table(raw_name).count()
+        counts = {r.stage: r.rows for r in row_counts(hour=hour, table=read_table(spark, raw_name)).collect()}
         batch = summary_batch(hour)
         append_table(batch, summary_name)
     finally:
         hour.unpersist()
-    return AppendResult(folder=folder, summary=summary_batch(zone.read_hour(folder)), raw_table_rows=total)
+    return AppendResult(folder=folder, summary=summary_batch(zone.read_hour(folder)), hour_rows=counts["hour"], raw_table_rows=counts["table"])
 
 
 def append_hour_batches(rows: DataFrame, summary_name: str) -> None:

@@ -15,6 +15,13 @@ from sublake.operators.current import latest_subscription_state
 from sublake.plans import lookup
 from sublake.session import use_utc
 
+# Price and tier of each plan.
+CATALOG = {
+    "Basic": (6, "Low"), "Bronze": (8, "Normal"), "Business": (10, "High"), "Diamond": (14, "High"), "Essential": (9, "Normal"),
+    "Free Trial": (0, "Low"), "Gold": (25, "High"), "Platinum": (9, "High"), "Premium": (13, "High"), "Professional": (17, "Normal"),
+    "Silver": (11, "Normal"), "Standard": (13, "Normal"), "Starter": (5, "Low"), "Student": (2, "Low"),
+}
+
 
 @pytest.fixture(scope="module")
 def raw(spark, small):
@@ -77,3 +84,16 @@ def test_a_lookup_reads_few_rows(spark, raw, scratch):
     assert len(found._jdf.queryExecution().toRdd().collect()) > 0
     read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
     assert 0 < read <= raw.count() / 5
+
+
+def test_sql_over_stage_views_equals_counting_rows(spark, small, raw):
+    groups: dict[tuple, list] = {}
+    for r in raw.select("plan", "status", "uid").collect():
+        price, tier = CATALOG.get(r.plan, (0, "Low"))
+        group = groups.setdefault((tier, r.status), [0, set(), 0])
+        group[0] += 1
+        group[1] |= {r.uid.lower()} if r.uid else set()
+        group[2] += price
+    want = {key: (n, len(uids), total) for key, (n, uids, total) in groups.items()}
+    got = {(r.sla, r.status): (r.records, r.subscriptions, int(r.list_price_total)) for r in jobs.sql_view_query(spark, small).collect()}
+    assert got == want

@@ -114,7 +114,7 @@ def test_append_pipeline_grows_and_readers_sum(spark, medium, scratch):
     first = run_append_pipeline(spark, zone, ns, as_of_for(hour), location=f"{scratch}/ns")
     second = run_append_pipeline(spark, zone, ns, as_of_for(hour), location=f"{scratch}/ns")
     n = raw.where(F.col("landing_hour") == hour).count()
-    assert first.raw_table_rows == n and second.raw_table_rows == 2 * n
+    assert first.hour_rows == first.raw_table_rows == n and second.raw_table_rows == 2 * n
     batch = {(r["PLAN"], r["STATE_UF"]): r["USER_AMOUNT"] for r in first.summary.collect()}
     totals = {(r["PLAN"], r["STATE_UF"]): (r["USER_AMOUNT"], r["batches"])
               for r in cumulative_totals(spark, f"{ns}.plan_state_summary").collect()}
