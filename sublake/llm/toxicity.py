@@ -1,16 +1,18 @@
 """Toxicity scores from compression distance.
 
-One zstandard dictionary is trained on ordinary text. A second one holds, in
-front of the same bytes, the passages that set toxic text apart. A window of
-text that compresses better with the second dictionary sounds toxic; a small
-logistic model, fitted on labelled documents that neither dictionary saw,
-turns the windows' savings into a calibrated score.
+One zstandard dictionary is trained on ordinary text. A second one is trained
+on the telling words of toxic text and stands in front of the same bytes. A
+window of text that compresses better with the second dictionary sounds toxic;
+a small logistic model turns the windows' savings into a calibrated score. It is
+fitted on savings of labelled documents that the dictionaries used had not seen.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import defaultdict
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,15 @@ from pyspark.sql import functions as F
 
 from sublake.llm.frames import map_batches, schema_with
 
-WINDOW, STEP = 48, 24
+WINDOW = 25
+"""Bytes of a window. One starts in front of every word."""
+
 GRAM = 5
+"""Shortest match that the compressor looks for."""
+
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
+FOLDS = 4
+WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 FIT_DOCUMENTS = 1500
 """Toxic documents used for fitting at most, and twice as many ordinary ones."""
@@ -31,6 +39,9 @@ FIT_BYTES = 1 << 15
 """Longer documents are scored but not fitted on, so the sample stays small."""
 
 
+IN_WORD = np.array([bool(WORD.fullmatch(bytes([b]))) for b in range(256)])
+
+
 def prepared(text: str) -> bytes:
     return b" " + text.lower().encode("utf-8", "replace") + b" "
 
@@ -45,46 +56,32 @@ def grams(data: bytes) -> np.ndarray:
     return codes
 
 
-def counts_by_context(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Grams and the number of different contexts each stands in.
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> set[bytes]:
+    """Words of toxic texts that no ordinary text has.
 
-    Copies of one document add nothing, since their contexts are the same.
+    A word must follow several different words. Copies of one document add
+    nothing, since their words follow the same ones.
     """
-    found = []
-    for t in texts:
-        codes = grams(t)
-        before = np.concatenate((np.zeros(2 * GRAM, np.uint64), codes))[: len(codes)]
-        found.append(np.stack((codes, codes * np.uint64(0xC2B2AE3D27D4EB4F) ^ before * np.uint64(0x9E3779B97F4A7C15))))
-    codes, context = np.concatenate(found, axis=1)
-    _, first = np.unique(context, return_index=True)
-    return np.unique(codes[first], return_counts=True)
-
-
-def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
-    """Dictionary content: word parts clearly more frequent in toxic text, the most useful last."""
-    codes, seen = counts_by_context(toxic)
-    others, times = counts_by_context(ordinary)
-    at = np.minimum(np.searchsorted(others, codes), len(others) - 1)
-    other = np.where(others[at] == codes, times[at], 0)
-    here, there = sum(map(len, toxic)), sum(map(len, ordinary))
-    share = (seen + other) / (here + there)
-    surprise = 2 * (seen * np.log(seen / (share * here)) + other * np.log(np.maximum(other, 1) / (share * there)))
-    inner = np.stack([(codes >> np.uint64(8 * k)) & np.uint64(255) for k in range(1, GRAM - 1)])
-    rich = codes[(seen >= 3) & (seen * there >= 10 * other * here) & (surprise > 12) & ~np.isin(inner, [10, 32]).any(axis=0)]
-    runs: Counter[bytes] = Counter()
+    usual = {w for t in ordinary for w in WORD.findall(t)}
+    before = defaultdict(set)
     for t in toxic:
-        covered = np.zeros(len(t) + 2, np.int8)
-        starts = np.flatnonzero(np.isin(grams(t), rich))
-        for k in range(GRAM):
-            covered[starts + k + 1] = 1
-        edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2)
-        runs.update({t[a:b] for a, b in edges})
-    often = [r for r, n in runs.items() if n >= 2 or len(toxic) < 60]
-    content = b""
-    for run in sorted(often, key=lambda r: (-len(r) * runs[r], r)):
-        if run not in content and len(content) + len(run) <= TOXIC_BYTES:
-            content = run + content
-    return content
+        words = WORD.findall(t)
+        for last, word in zip([b"", *words], words, strict=False):
+            if len(word) > 2 and word not in usual:
+                before[word].add(last)
+    least = min(4, 1 + len(toxic) // 20)
+    return {w for w, others in before.items() if len(others) >= least}
+
+
+def toxic_dictionary(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
+    """Trained on what is left of toxic texts when only their telling words stay."""
+    telling = telling_words(toxic, ordinary)
+    samples = [b" " + b" ".join(w for w in WORD.findall(t) if w in telling) + b" " for t in toxic]
+    samples = [s for s in samples if len(s) > 2]
+    try:
+        return zstandard.train_dictionary(TOXIC_BYTES, samples).as_bytes()
+    except zstandard.ZstdError:  # too few words to train on: use them as they are
+        return b" ".join([b"", *sorted(telling), b""])[-TOXIC_BYTES:] if telling else b""
 
 
 def ordinary_dictionary(texts: list[bytes]) -> bytes:
@@ -98,7 +95,7 @@ def ordinary_dictionary(texts: list[bytes]) -> bytes:
 @lru_cache(maxsize=4)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
     rules = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=4, window_log=16, hash_log=16, chain_log=16, search_log=6,
+        strategy=zstandard.STRATEGY_LAZY, min_match=GRAM, window_log=16, hash_log=16, chain_log=16, search_log=6,
         target_length=64, write_content_size=0, write_checksum=0, write_dict_id=0,
     )
     words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -106,38 +103,71 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=words, compression_params=rules)
 
 
+@lru_cache(maxsize=8)
+def known_grams(content: bytes) -> np.ndarray:
+    """For each of a million hashes, whether a gram of the content has it."""
+    table = np.zeros(1 << 20, bool)
+    table[hashed(grams(content))] = True
+    return table
+
+
+def hashed(codes: np.ndarray) -> np.ndarray:
+    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def savings(text: str, ordinary: bytes, toxic: bytes) -> np.ndarray:
-    """Bytes that the toxic dictionary saves in each window of the whole text."""
+    """Bytes that the toxic dictionary saves in the window at each word of the whole text.
+
+    It can save nothing where a window shares no gram with it, so only the
+    other windows are compressed.
+    """
     data, plain, harsh = prepared(text), compressor(ordinary).compress, compressor(toxic + ordinary).compress
-    windows = (data[i : i + WINDOW] for i in range(0, max(1, len(data) - WINDOW + STEP), STEP))
-    return np.array([len(plain(w)) - len(harsh(w)) for w in windows])
+    codes = np.frombuffer(data, np.uint8)
+    starts = np.flatnonzero(IN_WORD[codes[1:]] & ~IN_WORD[codes[:-1]])
+    saved = np.zeros(max(1, len(starts)))
+    shared = np.concatenate(([0], np.cumsum(known_grams(toxic)[hashed(grams(data))])))
+    ends = np.minimum(starts + WINDOW - GRAM + 1, len(shared) - 1)
+    for i in np.flatnonzero(shared[ends] > shared[np.minimum(starts, ends)]):
+        window = data[starts[i] : starts[i] + WINDOW]
+        saved[i] = len(plain(window)) - len(harsh(window))
+    return saved
 
 
 def evidence(saved: np.ndarray) -> list[float]:
     """What the score looks at: the largest savings and how frequent they are."""
     top = np.sort(saved)[::-1]
-    some, many = (saved >= 3).sum(), (saved >= 5).sum()
-    return [
-        top[0], top[:3].sum() / 3, top[:8].sum() / 8, 10 * some / len(saved), 10 * many / len(saved),
-        np.log(len(saved)), np.log1p(many), np.log1p((saved >= 4).sum()),
-    ]
+    often = [(saved >= least).sum() for least in (2, 3, 4, 5, 7)]
+    return [top[0], top[:3].sum() / 3, top[:8].sum() / 8, *np.log1p(often), *(10 * n / len(saved) for n in often), np.log(len(saved))]
+
+
+def dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> dict[str, bytes]:
+    return {"ordinary": ordinary_dictionary(ordinary), "toxic": toxic_dictionary(toxic, ordinary)}
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> dict | None:
-    """Dictionaries from one half of the documents, score weights from the other.
+    """Dictionaries from all documents; score weights from savings on documents left out in turn.
 
-    Without two documents of each kind there is nothing to tell apart: None.
+    Texts that begin alike are left out together. Without two documents of
+    each kind, or without telling words, there is nothing to tell apart: None.
     """
     if min(len(toxic), len(ordinary)) < 2:
         return None
-    plain = [prepared(t) for t in ordinary]
-    model = {"ordinary": ordinary_dictionary(plain[1::2]), "toxic": toxic_passages([prepared(t) for t in toxic[::2]], plain[::2])}
+    rows = [(t, prepared(t), kind) for kind, texts in ((1, toxic), (0, ordinary)) for t in texts]
+    model = dictionaries([d for _, d, kind in rows if kind], [d for _, d, kind in rows if not kind])
     if not model["toxic"]:
         return None
-    rest = [(t, 1.0) for t in toxic[1::2]] + [(t, 0.0) for t in ordinary[1::2]]
-    x = np.array([evidence(savings(t, **model)) for t, _ in rest])
-    y = np.array([label for _, label in rest])
-    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    x, y = [], []
+    fold = [crc32(d[:60]) % FOLDS for _, d, _ in rows]
+    for k in range(FOLDS):
+        seen = [r for r, own in zip(rows, fold, strict=True) if own != k]
+        partial = dictionaries([d for _, d, kind in seen if kind], [d for _, d, kind in seen if not kind])
+        for (text, _, kind), own in zip(rows, fold, strict=True):
+            if own == k:
+                x.append(evidence(savings(text, **partial)))
+                y.append(float(kind))
+    x, y = np.array(x), np.array(y)
+    middle, spread = x.mean(axis=0), x.std(axis=0)
+    spread[spread == 0] = 1
     x = np.column_stack([(x - middle) / spread, np.ones(len(x))])
     weights = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps of ridge-penalised logistic regression
@@ -152,7 +182,7 @@ def score(texts: list[str], model: dict | None) -> np.ndarray:
         return np.zeros(len(texts))
     x = np.array([evidence(savings(t, model["ordinary"], model["toxic"])) for t in texts])
     x = np.column_stack([(x - model["middle"]) / model["spread"], np.ones(len(x))])
-    return 1 / (1 + np.exp(-x @ model["weights"]))
+    return 1 / (1 + np.exp(-np.clip(x @ model["weights"], -50, 50)))
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> dict | None:
