@@ -289,12 +289,11 @@ def find_personal_data(docs: DataFrame, field: Field | None, text: str = "text")
 def fit_on(docs: DataFrame, most: int = FIT_DOCUMENTS, longest: int = 1 << 15) -> Field | None:
     """Train on a small labelled table made from ``docs``: rule spans are its labels.
 
-    At most ``most`` documents that hold an @ or a digit, in the order of a
-    hash of their text, none longer than ``longest`` bytes.
+    At most ``most`` different texts that hold an @ or a digit, in the order of
+    their hash, none longer than ``longest`` bytes. The hashes are chosen first,
+    so only the chosen texts reach Spark's driver.
     """
-    rows = (
-        docs.select("text").where(F.octet_length("text") <= longest)
-        .where(F.col("text").rlike("[@0-9]"))
-        .orderBy(F.xxhash64("text"), "text").limit(most).collect()
-    )
+    able = docs.select("text", F.xxhash64("text").alias("digest")).where((F.octet_length("text") <= longest) & F.col("text").rlike("[@0-9]"))
+    chosen = able.select("digest").distinct().orderBy("digest").limit(most)
+    rows = able.join(F.broadcast(chosen), "digest").groupBy("digest").agg(F.min("text").alias("text")).orderBy("digest").collect()
     return fit([(r.text, rule_spans(r.text)[0]) for r in rows])
