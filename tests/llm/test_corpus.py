@@ -162,6 +162,28 @@ def test_field_learns_a_form_that_no_rule_has(spark):
     assert pii.fit([("no spans here", [])]) is None
 
 
+def test_field_is_fitted_on_different_texts(spark, monkeypatch):
+    # Made-up addresses; one text stands in most rows.
+    seen = []
+    monkeypatch.setattr(pii, "fit", seen.extend)
+    texts = ["mail a@b.example"] * 50 + [f"mail u{i}@b.example" for i in range(9)] + ["no sign", "", None, "9" * 200]
+    pii.fit_on(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), most=20, longest=100)
+    assert sorted(t for t, _ in seen) == sorted(set(texts[:59]))
+
+
+def test_copies_of_one_text_have_no_telling_words():
+    copies = [b" one odd wordling here "] * 500
+    spread = [b" %s snorkwit %s " % (a, b) for a, b in ((b"you", b"go"), (b"what", b"is"), (b"the", b"man"), (b"old", b"cat"))]
+    assert toxicity.telling_words(copies + spread * 5, [b" what is the old man "]) == {b"snorkwit"}
+
+
+def test_windows_without_a_shared_gram_save_nothing():
+    plain, harsh = b" the quiet river runs past the old mill ", b" blathermug grumblefish "
+    saved = toxicity.savings("river runs quietly through valleys, you blathermug " + "x" * 5000 + " \u00e9t\u00e9", plain, harsh)
+    assert len(saved) == 9 and saved[6] > 3 and saved[0] == saved[7] == saved[8] == 0
+    assert toxicity.savings("", plain, harsh).tolist() == toxicity.savings(" \n ", plain, harsh).tolist() == [0.0]
+
+
 def test_toxicity_separates_held_out_texts():
     # Harmless words stand in for insults.
     rng = random.Random(4)
