@@ -67,7 +67,11 @@ def parse_fields(text: Column | str) -> Column:
     t = _col(text)
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
     strings, number = F.from_json(_numbers_as_strings(t), RAW_SCHEMA), F.from_json(t, "id bigint")
-    return F.when(is_single_object(t), strings.withField("id", number.getField("id"))).otherwise(empty)
+    # ``withField`` repeats its struct for every field. Inside ``transform`` that is a variable, so
+    # the text is parsed once and not 14 times.
+    parts = F.array(F.struct(strings.alias("strings"), number.alias("number")))
+    fields = F.transform(parts, lambda p: p["strings"].withField("id", p["number"]["id"]))[0]
+    return F.when(is_single_object(t), fields).otherwise(empty)
 
 
 def id_is_mistyped(text: Column | str) -> Column:

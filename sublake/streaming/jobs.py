@@ -46,7 +46,18 @@ def _source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def topic_stream(spark: SparkSession, path: str | DataFrame, files_per_trigger: int = 1) -> DataFrame:
+# Most bytes of input files in one micro-batch. Each one costs some seconds and a commit however
+# little it holds, so their number must follow the size of the input, not its number of files.
+BATCH_BYTES = 512 << 20
+
+
+def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet files as a stream, in micro-batches of at most ``BATCH_BYTES`` or one file."""
+    source = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    return source.parquet(_source_path(spark, path))
+
+
+def topic_stream(spark: SparkSession, path: str | DataFrame) -> DataFrame:
     """The topic as a stream of (partition, offset, timestamp, ..., value) rows.
 
     ``path`` is a Parquet folder or file of topic rows, or an already built
@@ -55,11 +66,7 @@ def topic_stream(spark: SparkSession, path: str | DataFrame, files_per_trigger:
     """
     if isinstance(path, DataFrame):
         return path
-    return (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(_source_path(spark, path))
-    )
+    return _file_stream(spark, path, TOPIC_SCHEMA)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -79,11 +86,9 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting_o
     )
 
 
-def table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table as a stream, file by file."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(
-        _source_path(spark, path)
-    )
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table as a stream of its files."""
+    return _file_stream(spark, path, schema)
 
 
 def _run(writer, checkpoint: str, once: bool = True):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sublake import jobs
 from sublake.functions.catalog import plan_price, sla_tier
+from sublake.functions.messages import parse_messages
 from sublake.functions.times import hour_folder
 from sublake.operators import current, summaries
 
@@ -60,3 +61,9 @@ def test_ordered_scans_use_range_chunks(spark, small):
 def test_current_state_aggregates_map_side(spark, small):
     p = plan_of(jobs.latest_subscription_state(spark, small))
     assert "partial_max_by" in p and p.count("Exchange hashpartitioning") == 1
+
+
+def test_messages_are_parsed_once_for_all_fields(spark, small):
+    p = plan_of(parse_messages(spark.read.parquet(f"{small}/topic_messages.parquet")))
+    # One reader for the fields and one for the id.
+    assert p.count("from_json(") == 2

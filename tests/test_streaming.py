@@ -24,6 +24,11 @@ from tests.test_topic_runlog import expected_parse
 FILES = 4
 
 
+@pytest.fixture(autouse=True)
+def a_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def split_table(spark, src, out, files=FILES):
     df = spark.read.parquet(src)
     stage = f"{out}.stage"
@@ -232,3 +237,23 @@ def test_streams_on_odd_messages(spark, data_dir, scratch):
     parsed = jobs.parse_raw_json(spark, root)
     expected = parsed.groupBy(F.col("plan").alias("PLAN")).agg(F.count("plan").alias("USER_AMOUNT")).toPandas()
     assert_same(summary, expected, ["PLAN", "USER_AMOUNT"])
+
+
+READERS = {
+    "append_ingest": lambda s, topic, out, ckpt: streams.stream_append_ingest(s, topic, "small_files_ns", ckpt, f"{out}/ns"),
+}
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_small_files_share_a_batch(spark, scratch, monkeypatch, name):
+    """A topic of many small files takes one batch, whose time and commits don't depend on the files."""
+    monkeypatch.undo()
+    # Made-up messages.
+    made = spark.range(60).selectExpr(
+        "0 as partition", "id as offset", "timestamp_ntz'2019-01-01 00:00:00' + make_dt_interval(0, id) as timestamp",
+        "0 as timestampType", "'t' as topic", "cast(null as binary) as key",
+        """cast(concat('{"id": ', id, ', "uid": "a', id, '", "plan": "Basic", "updatedAt": 1546300800000}') as binary) as value""",
+    )
+    made.repartition(6).write.parquet(f"{scratch}/topic")
+    READERS[name](spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt").collect()
+    assert len(glob.glob(f"{scratch}/ckpt/sources/0/[0-9]*")) == 1
