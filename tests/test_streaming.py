@@ -241,6 +241,7 @@ def test_streams_on_odd_messages(spark, data_dir, scratch):
 
 READERS = {
     "append_ingest": lambda s, topic, out, ckpt: streams.stream_append_ingest(s, topic, "small_files_ns", ckpt, f"{out}/ns"),
+    "subscription_upsert": lambda s, topic, out, ckpt: streams.stream_subscription_upsert(s, topic, out, ckpt),
 }
 
 
