@@ -243,6 +243,7 @@ READERS = {
     "append_ingest": lambda s, topic, out, ckpt: streams.stream_append_ingest(s, topic, "small_files_ns", ckpt, f"{out}/ns"),
     "subscription_upsert": lambda s, topic, out, ckpt: streams.stream_subscription_upsert(s, topic, out, ckpt),
     "plan_summary": lambda s, topic, out, ckpt: streams.stream_plan_summary(s, topic, out, ckpt),
+    "dedup_messages": lambda s, topic, out, ckpt: streams.stream_dedup_messages(s, topic, out, ckpt),
 }
 
 
