@@ -244,6 +244,7 @@ READERS = {
     "subscription_upsert": lambda s, topic, out, ckpt: streams.stream_subscription_upsert(s, topic, out, ckpt),
     "plan_summary": lambda s, topic, out, ckpt: streams.stream_plan_summary(s, topic, out, ckpt),
     "dedup_messages": lambda s, topic, out, ckpt: streams.stream_dedup_messages(s, topic, out, ckpt),
+    "hourly_window_counts": lambda s, topic, out, ckpt: streams.stream_hourly_window_counts(s, topic, out, ckpt),
 }
 
 
