@@ -246,6 +246,7 @@ READERS = {
     "dedup_messages": lambda s, topic, out, ckpt: streams.stream_dedup_messages(s, topic, out, ckpt),
     "hourly_window_counts": lambda s, topic, out, ckpt: streams.stream_hourly_window_counts(s, topic, out, ckpt),
     "quarantine": lambda s, topic, out, ckpt: streams.stream_quarantine(s, topic, f"{out}/raw", f"{out}/bad", ckpt),
+    "hour_landing": lambda s, topic, out, ckpt: streams.stream_hour_landing(s, topic, out, ckpt),
 }
 
 
