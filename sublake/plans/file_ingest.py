@@ -36,19 +36,34 @@ def last_run(spark: SparkSession, name: str) -> date | None:
 
 
 def pending_files(raw: DataFrame, name: str, through: date) -> DataFrame:
-    """Files that no run took yet, each with the ``run_date`` of the run that takes it.
+    """Files that no run took yet, each with the days of its first and last row and the ``run_date`` of the run that takes it.
 
     A file belongs to the run at the end of the UTC day of its last row. One
     that turns up after that run goes to the next.
     """
     spark = raw.sparkSession
-    files = raw.groupBy(FILE).agg(F.to_date(F.max("landed_at")).alias("complete"))
+    files = raw.groupBy(FILE).agg(
+        F.to_date(F.min("landed_at")).alias("begun"), F.to_date(F.max("landed_at")).alias("complete")
+    )
     before = last_run(spark, name)
     if before is not None:
         taken = read_table(spark, name).select(FILE).distinct()
         files = files.join(taken, FILE, "left_anti")
     next_run = F.date_add(F.lit(before).cast("date"), 1)
-    return files.select(*FILE, F.greatest("complete", next_run).alias("run_date")).where(F.col("run_date") <= F.lit(through))
+    taken_by = F.greatest("complete", next_run).alias("run_date")
+    return files.select(*FILE, "begun", "complete", taken_by).where(F.col("run_date") <= F.lit(through))
+
+
+def pending_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of pending files, each with its ``run_date``.
+
+    Only rows landed in the days of these files are joined, so a run moves its own
+    rows and not those of all runs before it.
+    """
+    begun, complete = files.agg(F.min("begun"), F.max("complete")).first()
+    landed = F.to_date("landed_at")
+    near = raw.where(landed.isNull() | landed.between(F.lit(begun), F.lit(complete)))
+    return near.join(files.select(*FILE, "run_date"), FILE).select(*RAW_FIELDS, *FILE, "run_date")
 
 
 def ingest_new_files(raw: DataFrame, name: str, through: date) -> list[date]:
@@ -58,8 +73,10 @@ def ingest_new_files(raw: DataFrame, name: str, through: date) -> list[date]:
     after a break-off the remaining files still go to the runs they belong to.
     """
     spark = raw.sparkSession
-    written = fresh_dir(spark, "file-ingest")
-    rows = raw.join(pending_files(raw, name, through), FILE).select(*RAW_FIELDS, *FILE, "run_date")
+    written, listed = fresh_dir(spark, "file-ingest"), fresh_dir(spark, "pending-files")
+    files = pending_files(raw, name, through)
+    files.write.parquet(listed)
+    rows = pending_rows(raw, spark.read.schema(files.schema).parquet(listed))
     rows.write.partitionBy("run_date").parquet(written)
     stored = spark.read.schema(rows.schema).parquet(written)
     dates = [r[0] for r in stored.select("run_date").distinct().orderBy("run_date").collect()]

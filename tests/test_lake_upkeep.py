@@ -69,6 +69,21 @@ def test_every_file_is_appended_once_whatever_breaks_off(spark, raw, scratch, mo
     assert file_ingest.ingest_new_files(more, name, date(2018, 12, 5)) == [date(2018, 12, 5)]
 
 
+def test_a_run_joins_only_rows_landed_in_the_days_of_its_files(spark, raw, scratch):
+    name = file_ingest.ensure_file_table(spark, "file_days", f"{scratch}/tables")
+    file_ingest.ingest_new_files(raw, name, date(2018, 12, 2))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(uid):
+        seen.add(1)
+        return uid
+
+    files = file_ingest.pending_files(raw, name, date(2018, 12, 4))
+    assert len(file_ingest.pending_rows(raw.withColumn("uid", counted("uid")), files).collect()) == 1
+    assert seen.value == 1
+
+
 def lake(spark, raw, scratch):
     """A raw zone, and bronze and silver with two runs each."""
     raw.write.mode("overwrite").parquet(f"{scratch}/raw")
