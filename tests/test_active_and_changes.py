@@ -26,7 +26,9 @@ CATALOG = {
 @pytest.fixture(scope="module")
 def raw(spark, small):
     use_utc(spark)
-    return spark.read.parquet(f"{small}/raw_subscriptions.parquet").cache()
+    kept = spark.read.parquet(f"{small}/raw_subscriptions.parquet").cache()
+    yield kept
+    kept.unpersist()
 
 
 def test_every_range_of_weeks_is_estimated_closely(spark, small, raw):
