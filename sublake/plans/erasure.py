@@ -15,6 +15,10 @@ from sublake.sources.snapshot import SnapshotTable
 PERSONAL = ("address", "birth_date", "gender", "user_name")
 
 
+# Up to this many erased subscriptions, 8 bytes of each are sent to all executors.
+BROADCAST_KEYS = 10_000_000
+
+
 class IncompleteRewriteError(RuntimeError):
     """A rewritten copy does not hold as many rows as the folder it is for."""
 
@@ -28,7 +32,18 @@ def without_personal_data(records: DataFrame, erased: DataFrame, uid: str = "uid
     """``records`` with the personal fields of erased subscriptions set to NULL; no row is added or lost.
 
     Column names match in any case, so raw, bronze and silver records all work.
+    Records whose hashed key is not among those of erased subscriptions stay where they
+    are; only the others are shuffled to compare whole keys.
     """
+    if erased.count() > BROADCAST_KEYS:
+        return _compared(records, erased, uid)
+    hashes = F.broadcast(erased.select(F.xxhash64("erased").alias("hash")).distinct())
+    same = F.xxhash64(subscription_key(uid)) == F.col("hash")
+    return records.join(hashes, same, "left_anti").union(_compared(records.join(hashes, same, "left_semi"), erased, uid))
+
+
+def _compared(records: DataFrame, erased: DataFrame, uid: str) -> DataFrame:
+    """``records`` joined with the erased keys, personal fields NULL where one matches."""
     marked = records.join(erased, subscription_key(uid) == F.col("erased"), "left")
     kept = [F.when(F.col("erased").isNull(), F.col(c)).alias(c) if c.lower() in PERSONAL else F.col(c) for c in records.columns]
     return marked.select(kept)
@@ -63,7 +78,7 @@ def folders_to_erase(spark: SparkSession, locations: list[str], erased: DataFram
     if not whole:
         return broken
     personal = F.coalesce(*(F.col(c) for c in PERSONAL)).isNotNull()
-    held = [spark.read.parquet(p).where(personal).select(subscription_key(uid).alias("erased"), F.lit(p).alias("folder")) for p in whole]
+    held = [spark.read.parquet(p).where(personal).select(subscription_key(uid).alias("erased"), F.lit(p).alias("folder")).distinct() for p in whole]
     found = reduce(DataFrame.union, held).join(erased, "erased", "left_semi").select("folder").distinct()
     return broken + [r.folder for r in found.collect()]
 

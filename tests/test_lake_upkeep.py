@@ -113,6 +113,15 @@ def test_erased_names_are_in_no_stored_file(spark, raw, scratch):
     assert not fs.exists(spark, f"{scratch}/raw.rewritten")
 
 
+def test_records_of_kept_subscriptions_are_not_shuffled(spark, raw, monkeypatch):
+    erased = spark.createDataFrame([(A,)], "erased string")
+    cleaned = erasure.without_personal_data(raw, erased)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "LeftAnti, BuildRight" in plan
+    monkeypatch.setattr(erasure, "BROADCAST_KEYS", 0)
+    assert same_rows(cleaned, erasure.without_personal_data(raw, erased))
+
+
 def test_a_rewrite_that_broke_off_loses_nothing(spark, raw, scratch):
     raw.write.parquet(f"{scratch}/raw")
     keep = lambda rows: rows.withColumn("plan", F.lit("x"))
