@@ -57,9 +57,10 @@ def _numbers_as_strings(text: Column) -> Column:
     """JSON with its numbers quoted, so that a string field takes their text as written.
 
     Only a fraction, an exponent or a negative zero would be written anew
-    otherwise, so other values are left alone.
+    otherwise, so other values are left alone. Numbers outside strings follow
+    a colon, a comma or a bracket.
     """
-    return F.when(text.rlike("[0-9][.eE]|-0"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+    return F.when(text.rlike(f"[:,\\[]{_WS}*+(?:-0|-?[0-9]++[.eE])"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
 
 
 def parse_fields(text: Column | str) -> Column:

@@ -398,7 +398,8 @@ def stream_subscription_upsert(spark: SparkSession, topic_path: str, state_path:
 
     def merge(df: DataFrame, epoch: int) -> None:
         batch = f"{stream_id(df.sparkSession, checkpoint)}-{epoch}"
-        parsed = parse_messages(df, keep=("partition", "offset", "timestamp"))
+        # The merge reads its rows twice, and a filter on them would parse each message once more.
+        parsed = parse_messages(df, keep=("partition", "offset", "timestamp")).persist()
         ms = epoch_millis_value("updatedAt")
         rows = parsed.where(F.col("uid").isNotNull()).select(
             subscription_key("uid").alias("uid"),
@@ -410,7 +411,10 @@ def stream_subscription_upsert(spark: SparkSession, topic_path: str, state_path:
             F.col("offset").alias("_offset"),
             F.lit(batch).alias("_batch"),
         )
-        table.merge(rows)
+        try:
+            table.merge(rows)
+        finally:
+            parsed.unpersist()
 
     _run(topic_stream(spark, topic_path).writeStream.foreachBatch(merge), checkpoint, once)
     return table.state()

@@ -263,3 +263,14 @@ def test_small_files_share_a_batch(spark, scratch, monkeypatch, name):
     made.repartition(6).write.parquet(f"{scratch}/topic")
     READERS[name](spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt").collect()
     assert len(glob.glob(f"{scratch}/ckpt/sources/0/[0-9]*")) == 1
+
+
+def test_upsert_parses_each_message_once(spark, small, scratch, monkeypatch):
+    """The merge reads parsed rows that are kept, however often it reads them."""
+    monkeypatch.undo()
+    plans = []
+    monkeypatch.setattr(streams.StateTable, "merge", lambda table, rows: plans.append(rows._jdf.queryExecution().toString()))
+    streams.stream_subscription_upsert(spark, f"{small}/topic_messages.parquet", f"{scratch}/state", f"{scratch}/ckpt")
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    # One reader for the fields and one for the id.
+    assert plans[0].split("== Physical Plan ==")[1].count("from_json(") == 2
