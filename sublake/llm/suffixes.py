@@ -4,7 +4,8 @@ Repeats are found by sorting suffixes, one bucket at a time. A bucket holds the
 suffixes whose first ``LENGTH`` bytes have the same smallest hash of ``GRAM``
 bytes, so equal beginnings always meet; a hash that only one document has
 cannot repeat and is left out before any text moves. In a bucket, suffixes are
-sorted by their first ``PERIOD`` bytes. Longer ties are resolved by ranks that
+sorted by their first ``LENGTH`` bytes. Where very many begin alike, they are
+sorted by their first ``PERIOD`` bytes, and longer ties are resolved by ranks that
 were computed once for a difference cover of the positions: for any two
 suffixes there is an offset at which both positions are in the cover.
 """
@@ -33,6 +34,9 @@ SHARD_BYTES = 8 << 20
 HASH_BYTES = 128 << 20
 """Text sliced, held and hashed at a time; the numbers of shards and buckets follow from the corpus."""
 
+SORTED = 1 << 18
+"""Suffixes whose beginnings are copied out at once, which bounds the memory of a sort."""
+
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 LOW = np.uint64((1 << 40) - 1)
 ROOT = np.uint64(0x100000001B3)
@@ -217,11 +221,8 @@ def offsets_to_cover() -> np.ndarray:
 AHEAD = offsets_to_cover()
 
 
-def sorted_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Suffixes in an order in which equal first ``LENGTH`` bytes are neighbours.
-
-    ``data`` ends with 64 bytes more than any suffix needs.
-    """
+def sorted_by_cover(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """As ``sorted_suffixes``, without copying any text, which suits very many equal beginnings."""
     words = words_at(data, big_endian=True)
     # Ranks of the cover sample by their first 56 bytes, at every position for simple lookup.
     sample = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[np.arange(len(words) - 48) % PERIOD])
@@ -259,6 +260,28 @@ def sorted_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return suffixes
 
 
+def sorted_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Suffixes in an order in which equal first ``LENGTH`` bytes are neighbours.
+
+    ``data`` ends with 64 bytes more than any suffix needs. Beginnings are copied out and
+    sorted as strings, at most twice ``SORTED`` at once; more are first parted by eight bytes.
+    """
+    if len(suffixes) <= 2 * SORTED:
+        strings = np.ndarray((len(data) - LENGTH + 1,), f"S{LENGTH}", data, strides=(1,))
+        return suffixes[np.argsort(strings[suffixes])]
+    words = words_at(data)[suffixes]
+    order = np.argsort(words)
+    suffixes, words = suffixes[order], words[order]
+    first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+    size = np.diff(first, append=len(suffixes))
+    many = np.repeat(size > SORTED, size)
+    tied, others = suffixes[many], suffixes[~many]
+    first = (np.cumsum(size) - size - np.cumsum(np.where(size > SORTED, size, 0)))[size <= SORTED]
+    cuts = first[np.diff(first // SORTED, prepend=0) > 0]
+    parts = [sorted_suffixes(data, part) for part in np.split(others, cuts)]
+    return np.concatenate([*parts, sorted_by_cover(data, tied)] if len(tied) else parts)
+
+
 def repeats_in_bucket(table: pa.Table, shards: int) -> pa.Table:
     """Sort one bucket of suffixes; ranges whose bytes an earlier document also has, by shard."""
     known = table.column("known").to_numpy(zero_copy_only=False)

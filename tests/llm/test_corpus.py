@@ -288,6 +288,24 @@ def test_cover_resolves_every_pair_of_places():
     assert prefixes == sorted(prefixes)
 
 
+@pytest.mark.parametrize("at_once", [1, 20, 300, 1 << 20])
+def test_equal_beginnings_are_neighbours_however_many_are_sorted_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(suffixes, "SORTED", at_once)
+    text = b"abcabcabd" * 60 + bytes(400) + np.random.default_rng(3).integers(0, 3, 900, np.uint8).tobytes() * 2
+    data = np.frombuffer(text + bytes(128), np.uint8)
+    order = suffixes.sorted_suffixes(data, np.arange(len(text)))
+    assert sorted(order.tolist()) == list(range(len(text)))
+    prefixes = [data[i : i + suffixes.LENGTH].tobytes() for i in order]
+    assert 1 + sum(a != b for a, b in zip(prefixes, prefixes[1:])) == len(set(prefixes))
+
+
+def test_few_beginnings_are_sorted_without_ranks_of_the_whole_text(monkeypatch):
+    """Ranking all of a bucket's text costs several times the sort of the suffixes in question."""
+    monkeypatch.setattr(suffixes, "AHEAD", None)
+    data = np.frombuffer(b"abcabcabd" * 30 + bytes(128), np.uint8)
+    assert len(suffixes.sorted_suffixes(data, np.arange(200))) == 200
+
+
 def test_secret_scan_removes_false_findings(spark):
     rng = random.Random(6)
     digits = lambda n, letters: "".join(rng.choice(letters) for _ in range(n))
