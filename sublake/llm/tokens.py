@@ -33,9 +33,10 @@ WIDE_SPACES = SPACES + "\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u
 WIDE_PIECES = re.compile(f"[{WIDE_SPACES}]*[^{WIDE_SPACES}]+|[{WIDE_SPACES}]+")
 """For texts with other characters: cuts only where white space follows something else."""
 
-BATCH_PIECE_BYTES = 1 << 18
+BATCH_PIECE_BYTES = 1 << 16
 """Text given to a tokenizer at once. What it returns takes far more memory than the ids."""
-REMEMBERED = 1_000_000
+REMEMBERED = 1 << 18
+"""Pieces a worker remembers, about 200 bytes each; beyond that it starts anew."""
 REMEMBERED_LENGTH = 64
 
 
