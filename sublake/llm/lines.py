@@ -20,7 +20,11 @@ SIMILARITY = 0.8
 RARITY_GROUPS = 1 << 16
 """Words are counted in this many hash groups: enough to tell rare from common, and always small."""
 
+LONG = 64
+"""From so many words on, 64 bits no longer tell lines apart, and a line has 256."""
+
 LINE = ["doc", "part", "no"]
+SKETCH = ["size", "bits", "bits_1", "bits_2", "bits_3"]
 
 
 def words_of(line: Column) -> Column:
@@ -28,16 +32,21 @@ def words_of(line: Column) -> Column:
     return F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
 
 
-def rarity(docs: DataFrame) -> Column:
-    """Literal array: the rank of each hash group of words, from rare to common."""
+def rarity(docs: DataFrame) -> tuple[Column, list[int]]:
+    """Literal array: the rank of each hash group of words, from rare to common.
+
+    Also the ranks at which the second, third and last quarter of all words begin.
+    """
     words = docs.select(F.explode(F.split("text", " ")).alias("w"))
     counts = words.groupBy((F.xxhash64("w").bitwiseAND(RARITY_GROUPS - 1)).cast("int").alias("g")).count().collect()
     n = np.zeros(RARITY_GROUPS, np.int64)
     n[[r.g for r in counts]] = [r["count"] for r in counts]
     rank = np.empty(RARITY_GROUPS, np.int32)
-    rank[np.argsort(n, kind="stable")] = np.arange(RARITY_GROUPS)
+    order = np.argsort(n, kind="stable")
+    rank[order] = np.arange(RARITY_GROUPS)
+    quarters = np.searchsorted(np.cumsum(n[order]), n.sum() * np.array([0.25, 0.5, 0.75])) + np.arange(3)
     # One string, which Spark turns into a constant array: handing over single numbers takes many seconds.
-    return F.split(F.lit(" ".join(map(str, rank.tolist()))), " ").cast("array<int>")
+    return F.split(F.lit(" ".join(map(str, rank.tolist()))), " ").cast("array<int>"), quarters.tolist()
 
 
 def numbered(line: Column, ranks: Column) -> Column:
@@ -45,27 +54,43 @@ def numbered(line: Column, ranks: Column) -> Column:
 
     def number(word: Column) -> Column:
         group = word.bitwiseAND(RARITY_GROUPS - 1).cast("int")
-        return F.shiftleft(F.get(ranks, group).cast("long"), 32) + F.shiftrightunsigned(word, 32)
+        # Every group has a rank; where no null can be, Spark sorts numbers much faster.
+        rank = F.coalesce(F.get(ranks, group), F.lit(0)).cast("long")
+        return F.shiftleft(rank, 32) + F.shiftrightunsigned(word, 32)
 
     return F.sort_array(F.transform(words_of(line), number))
 
 
 def all_lines(docs: DataFrame) -> DataFrame:
     """Every line with words: its place, a hash of its word set, and neighbours among its rare words."""
-    ranks = rarity(docs)
+    ranks, quarters = rarity(docs)
     lines = docs.select("doc", "part", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.trim("line") != "")
     sets = lines.select(*LINE, numbered(F.col("line"), ranks).alias("words"))
     size = F.size("words")
+    bounds = F.array(*(F.lit(rank << 32) for rank in quarters))
+    sets = sets.withColumn("mixed", F.when(size >= LONG, F.sort_array(F.concat("words", bounds))))
     # Each of the d words that two lines don't share parts at most one pair of shared neighbours, so one of
     # the first d + 1 pairs is whole. For any partner, it starts within the first two fifths of the words and one more.
     pairs = F.least(size - 1, F.floor(size * 2 * (1 - SIMILARITY) + 1e-9).cast("int") + 1)
     keys = F.transform(F.sequence(F.lit(0), pairs - 1), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
     # Different sets are this similar only from five words on, with four in common.
     return sets.select(
-        *LINE, F.xxhash64("words").alias("set"), size.alias("size"), parity(F.col("words")).alias("bits"), F.when(size >= 4, keys).alias("prefix")
+        *LINE, F.xxhash64("words").alias("set"), size.alias("size"), parity(F.col("words")).alias("bits"),
+        *(F.when(size >= LONG, parity(part)).alias(f"bits_{k}") for k, part in enumerate(later_quarters(quarters), 1)),
+        F.when(size >= 4, keys).alias("prefix"),
     )
 
 
+def later_quarters(quarters: list[int]) -> list[Column]:
+    """The ``words`` of a line from each of the ranks on at which a quarter of all words begins.
+
+    ``mixed`` holds the words and these ranks, in order.
+    """
+    starts = [F.array_position("mixed", F.lit(rank << 32)).cast("int") - k for k, rank in enumerate(quarters)]
+    ends = [*starts[1:], F.size("words") + 1]
+    return [F.slice("words", start, end - start) for start, end in zip(starts, ends, strict=True)]
+
+
 def parity(words: Column) -> Column:
     """64 bits, each telling whether an odd number of the words falls on it.
 
@@ -75,6 +100,15 @@ def parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
+def differing_bits(a: str, b: str) -> Column:
+    """In how many bits two lines differ: 64 for each quarter of all words if both are long, else 64 in all."""
+    all_, *quarters = (F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}")) for c in SKETCH[1:])
+    first = all_
+    for q in quarters:
+        first = first.bitwiseXOR(q)
+    return F.coalesce(sum((F.bit_count(q) for q in quarters), F.bit_count(first)), F.bit_count(all_))
+
+
 def can_match(a: str, b: str) -> Column:
     """Length, positional and parity filters for two lines that share neighbours in their prefixes.
 
@@ -84,20 +118,29 @@ def can_match(a: str, b: str) -> Column:
     least = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     return (
         (size_a >= size_b * SIMILARITY - 1e-9) & (size_b >= size_a * SIMILARITY - 1e-9)
-        & (F.bit_count(F.col(f"{a}bits").bitwiseXOR(F.col(f"{b}bits"))) <= size_a + size_b - 2 * least)
         & (F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b) >= least)
+        & (differing_bits(a, b) <= size_a + size_b - 2 * least)
     )
 
 
 def sharing(lines: DataFrame) -> DataFrame:
-    """Neighbours that different lines have in common: ``pair``, ``set`` and its place ``at`` in the line.
+    """Neighbours that lines of similar length have in common.
 
-    A record is two hashes and a place; most pairs stand in one line only and end here.
+    Columns: ``pair``, ``set``, its place ``at`` in the line, and whether ``many``
+    (three or more) lines have the pair. A record is two hashes and a number of
+    length and place; most pairs stand in one line only and end here.
     """
-    keyed = lines.where("prefix is not null").select("set", F.posexplode("prefix").alias("at", "pair"))
-    by_pair = Window.partitionBy("pair").orderBy("set")
-    met = keyed.withColumns({"before": F.lag("set").over(by_pair), "after": F.lead("set").over(by_pair)})
-    return materialise(met.where("before is not null or after is not null").select("pair", "set", "at"), "shared-pairs")
+    keyed = lines.where("prefix is not null").select("set", "size", F.posexplode("prefix").alias("at", "pair"))
+    keyed = keyed.select("pair", "set", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("at")).alias("size_at"))
+    by_pair = Window.partitionBy("pair").orderBy("size_at")
+    names = {"shorter": F.lag("size_at"), "longer": F.lead("size_at"), "shorter_2": F.lag("size_at", 2), "longer_2": F.lead("size_at", 2)}
+    met = keyed.withColumns({name: value.over(by_pair) for name, value in names.items()})
+    size, shorter, longer = (F.shiftright(c, 32) for c in ("size_at", "shorter", "longer"))
+    # If any line of the pair is near enough in length, so is one of the two next to this one.
+    near = (shorter >= size * SIMILARITY - 1e-9) | (size >= longer * SIMILARITY - 1e-9)
+    many = F.expr("shorter_2 is not null or longer_2 is not null or (shorter is not null and longer is not null)")
+    at = F.col("size_at").bitwiseAND((1 << 32) - 1).cast("int")
+    return materialise(met.where(near).select("pair", "set", at.alias("at"), many.alias("many")), "shared-pairs")
 
 
 def words_in(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -124,21 +167,23 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     Each line meets the earliest one that shares neighbours with it first. Those
     that resemble it are decided, so the members of a large family don't all
-    meet. The others are compared with every earlier line that shares neighbours.
+    meet. The others are compared with every earlier line that shares neighbours,
+    unless that is the earliest again since only two lines have them.
     """
     shared = sharing(lines)
     wanted = materialise(shared.select("set").distinct(), "shared-sets")
     known = join_small(lines.drop("prefix"), wanted, ["set"]).repartitionByRange(*LINE).sortWithinPartitions(*LINE)
     # Numbers in reading order are shorter than places. They are written down, so they stay the same.
     known = materialise(known.withColumn("line", F.monotonically_increasing_id()), "known-lines")
-    members = join_small(shared, known.select("set", "line", "size", "bits"), ["set"])
-    members = materialise(members.select("pair", "line", "size", "bits", "at"), "lines-by-pair")
+    members = join_small(shared, known.select("set", "line", *SKETCH), ["set"])
+    members = materialise(members.select("pair", "line", *SKETCH, "at", "many"), "lines-by-pair")
     by_pair = Window.partitionBy("pair").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    led = members.withColumn("leader", F.first(F.struct("line", "size", "bits", "at")).over(by_pair))
+    led = members.withColumn("leader", F.first(F.struct("line", *SKETCH, "at")).over(by_pair))
     led = led.where((F.col("line") != F.col("leader.line")) & can_match("leader.", ""))
     led = materialise(led.select(F.col("leader.line").alias("one"), F.col("line").alias("other")).distinct(), "line-pairs")
     decided = similar(docs, known, led)
-    earlier = members.select("pair", *(F.col(c).alias(f"one_{c}") for c in ("line", "size", "bits", "at")))
+    members = members.where("many").drop("many")
+    earlier = members.select("pair", *(F.col(c).alias(f"one_{c}") for c in ("line", *SKETCH, "at")))
     rest = join_small(members, decided, ["line"], "left_anti").join(earlier, "pair").where((F.col("one_line") < F.col("line")) & can_match("one_", ""))
     rest = rest.select(F.col("one_line").alias("one"), F.col("line").alias("other")).distinct().join(led, ["one", "other"], "left_anti")
     gone = decided.union(similar(docs, known, materialise(rest, "line-pairs")))

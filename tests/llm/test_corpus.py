@@ -361,3 +361,15 @@ def test_every_line_of_a_chain_goes_but_the_first(spark):
     chain = [" ".join([*(f"v{i}" for i in range(n)), *words[n:]]) for n in range(5)]
     out = lines.remove_repeated_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(chain)], DOCS))
     assert {r.doc_id: r.removed_lines for r in out.collect()} == {i: [0] if i else [] for i in range(5)}
+
+
+def test_long_lines_that_share_few_words_are_not_compared(spark, monkeypatch):
+    compared, similar = [], lines.similar
+    monkeypatch.setattr(lines, "similar", lambda docs, known, pairs: compared.append(pairs.count()) or similar(docs, known, pairs))
+    draw = random.Random(5)
+    # Made-up words; any two lines have about a tenth of theirs in common, and only the last two are alike.
+    texts = [" ".join(draw.sample([f"w{n}" for n in range(1500)], 150)) for _ in range(200)]
+    texts.append(texts[-1] + " more")
+    out = lines.remove_repeated_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS))
+    assert {r.doc_id for r in out.collect() if r.removed_lines} == {200}
+    assert 1 <= sum(compared) <= 20
